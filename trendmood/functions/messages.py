@@ -111,7 +111,7 @@ def json_string(text: Column) -> Column:
 
 def message_time(ts: Column, offset: str = "+08:00") -> Column:
     """Format a record time as the producer's local wall clock, ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(F.convert_timezone(F.lit(offset), ts.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(F.convert_timezone(None, F.lit(offset), ts.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
 
 
 def encode_key(title: Column) -> Column:

@@ -23,26 +23,28 @@ def late_records(records: DataFrame, threshold_seconds: float = 30.0,
     block of offsets (a bounded window) and combined with the maximum of all earlier blocks,
     which comes from a small per-block table.
     """
-    r = records.select("topic", "partition", "offset", "timestamp").withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(block)).cast("long")
+    base = records.select("topic", "partition", "offset", "timestamp").withColumn(
+        "_block", F.expr(f"offset div {int(block)}")
     )
     in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    r = r.withColumn("_prior_in_block", F.max("timestamp").over(in_block))
-    blocks = r.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_block_max"))
+    r = base.withColumn("_prior_in_block", F.max("timestamp").over(in_block))
+    blocks = base.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_block_max"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     blocks = blocks.select(
         "topic", "partition", "_block", F.max("_block_max").over(earlier).alias("_prior_blocks")
     )
-    joined = r.join(blocks, ["topic", "partition", "_block"], "left")
     max_prior = F.greatest("_prior_in_block", "_prior_blocks")
-    lateness = (F.unix_micros(max_prior) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
     return (
-        joined.select("topic", "partition", "offset", "timestamp", max_prior.alias("max_prior"))
-        .withColumn("lateness_seconds", lateness)
+        r.join(blocks, ["topic", "partition", "_block"], "left")
+        .select("topic", "partition", "offset", "timestamp", max_prior.alias("max_prior"))
+        .withColumn(
+            "lateness_seconds",
+            (F.unix_micros("max_prior") - F.unix_micros("timestamp")) / F.lit(1e6),
+        )
         .where(F.col("max_prior").isNotNull() & (F.col("lateness_seconds") > threshold_seconds))
     )
 
