@@ -29,6 +29,10 @@ from trendmood.sources.fs import complete_versions
 
 PRIORS_SCHEMA = "label int, n_docs long, n_tokens long, log_prior double"
 
+# Largest vocabulary whose weight table is broadcast to every task (about 100 MB at 50 bytes a
+# term); a larger one is joined with a shuffle on the term.
+BROADCAST_TERMS = 2_000_000
+
 
 @dataclass
 class SentimentModel:
@@ -57,8 +61,12 @@ class SentimentModel:
         """Score each row's term array: ``keep..., log_odds, score, prediction``.
 
         Terms outside the vocabulary are ignored; a row without known terms gets the prior.
+        The weight table is broadcast when the vocabulary size recorded at fit time is within
+        ``BROADCAST_TERMS``.
         """
-        return score_terms(df, terms_col, self.weights, self.bias, keep or [])
+        size = int(self.settings.get("vocabulary_size", BROADCAST_TERMS + 1))
+        weights = F.broadcast(self.weights) if size <= BROADCAST_TERMS else self.weights
+        return score_terms(df, terms_col, weights, self.bias, keep or [])
 
     def save(self, path: str) -> str:
         """Write the model as tables under a new version folder of ``path``.

@@ -151,3 +151,69 @@ def train_test_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
              F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
         .where((F.col("n_train") > 0) & (F.col("n_test") > 0))
     )
+
+
+# ---- reference SQL ----------------------------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect, one view per table), used to test the jobs above.
+
+_PARSED_LINES_SQL = r"""
+lines AS (
+    SELECT 'train' AS split, line FROM train_lines
+    UNION ALL SELECT 'test' AS split, line FROM test_lines
+),
+first_comma AS (SELECT split, line, instr(line, ',') AS c1 FROM lines),
+second_comma AS (
+    SELECT split, line, c1,
+           CASE WHEN c1 > 0 THEN instr(substr(line, c1 + 1), ',') ELSE 0 END AS c2
+    FROM first_comma
+),
+fields AS (
+    SELECT split, line, c1 > 0 AND c2 > 0 AS has_fields,
+           substr(line, 1, c1 - 1) AS doc_id,
+           trim(substr(line, c1 + 1, c2 - 1), ' ' || chr(9)) AS label_text,
+           substr(line, c1 + c2 + 1) AS text
+    FROM second_comma
+),
+parsed AS (
+    SELECT split, line, has_fields, doc_id, text,
+           CASE WHEN has_fields AND regexp_full_match(label_text, '[+-]?[0-9]+')
+                THEN TRY_CAST(label_text AS INTEGER) END AS label
+    FROM fields
+)
+"""
+
+CORPUS_SCAN_SQL = "WITH " + _PARSED_LINES_SQL + """
+SELECT split, doc_id, label, text FROM parsed WHERE label IS NOT NULL
+"""
+
+CORPUS_REJECTS_SQL = "WITH " + _PARSED_LINES_SQL + """
+SELECT split, line,
+       CASE WHEN NOT has_fields THEN 'too_few_fields'
+            WHEN label IS NULL THEN 'bad_label'
+            ELSE 'label_out_of_range' END AS reason
+FROM parsed
+WHERE NOT has_fields OR label IS NULL OR label NOT IN (0, 1)
+"""
+
+# White space as Python's str.strip() sees it.
+_WS_CLASS = (r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+             r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+STOPWORD_SCAN_SQL = f"""
+SELECT DISTINCT word FROM (
+    SELECT regexp_replace(line, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS word FROM stopword_lines
+) WHERE word <> ''
+"""
+
+LABEL_CONFLICTS_SQL = "WITH " + _PARSED_LINES_SQL + """
+SELECT text, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg
+FROM parsed WHERE split = 'train' AND label IN (0, 1)
+GROUP BY text HAVING n_pos > 0 AND n_neg > 0
+"""
+
+TRAIN_TEST_OVERLAP_SQL = "WITH " + _PARSED_LINES_SQL + """
+SELECT text, count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'test') AS n_test
+FROM parsed WHERE label IN (0, 1)
+GROUP BY text HAVING n_train > 0 AND n_test > 0
+"""

@@ -129,3 +129,30 @@ def title_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the score per topic."""
     return rc.score_quantiles(decoded(spark, base_dir))
+
+
+# ---- reference SQL ----------------------------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect, one view per table), used to test the jobs above.
+
+RETRIED_RECORDS_SQL = """
+SELECT key, value, count(*) AS n_copies, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp,
+       min({'p': "partition", 'o': "offset"}).o AS first_offset
+FROM score_records
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY key, value
+HAVING count(*) >= 2
+"""
+
+LATE_RECORDS_SQL = """
+WITH prior AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior
+    FROM score_records
+)
+SELECT topic, "partition", "offset", "timestamp", max_prior,
+       (epoch_us(max_prior) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM prior
+WHERE max_prior IS NOT NULL AND (epoch_us(max_prior) - epoch_us("timestamp")) / 1e6 > 30
+"""

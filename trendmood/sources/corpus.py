@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame, split: str | None = None) -> DataFrame:
     usable document, else ``too_few_fields``, ``bad_label`` or ``label_out_of_range``.
     """
     parts = _fields(F.col("line"))
-    label_text = F.regexp_replace(parts.getItem(1), r"^[ \t]+|[ \t]+$", "")
+    label_text = F.regexp_replace(F.get(parts, 1), r"^[ \t]+|[ \t]+$", "")
     label = F.when(label_text.rlike(LABEL_PATTERN), label_text.try_cast("int"))
     out = lines.select(
         *([F.lit(split).alias("split")] if split is not None else []),
@@ -63,12 +63,13 @@ def corpus_documents(lines: DataFrame, split: str | None = None, strict: bool =
     """
     parsed = parse_lines(lines, split)
     if strict:
-        parsed = parsed.withColumn(
-            "label",
-            F.when(F.col("reason").isNull() | (F.col("reason") == "label_out_of_range"), F.col("label"))
-            .otherwise(F.raise_error(F.concat(F.lit("unparsable corpus line: "), F.col("line"))).cast("int")),
+        unparsable = F.col("reason").isin("too_few_fields", "bad_label")
+        parsed = parsed.where(
+            F.when(unparsable, F.raise_error(F.concat(F.lit("unparsable corpus line: "), F.col("line"))))
+            .otherwise(F.lit(True))
         )
-    keep = F.col("reason").isNull() if binary_only else F.col("label").isNotNull()
+    usable = F.col("reason").isNull()
+    keep = usable if binary_only else usable | (F.col("reason") == "label_out_of_range")
     cols = (["split"] if split is not None else []) + ["doc_id", "label", "text"]
     return parsed.where(keep).select(*cols)
 
