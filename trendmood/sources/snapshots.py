@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    # an empty title is written as "" and must read back as an empty string, not as null
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
