@@ -56,9 +56,10 @@ def py_decode(value):
 
 
 def _decode_one(spark, values):
-    msg.allow_duplicate_keys(spark)
-    df = spark.createDataFrame([(None if v is None else v.encode(),) for v in values], "value binary")
-    return [(r.d.status, r.d.title, r.d.sentiment_score) for r in df.select(msg.decoded(F.col("value")).alias("d")).collect()]
+    df = spark.createDataFrame([(i, None if v is None else v.encode()) for i, v in enumerate(values)],
+                               "i int, value binary")
+    rows = msg.decode(df).orderBy("i").collect()
+    return [(r.status, r.title, r.sentiment_score) for r in rows]
 
 
 def test_decode_defaults(spark):
@@ -99,8 +100,7 @@ def test_decode_matches_python_json(spark, which, request):
 
 def test_encode_then_decode_gives_back_values(spark, sf01):
     enc = messages.message_encode(spark, sf01)
-    back = ms.decode_records(enc.withColumn("timestamp", F.current_timestamp())).select(
-        "topic", "partition", "offset", "d.*")
+    back = ms.decode_records(enc.withColumn("timestamp", F.current_timestamp()))
     joined = back.join(messages.message_decode(spark, sf01).withColumnRenamed("title", "t0")
                        .withColumnRenamed("sentiment_score", "s0"), ["topic", "partition", "offset"])
     bad = joined.where((F.col("status") != "ok") | (F.col("title") != F.col("t0")) | (F.col("sentiment_score") != F.col("s0")))

@@ -4,7 +4,7 @@ A message value is normally the JSON text of an object ``{title, time, sentiment
 encoded once more as a JSON string. Decoding parses the value; when that yields a string, its
 content is parsed again. Both steps use ``try_parse_json`` (a variant), whose type tags tell a
 number from a string and a missing member from a JSON null, so the whole decode stays in the JVM
-with one parse per level instead of one per field.
+with one parse per level; intermediate values are bound once per row (see ``_bind``).
 
 Decoding rules (the original consumer's defaults, with malformed input dropped instead of
 failing the stream):
@@ -17,7 +17,7 @@ failing the stream):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_SCORE = 0.5
@@ -41,65 +41,84 @@ def _is_decimal_type(t: Column, integral: bool) -> Column:
     return t.startswith("DECIMAL(")
 
 
-def decoded(value: Column) -> Column:
-    """Decode a value column into a struct.
+def _bind(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed once per row.
 
-    Fields: ``status`` (ok, no_value, malformed, bad_score), ``title``, ``sentiment_score``,
-    ``payload_time`` (the time member when it is a string), ``single_encoded``,
-    ``title_default`` (title absent or null) and ``score_default`` (score absent). Title and
-    score are null unless the status is ok.
+    A one-element ``inline`` is a generator: the optimizer neither merges it into later
+    projections nor pushes later filters below it, so an expensive expression (a JSON parse)
+    referenced by several later expressions is still evaluated once.
     """
-    text = value.cast("string")
-    first = F.try_parse_json(text)
-    first_type = F.schema_of_variant(first)
-    outer_string = first_type == "STRING"
-    obj = F.when(outer_string, F.try_parse_json(F.variant_get(first, "$", "string"))).otherwise(first)
-    is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
-
-    title_v = F.try_variant_get(obj, "$.title", "variant")
-    title_t = F.schema_of_variant(title_v)
-    title_default = title_v.isNull() | (title_t == "VOID")
-    title_usable = (
-        title_default
-        | (title_t == "STRING")
-        | title_t.isin(*_INTEGER_TYPES)
-        | _is_decimal_type(title_t, integral=True)
-    )
-    title = F.when(title_default, F.lit("")).otherwise(F.try_variant_get(title_v, "$", "string"))
-
-    score_v = F.try_variant_get(obj, "$.sentiment_score", "variant")
-    score_t = F.schema_of_variant(score_v)
-    score_default = score_v.isNull()
-    score_text = F.try_variant_get(score_v, "$", "string")
-    numeric = score_t.isin(*_NUMBER_TYPES) | _is_decimal_type(score_t, integral=False)
-    string_number = (score_t == "STRING") & score_text.rlike(_DECIMAL)
-    raw_score = F.when(
-        numeric | string_number,
-        F.regexp_replace(score_text, r"(?U)[\s\x{1c}-\x{1f}]", "").try_cast("double"),
-    )
-    finite = raw_score.isNotNull() & ~F.isnan(raw_score) & (F.abs(raw_score) < F.lit(float("inf")))
-    score = F.when(score_default, F.lit(DEFAULT_SCORE)).when(finite, raw_score)
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(k) for k, e in exprs.items()]))))
 
-    time_v = F.try_variant_get(obj, "$.time", "variant")
-    payload_time = F.when(F.schema_of_variant(time_v) == "STRING", F.try_variant_get(time_v, "$", "string"))
 
-    no_value = value.isNull() | (F.length(value) == 0)
-    malformed = ~is_object | ~F.coalesce(title_usable, F.lit(False))
-    status = (
-        F.when(no_value, F.lit("no_value"))
-        .when(malformed, F.lit("malformed"))
-        .when(score.isNull(), F.lit("bad_score"))
-        .otherwise(F.lit("ok"))
+DECODED_FIELDS = ("status", "title", "sentiment_score", "payload_time", "single_encoded",
+                  "title_default", "score_default")
+
+
+def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the decoded payload of ``value_col`` as columns.
+
+    ``status`` is ok, no_value, malformed or bad_score; ``title`` and ``sentiment_score`` are
+    null unless it is ok; ``payload_time`` is the time member when it is a string;
+    ``single_encoded`` says the object came from the first parse; ``title_default`` that the
+    title was absent or null; ``score_default`` that the score was absent.
+    """
+    allow_duplicate_keys(df.sparkSession)
+    value = F.col(value_col)
+    staged = _bind(df, _first=F.try_parse_json(value.cast("string")))
+    outer_string = F.schema_of_variant("_first") == "STRING"
+    staged = _bind(
+        staged,
+        _outer=outer_string,
+        _obj=F.when(outer_string, F.try_parse_json(F.variant_get("_first", "$", "string"))).otherwise(F.col("_first")),
+    )
+    staged = _bind(
+        staged,
+        _is_obj=F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT"), F.lit(False)),
+        _tv=F.try_variant_get("_obj", "$.title", "variant"),
+        _sv=F.try_variant_get("_obj", "$.sentiment_score", "variant"),
+        _timev=F.try_variant_get("_obj", "$.time", "variant"),
+    )
+    staged = _bind(
+        staged,
+        _tt=F.schema_of_variant("_tv"),
+        _st=F.schema_of_variant("_sv"),
+        _stext=F.try_variant_get("_sv", "$", "string"),
+        _payload_time=F.when(F.schema_of_variant("_timev") == "STRING", F.try_variant_get("_timev", "$", "string")),
     )
+    tt, st, stext = F.col("_tt"), F.col("_st"), F.col("_stext")
+    title_default = F.col("_tv").isNull() | (tt == "VOID")
+    title_usable = title_default | (tt == "STRING") | tt.isin(*_INTEGER_TYPES) | _is_decimal_type(tt, integral=True)
+    score_default = F.col("_sv").isNull()
+    numeric = st.isin(*_NUMBER_TYPES) | _is_decimal_type(st, integral=False)
+    string_number = (st == "STRING") & stext.rlike(_DECIMAL)
+    raw = F.when(numeric | string_number,
+                 F.regexp_replace(stext, r"(?U)[\s\x{1c}-\x{1f}]", "").try_cast("double"))
+    staged = _bind(
+        staged,
+        _title_default=title_default,
+        _title=F.when(title_default, F.lit("")).otherwise(F.try_variant_get("_tv", "$", "string")),
+        _title_usable=F.coalesce(title_usable, F.lit(False)),
+        _score_default=score_default,
+        _score=F.when(score_default, F.lit(DEFAULT_SCORE)).when(
+            raw.isNotNull() & ~F.isnan(raw) & (F.abs(raw) < F.lit(float("inf"))), raw),
+    )
+    no_value = value.isNull() | (F.length(value) == 0)
+    malformed = ~F.col("_is_obj") | ~F.col("_title_usable")
+    status = (F.when(no_value, F.lit("no_value")).when(malformed, F.lit("malformed"))
+              .when(F.col("_score").isNull(), F.lit("bad_score")).otherwise(F.lit("ok")))
+    staged = _bind(staged, status=status)
     parsed = ~no_value & ~malformed
-    return F.struct(
-        status.alias("status"),
-        F.when(status == "ok", title).alias("title"),
-        F.when(status == "ok", score).alias("sentiment_score"),
-        F.when(parsed, payload_time).alias("payload_time"),
-        (parsed & ~outer_string).alias("single_encoded"),
-        (parsed & title_default).alias("title_default"),
-        (parsed & score_default).alias("score_default"),
+    ok = F.col("status") == "ok"
+    return staged.select(
+        *[c for c in df.columns],
+        "status",
+        F.when(ok, F.col("_title")).alias("title"),
+        F.when(ok, F.col("_score")).alias("sentiment_score"),
+        F.when(parsed, F.col("_payload_time")).alias("payload_time"),
+        (parsed & ~F.col("_outer")).alias("single_encoded"),
+        (parsed & F.col("_title_default")).alias("title_default"),
+        (parsed & F.col("_score_default")).alias("score_default"),
     )
 
 

@@ -42,11 +42,11 @@ def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records counted by decoding outcome, with encoding and default-value counts."""
     d = ms.decode_records(records(spark, base_dir))
-    return d.groupBy(F.col("d.status").alias("status")).agg(
+    return d.groupBy("status").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(F.col("d.single_encoded"), 1)).alias("n_single_encoded"),
-        F.count(F.when(F.col("d.title_default"), 1)).alias("n_title_default"),
-        F.count(F.when(F.col("d.score_default"), 1)).alias("n_score_default"),
+        F.count(F.when(F.col("single_encoded"), 1)).alias("n_single_encoded"),
+        F.count(F.when(F.col("title_default"), 1)).alias("n_title_default"),
+        F.count(F.when(F.col("score_default"), 1)).alias("n_score_default"),
     )
 
 
@@ -67,9 +67,8 @@ def message_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "messages")
     ms.write_messages(ms.to_records(d, ts=F.col("timestamp")), "parquet", out)
     back = ms.decode_records(ms.read_messages(spark, "parquet", out))
-    return back.where(F.col("d.status") == "ok").select(
-        F.col("d.title").alias("title"), F.col("d.sentiment_score").alias("sentiment_score"),
-        F.col("d.payload_time").alias("time"),
+    return back.where(F.col("status") == "ok").select(
+        "title", "sentiment_score", F.col("payload_time").alias("time")
     )
 
 

@@ -19,20 +19,18 @@ DEFAULT_TOPIC = "topic_scores"
 DEFAULT_PARTITIONS = 12
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Records with their decoded payload: ``topic, partition, offset, timestamp, d`` where
-    ``d`` is the struct of ``functions.messages.decoded``."""
-    msg.allow_duplicate_keys(records.sparkSession)
-    return records.select("topic", "partition", "offset", "timestamp", msg.decoded(F.col("value")).alias("d"))
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
+    """Records (``keep`` columns) with their decoded payload columns, see
+    ``functions.messages.decode``."""
+    return msg.decode(records.select(*keep, "value"), "value").drop("value")
 
 
 def decoded_messages(records: DataFrame) -> DataFrame:
     """Decodable records as ``topic, partition, offset, timestamp, title, sentiment_score``."""
     return (
         decode_records(records)
-        .where(F.col("d.status") == "ok")
-        .select("topic", "partition", "offset", "timestamp",
-                F.col("d.title").alias("title"), F.col("d.sentiment_score").alias("sentiment_score"))
+        .where(F.col("status") == "ok")
+        .select("topic", "partition", "offset", "timestamp", "title", "sentiment_score")
     )
 
 

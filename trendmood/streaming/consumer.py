@@ -62,15 +62,13 @@ def hour_label(ts) -> F.Column:
 def land_records(stream: DataFrame, out: str, available_now: bool = True, trigger: str | None = None):
     """Land the record stream: decoded records into ``out/landed`` (partitioned by UTC hour of the
     record time), undecodable ones with status and raw bytes into ``out/quarantine``."""
-    msg.allow_duplicate_keys(stream.sparkSession)
-    decoded = stream.select("*", msg.decoded(F.col("value")).alias("d"))
-    landed = decoded.where(F.col("d.status") == "ok").select(
-        "topic", "partition", "offset", "timestamp", F.col("d.title").alias("title"),
-        F.col("d.sentiment_score").alias("sentiment_score"), F.col("d.payload_time").alias("payload_time"),
+    decoded = msg.decode(stream.withColumn("_raw", F.col("value")), "_raw")
+    landed = decoded.where(F.col("status") == "ok").select(
+        "topic", "partition", "offset", "timestamp", "title", "sentiment_score", "payload_time",
         hour_label(F.col("timestamp")).alias("hour"),
     )
-    quarantine = decoded.where(F.col("d.status") != "ok").select(
-        "topic", "partition", "offset", "timestamp", F.col("d.status").alias("status"), "key", "value",
+    quarantine = decoded.where(F.col("status") != "ok").select(
+        "topic", "partition", "offset", "timestamp", "status", "key", "value",
     )
     q1 = _run(
         landed.writeStream.format("parquet").partitionBy("hour")
