@@ -116,7 +116,7 @@ def test_auc_from_scores_matches_pair_count(spark, sf001):
 
 def test_sorted_index_is_dense_and_ordered(spark):
     words = spark.createDataFrame([(w,) for w in ["b", "a", "é", "Z", "好", "aa"]], "term string")
-    got = sorted((r.index, r.term) for r in sorted_index(words, "term").collect())
+    got = sorted((r["index"], r["term"]) for r in sorted_index(words, "term").collect())
     assert [t for _, t in got] == sorted(["b", "a", "é", "Z", "好", "aa"])
     assert [i for i, _ in got] == list(range(6))
 

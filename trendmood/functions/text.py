@@ -55,6 +55,11 @@ TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 HAN_START = r"^\p{IsHan}"
 ALL_LETTERS = r"^\p{L}+$"
+# Only the tokens made entirely of letters, in one pass: a Han letter, or a maximal run of other
+# letters and digits that holds no digit (the look-arounds reject a letter run that continues
+# into a digit, so a token like "c2" is dropped whole).
+_RUN_CHAR = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]"
+ALPHA_TOKEN_PATTERN = rf"[\p{{IsHan}}&&\p{{L}}]|(?<!{_RUN_CHAR})[\p{{L}}&&[^\p{{IsHan}}]]+(?!{_RUN_CHAR})"
 
 # Unicode white space plus the ASCII separators U+001C..U+001F, the set Python's str.strip removes.
 _WS = r"[\s\x{1c}-\x{1f}]"
@@ -105,9 +110,15 @@ def join_tokens(toks: Column) -> Column:
     return F.array_join(toks, " ")
 
 
+def letter_tokens(text: Column) -> Column:
+    """The tokens of ``text`` that are made entirely of letters, in order (``tokens`` followed by
+    ``alpha_tokens``, computed by one regular expression)."""
+    return F.regexp_extract_all(text, F.lit(ALPHA_TOKEN_PATTERN), 0)
+
+
 def prepared(text: Column, profile: str = "service") -> Column:
     """Clean, tokenise, keep all-letter tokens and join them with spaces."""
-    return join_tokens(alpha_tokens(tokens(clean(text, profile))))
+    return join_tokens(letter_tokens(clean(text, profile)))
 
 
 def lower_terms(toks: Column) -> Column:
@@ -115,9 +126,18 @@ def lower_terms(toks: Column) -> Column:
     return F.transform(toks, lambda t: F.lower(t))
 
 
+def split_terms(joined: Column) -> Column:
+    """Lower-case a space-joined token string and split it back into terms.
+
+    Lower-casing never creates or removes a space, so this equals lower-casing each token,
+    without a per-token function call.
+    """
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(joined), " "))
+
+
 def prepared_terms(text: Column, profile: str = "service") -> Column:
     """The model terms of a text before stop-word removal: lower-cased all-letter tokens."""
-    return lower_terms(alpha_tokens(tokens(clean(text, profile))))
+    return split_terms(prepared(text, profile))
 
 
 def without_words(terms: Column, words: list[str]) -> Column:

@@ -10,7 +10,8 @@ class c, with additive smoothing alpha (1 by default):
 
 Fitting is one pass over the training documents: every document contributes its terms plus
 one null marker term, so a single ``groupBy(term)`` yields the term counts per class and, on the
-marker row, the document counts per class. Scoring explodes each document's terms and joins
+marker row, the document counts per class. The counts are checkpointed once and every model
+table is derived from that copy. Scoring explodes each document's terms and joins
 them to the per-term weight ``log_prob(t,1) - log_prob(t,0)``; adaptive execution broadcasts the
 weight table when its measured size allows and shuffles otherwise, so the vocabulary has no cap.
 """
@@ -109,13 +110,19 @@ def fit(docs: DataFrame, terms_col: str = "terms", label_col: str = "label", alp
     Every document counts towards the priors, including repeats and documents without terms.
     Raises ``ValueError`` for labels other than 0 and 1 or when a class has no document.
     """
-    spark = docs.sparkSession
-    labelled = docs.select(F.col(label_col).alias("label"), F.col(terms_col).alias("terms"))
-    marked = labelled.select(
-        "label", F.explode(F.concat("terms", F.array(F.lit(None).cast("string")))).alias("term")
+    marked = docs.select(
+        F.col(label_col).alias("label"),
+        F.explode(F.concat(F.col(terms_col), F.array(F.lit(None).cast("string")))).alias("term"),
     )
+    return fit_occurrences(marked, alpha, profile)
+
+
+def fit_occurrences(occurrences: DataFrame, alpha: float = 1.0, profile: str = "service") -> SentimentModel:
+    """Fit the model from term occurrences ``label, term``, where each document also contributes
+    one row with a null term (its marker)."""
+    spark = occurrences.sparkSession
     counts = (
-        marked.groupBy("term")
+        occurrences.groupBy("term")
         .agg(
             F.count(F.when(F.col("label") == 0, 1)).alias("n0"),
             F.count(F.when(F.col("label") == 1, 1)).alias("n1"),
@@ -123,17 +130,21 @@ def fit(docs: DataFrame, terms_col: str = "terms", label_col: str = "label", alp
         )
         .checkpoint(eager=True)
     )
-    marker = counts.where(F.col("term").isNull()).collect()
-    n_docs0, n_docs1, n_other = (marker[0].n0, marker[0].n1, marker[0].n_other) if marker else (0, 0, 0)
-    if n_other:
-        raise ValueError(f"labels must be 0 or 1; {n_other} training documents have another label")
+    known = F.col("term").isNotNull()
+    totals = counts.agg(
+        F.sum(F.when(~known, F.col("n0"))).alias("n_docs0"),
+        F.sum(F.when(~known, F.col("n1"))).alias("n_docs1"),
+        F.sum(F.when(~known, F.col("n_other"))).alias("n_other"),
+        F.count(F.when(known, 1)).alias("v"),
+        F.sum(F.when(known, F.col("n0"))).alias("s0"),
+        F.sum(F.when(known, F.col("n1"))).alias("s1"),
+    ).collect()[0]
+    n_docs0, n_docs1 = totals.n_docs0 or 0, totals.n_docs1 or 0
+    if totals.n_other:
+        raise ValueError(f"labels must be 0 or 1; {totals.n_other} training documents have another label")
     if n_docs0 == 0 or n_docs1 == 0:
         raise ValueError("both classes need at least one training document")
-    vocab_counts = counts.where(F.col("term").isNotNull()).select("term", "n0", "n1")
-    agg = vocab_counts.agg(
-        F.count(F.lit(1)).alias("v"), F.sum("n0").alias("s0"), F.sum("n1").alias("s1")
-    ).collect()[0]
-    v, s0, s1 = agg.v, agg.s0 or 0, agg.s1 or 0
+    v, s0, s1 = totals.v, totals.s0 or 0, totals.s1 or 0
     n = n_docs0 + n_docs1
     priors = [
         (0, n_docs0, s0, math.log(n_docs0 / n)),
@@ -145,6 +156,7 @@ def fit(docs: DataFrame, terms_col: str = "terms", label_col: str = "label", alp
     def log_prob(n_col, denom):
         return F.log((F.col(n_col) + F.lit(alpha)) / F.lit(denom))
 
+    vocab_counts = counts.where(known).select("term", "n0", "n1")
     terms = vocab_counts.select(
         "term",
         F.inline(F.array(

@@ -43,6 +43,29 @@ def model_documents(spark: SparkSession, base_dir: str, split: str, profile: str
     return with_terms(documents(spark, base_dir, split), stop_words(spark, base_dir), profile)
 
 
+def term_occurrences(docs: DataFrame, words: DataFrame, profile: str = "service", text_col: str = "text",
+                     keep: tuple[str, ...] = (), marker: bool = False) -> DataFrame:
+    """One row per model-term occurrence (``keep`` columns and ``term``), stop words removed.
+
+    Stop words leave through an anti join on the exploded terms; the stop-word table is small,
+    so the planner broadcasts it by its measured size and no shuffle of the occurrences happens.
+    With ``marker`` every document also yields one row with a null term, so that per-document
+    counts survive in the same rows (documents without terms included).
+    """
+    terms = tx.prepared_terms(F.col(text_col), profile)
+    if marker:
+        terms = F.concat(terms, F.array(F.lit(None).cast("string")))
+    occ = docs.select(*keep, F.explode(terms).alias("term"))
+    return occ.join(words.select(F.col("word").alias("term")), "term", "left_anti")
+
+
+def training_occurrences(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("label",),
+                         marker: bool = False, profile: str = "service") -> DataFrame:
+    """Model-term occurrences of the usable training documents."""
+    return term_occurrences(documents(spark, base_dir, "train"), stop_words(spark, base_dir), profile,
+                            keep=keep, marker=marker)
+
+
 def distinct_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct text among parsed documents of both splits, any label."""
     return corpus_scan(spark, base_dir).select("text").distinct()

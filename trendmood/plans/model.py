@@ -1,7 +1,7 @@
 """Model jobs: vocabulary, Naive Bayes fit, scoring, evaluation, persistence and training.
 
 Training documents are the usable training lines (label 0 or 1); their terms follow
-``plans.corpus.with_terms`` (service cleaning unless stated). The vocabulary comes from training
+``plans.corpus.term_occurrences`` (service cleaning unless stated). The vocabulary comes from training
 documents only; test documents add nothing.
 """
 
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmood.operators import metrics as mt
-from trendmood.operators.naive_bayes import SentimentModel, fit
+from trendmood.functions import text as tx
+from trendmood.operators.naive_bayes import SentimentModel, fit_occurrences
 from trendmood.operators.ordering import sorted_index
-from trendmood.operators.terms import term_counts as sparse_counts
-from trendmood.plans.corpus import corpus_lines, model_documents
+from trendmood.plans.corpus import corpus_lines, documents, training_occurrences
 from trendmood.session import run_dir
 from trendmood.sources import corpus as cp
 
@@ -23,23 +23,28 @@ PREDICT_COLUMNS = ["doc_id", "label", "log_odds", "score", "prediction"]
 
 def train_model(spark: SparkSession, base_dir: str, profile: str = "service") -> SentimentModel:
     """Fit the sentiment model on the training documents of ``base_dir``."""
-    return fit(model_documents(spark, base_dir, "train", profile), profile=profile)
+    occ = training_occurrences(spark, base_dir, keep=("label",), marker=True, profile=profile)
+    return fit_occurrences(occ, profile=profile)
 
 
-def training_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_documents(spark, base_dir, "train").select("doc_id", "label", "terms")
+def scoring_terms(spark: SparkSession, base_dir: str, split: str, profile: str = "service") -> DataFrame:
+    """Usable documents with their terms for scoring. Stop words need no removal here: they
+    are never in the vocabulary, and terms outside it are ignored."""
+    return documents(spark, base_dir, split).select(
+        "doc_id", "label", tx.prepared_terms(F.col("text"), profile).alias("terms")
+    )
 
 
 def predictions(model: SentimentModel, spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every test document (repeats stay separate rows)."""
-    test = model_documents(spark, base_dir, "test", model.profile)
+    test = scoring_terms(spark, base_dir, "test", model.profile)
     return model.score(test, "terms", ["doc_id", "label"]).select(*PREDICT_COLUMNS)
 
 
 # ---- vocabulary and matrix -------------------------------------------------------------------
 
 def vocabulary_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return training_terms(spark, base_dir).select(F.explode("terms").alias("term")).distinct()
+    return training_occurrences(spark, base_dir, keep=()).distinct()
 
 
 def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,19 +54,20 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each term in each training document (rows sharing an id add up)."""
-    return sparse_counts(training_terms(spark, base_dir), "doc_id", "terms")
+    occ = training_occurrences(spark, base_dir, keep=("doc_id",))
+    return occ.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def corpus_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training matrix shape: documents (repeats and empty ones included) by vocabulary size."""
-    n_docs = training_terms(spark, base_dir).agg(F.count(F.lit(1))).scalar()
+    n_docs = documents(spark, base_dir, "train").agg(F.count(F.lit(1))).scalar()
     n_terms = vocabulary_terms(spark, base_dir).agg(F.count(F.lit(1))).scalar()
     return spark.range(1).select(n_docs.alias("n_docs"), n_terms.alias("n_terms"))
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of the vocabulary size (relative standard error 1%)."""
-    terms = training_terms(spark, base_dir).select(F.explode("terms").alias("term"))
+    terms = training_occurrences(spark, base_dir, keep=())
     return terms.agg(F.approx_count_distinct("term", rsd=0.01).cast("double").alias("distinct_terms"))
 
 
@@ -96,7 +102,7 @@ def top_polar_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFram
 
 def vectorize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test documents as term counts over the training vocabulary; unseen terms are ignored."""
-    test = model_documents(spark, base_dir, "test").select("doc_id", "terms")
+    test = scoring_terms(spark, base_dir, "test").select("doc_id", "terms")
     vocab = vocabulary_terms(spark, base_dir)
     known = test.select("doc_id", F.explode("terms").alias("term")).join(vocab, "term", "left_semi")
     counts = known.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendmood.functions import text as tx
 from trendmood.operators.naive_bayes import SentimentModel
-from trendmood.plans.corpus import stop_words, with_terms
+from trendmood.plans.corpus import stop_words, term_occurrences
 from trendmood.plans.model import train_model, vocabulary_terms
 from trendmood.session import run_dir, ship_with_functions
 from trendmood.sources import html_pages as hp
@@ -264,9 +264,9 @@ def sweep_topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unseen_term_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic, the share of post-term occurrences outside the model vocabulary."""
-    rows = with_terms(topic_posts(spark, base_dir).select("title", "text"), stop_words(spark, base_dir))
+    terms = term_occurrences(topic_posts(spark, base_dir).select("title", "text"), stop_words(spark, base_dir),
+                             keep=("title",), marker=True)
     vocab = vocabulary_terms(spark, base_dir).withColumn("_known", F.lit(True))
-    terms = rows.select("title", F.explode_outer("terms").alias("term"))
     return (
         terms.join(vocab, "term", "left")
         .groupBy("title")
