@@ -221,3 +221,11 @@ def test_late_records_split_into_blocks(spark, sf01):
     whole = {tuple(r) for r in rc.late_records(recs, 30.0).collect()}
     small_blocks = {tuple(r) for r in rc.late_records(recs, 30.0, block=64).collect()}
     assert whole == small_blocks and whole
+
+
+def test_score_trend_hand_case(spark):
+    trend = wn.score_trend(wn.topic_sentiment(_records(spark, WINDOW_ROWS)))
+    got = {(int(r.window_end.replace(tzinfo=UTC).timestamp() - 1704067200), r.title): r.delta for r in trend.collect()}
+    assert got[(10, "a")] is None and got[(30, "b")] is None
+    assert got[(20, "a")] == pytest.approx(2 / 3 - 0.5) and got[(40, "a")] == pytest.approx(0.5 - 2 / 3)
+    assert got[(40, "b")] == 0.0 and got[(60, "a")] == 0.0

@@ -94,3 +94,21 @@ def hourly_sentiment(records: DataFrame, ts_col: str = "timestamp", title_col: s
         .agg(F.count(F.lit(1)).alias("n_records"), F.avg(score_col).alias("avg_score"))
         .select(F.col("w.start").alias("hour_start"), "title", "n_records", "avg_score")
     )
+
+
+def score_trend(windowed: DataFrame, slide: int = WINDOW_SLIDE) -> DataFrame:
+    """Change of each topic's mean from the window that ended one slide earlier.
+
+    Written as an equi-join on (title, window end) rather than a window function over titles,
+    so a topic present in many windows is spread over the join's partitions like any other.
+    ``prev_avg_score`` and ``delta`` are null when the topic had no records in that window.
+    """
+    cur = windowed.select("window_end", "title", "avg_score", "n_records")
+    prev = windowed.select(
+        (F.col("window_end") + F.expr(f"INTERVAL {int(slide)} SECONDS")).alias("window_end"),
+        "title", F.col("avg_score").alias("prev_avg_score"),
+    )
+    return cur.join(prev, ["window_end", "title"], "left").select(
+        "window_end", "title", "avg_score", "n_records", "prev_avg_score",
+        (F.col("avg_score") - F.col("prev_avg_score")).alias("delta"),
+    )

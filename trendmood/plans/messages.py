@@ -103,6 +103,12 @@ def leaderboard_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return w.select("window_end", wn.rank_in_window(w).cast("int").alias("position"), "title", "avg_score")
 
 
+def topic_score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and window, the change of the mean score from the window one slide earlier,
+    to flag topics whose sentiment turns."""
+    return wn.score_trend(sliding_sentiment(spark, base_dir))
+
+
 def hourly_topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean score and message count per topic per clock hour."""
     return wn.hourly_sentiment(decoded(spark, base_dir))
