@@ -105,3 +105,15 @@ def test_page_stream_restart_does_not_repeat(spark, sf001):
     cols = ["hot_page_id", "row_pos", "page_id", "post_pos"]
     got = _rows(sc.read_scored(spark, out), *cols)
     assert got == _rows(pages.topic_posts(spark, sf001), *cols)
+
+
+def test_replayed_batch_is_read_once(spark):
+    from trendmood.sources.fs import one_per_batch
+
+    base = run_dir(spark, "replay")
+    rows = spark.createDataFrame([(1, 2, 3, 4, 5, "t", 0.5)], sc.PUBLISHED_SCHEMA)
+    rows.write.parquet(f"{base}/scored/b000000000000-aaaa")
+    rows.write.parquet(f"{base}/scored/b000000000000-bbbb")  # the same batch written again on replay
+    rows.write.parquet(f"{base}/scored/b000000000001-cccc")
+    assert len(one_per_batch(spark, f"{base}/scored")) == 2
+    assert sc.read_scored(spark, base).count() == 2

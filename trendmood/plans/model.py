@@ -179,11 +179,11 @@ def train_sentiment_model(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out = out_dir or run_dir(spark, "training")
     rejects = [cp.corpus_rejects(corpus_lines(spark, base_dir, s), s) for s in ("train", "test")]
-    rejects[0].unionByName(rejects[1]).write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects[0].unionByName(rejects[1]).write.parquet(f"{out}/rejects")
     model = train_model(spark, base_dir, "service")
     model.save(f"{out}/model")
     loaded = SentimentModel.load(spark, f"{out}/model")
     preds = predictions(loaded, spark, base_dir).checkpoint(eager=True)
-    mt.class_report(preds).coalesce(1).write.mode("overwrite").parquet(f"{out}/report/class_report")
-    mt.accuracy(preds).coalesce(1).write.mode("overwrite").parquet(f"{out}/report/accuracy")
+    mt.class_report(preds).coalesce(1).write.parquet(f"{out}/report/class_report")
+    mt.accuracy(preds).coalesce(1).write.parquet(f"{out}/report/accuracy")
     return loaded.terms

@@ -7,6 +7,8 @@ selected first); everything after extraction -- joins, grouping, scoring -- is D
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,7 +190,7 @@ def upsert_history(spark: SparkSession, path: str, topics: DataFrame) -> str:
     current = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{path}/{versions[0]}") if versions
                else spark.createDataFrame([], HISTORY_SCHEMA))
     merged = merge_history(current, sweep_summary(topics))
-    target = f"{path}/v={len(versions):08d}"
+    target = f"{path}/v={len(versions):08d}-{uuid.uuid4().hex[:8]}"
     merged.write.parquet(target)
     return target
 
@@ -217,7 +219,7 @@ def publish_scores(spark: SparkSession, topic_rows: DataFrame, model: SentimentM
                    fmt: str = "parquet", **sink_options) -> DataFrame:
     """Score topic posts with a loaded model, store them and publish one message per row."""
     scored = score_posts(model, topic_rows, PUBLISHED_COLUMNS[:-1]).select(*PUBLISHED_COLUMNS)
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored.write.parquet(f"{out_dir}/scored")
     stored = spark.read.parquet(f"{out_dir}/scored")
     records = ms.to_records(stored, ts=F.current_timestamp())
     ms.write_messages(records, fmt, f"{out_dir}/messages" if fmt != "kafka" else None, **sink_options)

@@ -25,6 +25,18 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def one_per_batch(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Complete sub-folders named ``<batch>-<suffix>``, one per batch, in batch order.
+
+    A micro-batch replayed after a failure writes a second folder for the same batch with the
+    same rows; readers take one of them, so nothing is counted twice and nothing is deleted.
+    """
+    chosen: dict[str, str] = {}
+    for name in complete_versions(spark, path, marker):
+        chosen.setdefault(name.split("-", 1)[0], name)
+    return [f"{path}/{chosen[b]}" for b in sorted(chosen)]
+
+
 def complete_versions(spark: SparkSession, path: str, marker: str) -> list[str]:
     """Sub-folders of ``path`` that hold ``marker`` (a file written last), newest name first."""
     names = [n for n in child_dirs(spark, path) if not n.startswith(("_", "."))]

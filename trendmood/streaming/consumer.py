@@ -2,14 +2,15 @@
 per topic, and publish snapshots of the latest ended window.
 
 Every query has a checkpoint folder under the shared work folder. Sinks are either Spark's file
-sink (exactly-once through its commit log) or ``foreachBatch`` writes keyed by batch id, which
-overwrite the same folder when a batch is replayed after a failure, so a restart neither loses
-nor double-counts records.
+sink (exactly-once through its commit log) or ``foreachBatch`` writes into a new folder named by
+batch id; a batch replayed after a failure writes the same rows again under the same batch id and
+readers take one folder per batch, so a restart neither loses nor double-counts records.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +114,7 @@ def consume(stream: DataFrame, out: str, live_name: str | None = "topic_sentimen
             length: int = wn.WINDOW_LENGTH, slide: int = wn.WINDOW_SLIDE):
     """The consumer job: decode, keep the sliding mean per (window, title) in complete mode.
 
-    Each micro-batch writes the complete result as a new version of ``out/live`` (replacing the
-    version of the same batch id when replayed), publishes it as the global temporary view
+    Each micro-batch writes the complete result as a new version of ``out/live``, publishes it as the global temporary view
     ``global_temp.<live_name>`` and writes a CSV snapshot of the latest ended window to
     ``out/snapshots``.
     """
@@ -123,8 +123,8 @@ def consume(stream: DataFrame, out: str, live_name: str | None = "topic_sentimen
     live_dir, snap_dir = f"{out}/live", f"{out}/snapshots"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{live_dir}/v={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(target)
+        target = f"{live_dir}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(target)
         session = batch.sparkSession
         if live_name:
             session.read.schema(LIVE_SCHEMA).parquet(target).createOrReplaceGlobalTempView(live_name)

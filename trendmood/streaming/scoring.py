@@ -3,18 +3,27 @@
 Each micro-batch of pages is handled as a batch job in ``foreachBatch``: posts are extracted,
 joined to the ranked topics of their sweep (a static table) and scored with the model loaded
 once before the stream starts, its weights broadcast when the vocabulary size allows. The batch's
-rows are written to a folder named by batch id, so a replayed batch replaces its own output and
-the stream's checkpoint ensures no page is lost or scored twice.
+rows go to a new folder named by batch id. The stream's checkpoint ensures no page is lost; a
+replayed batch writes a second folder for the same batch id and readers take one folder per
+batch, so nothing is scored twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmood.operators.naive_bayes import SentimentModel
 from trendmood.plans.pages import PUBLISHED_COLUMNS, extract, score_posts
+from trendmood.sources.fs import one_per_batch
 from trendmood.sources.tables import SCHEMAS
 
+PUBLISHED_SCHEMA = (
+    "hot_page_id long, row_pos int, page_id long, post_pos int, sweep_id long, title string, "
+    "sentiment_score double"
+)
+
 
 def page_stream(spark: SparkSession, path: str, file_name: str | None = "search_pages.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,7 +46,7 @@ def score_stream(pages: DataFrame, topics: DataFrame, model: SentimentModel, out
                         ("page_id", "sweep_id", "url"))
         rows = topics.join(found, ["sweep_id", "url"])
         scored = score_posts(model, rows, PUBLISHED_COLUMNS[:-1]).select(*PUBLISHED_COLUMNS)
-        scored.write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id:012d}")
+        scored.write.parquet(f"{out}/scored/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     writer = (
         pages.select("page_id", "sweep_id", "url", "html").writeStream
@@ -52,4 +61,8 @@ def score_stream(pages: DataFrame, topics: DataFrame, model: SentimentModel, out
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/scored").select(*PUBLISHED_COLUMNS)
+    """All scored rows: one complete output folder per micro-batch."""
+    paths = one_per_batch(spark, f"{out}/scored")
+    if not paths:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(*paths).select(*PUBLISHED_COLUMNS)
