@@ -6,8 +6,8 @@ content is parsed again. Both steps use ``try_parse_json`` (a variant), whose ty
 number from a string and a missing member from a JSON null, so the whole decode stays in the JVM
 with one parse per level; intermediate values are bound once per row (see ``_bind``).
 
-Decoding rules (the original consumer's defaults, with malformed input dropped instead of
-failing the stream):
+Decoding rules (defaults for missing members; malformed input is dropped instead of failing the
+stream):
 
 * title: absent or null gives ``""``; a string is kept exactly; an integer gives its digits;
   any other type makes the record malformed.

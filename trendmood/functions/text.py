@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cleaning rules, applied in order; every leftmost non-overlapping match becomes one space.
-# "service" and "notebook" are the two rule sets of the original tool, kept as written there
-# (including their quirks: https is never removed by the service URL rule, the notebook URL rule
-# removes only the scheme and one character, and the service set blanks every letter n).
+# Profiles "service" and "notebook" keep two established rule sets exactly, quirks included: https
+# is never removed by the service URL rule, the notebook URL rule removes only the scheme and one
+# character, and the service set blanks every letter n.
 # "standard" repairs those quirks: whole URLs and #topic# tags go, the letter n stays.
 CLEAN_PROFILES: dict[str, tuple[str, ...]] = {
     "service": (

@@ -95,12 +95,12 @@ def _cleaned(spark: SparkSession, base_dir: str, profile: str) -> DataFrame:
 
 
 def clean_service(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original service's cleaning rules applied to every distinct corpus text."""
+    """The service cleaning profile applied to every distinct corpus text."""
     return _cleaned(spark, base_dir, "service")
 
 
 def clean_notebook(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original notebook's cleaning rules applied to every distinct corpus text."""
+    """The notebook cleaning profile applied to every distinct corpus text."""
     return _cleaned(spark, base_dir, "notebook")
 
 

@@ -145,7 +145,7 @@ def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AUC from hard predictions (as the notebook reported it) and from scores."""
+    """AUC from hard 0/1 predictions and from scores."""
     preds = nb_predict(spark, base_dir).checkpoint(eager=True)
     hard = mt.auc_from_predictions(preds).scalar()
     soft = mt.auc_from_scores(preds).scalar()
@@ -164,7 +164,7 @@ def evaluation_metrics(preds: DataFrame) -> DataFrame:
 
 
 def notebook_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The notebook's run: notebook cleaning, fit on train, save, then metrics on test."""
+    """Evaluation with the notebook cleaning profile: fit on train, save, then metrics on test."""
     model = train_model(spark, base_dir, profile="notebook")
     model.save(run_dir(spark, "models-notebook"))
     return evaluation_metrics(predictions(model, spark, base_dir))
