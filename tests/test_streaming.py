@@ -56,9 +56,10 @@ def test_landing_restart_loses_nothing(spark, sf001):
     landed = cs.read_landed(spark, out)
     cols = ["topic", "partition", "offset", "title", "sentiment_score"]
     assert _rows(landed, *cols) == _rows(messages.message_decode(spark, sf001), *cols)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = cs.read_quarantine(spark, out)
     assert landed.count() + quarantine.count() == df.count()
-    assert set(spark.read.parquet(f"{out}/landed").columns) >= {"hour", "payload_time"}
+    assert quarantine.where("status is null or status = 'ok'").count() == 0
+    assert set(landed.columns) >= {"hour", "payload_time"}
 
 
 def test_watermark_emits_only_finished_windows(spark):

@@ -25,21 +25,33 @@ from trendmood.sources.tables import SCHEMAS
 LIVE_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_records long"
 
 
-def record_stream(spark: SparkSession, path: str, file_name: str | None = "score_records.parquet",
-                  max_files_per_trigger: int | None = None, fmt: str = "parquet", **options) -> DataFrame:
+def spread_stream(stream: DataFrame) -> DataFrame:
+    """Spread each micro-batch over the cluster's cores before per-record work.
+
+    Source partitions follow the producer's keys: the hottest title and the constant key each
+    fill one partition. Decoding after a round-robin exchange keeps those records off one task.
+    """
+    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism)
+
+
+def record_stream(spark: SparkSession, path: str | None, file_name: str | None = "score_records.parquet",
+                  max_files_per_trigger: int | None = None, fmt: str = "parquet", spread: bool = True,
+                  **options) -> DataFrame:
     """Score records as a stream: a Kafka topic (``fmt='kafka'``) or a folder of record files.
 
     With ``file_name`` only files of that name in ``path`` are read, so a folder holding other
     tables can serve as the source.
     """
     if fmt == "kafka":
-        return ms.read_messages(spark, "kafka", stream=True, **options)
-    reader = spark.readStream.schema(SCHEMAS["score_records"]).format(fmt)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.options(**options).load(path)
+        stream = ms.read_messages(spark, "kafka", stream=True, **options)
+    else:
+        reader = spark.readStream.schema(SCHEMAS["score_records"]).format(fmt)
+        if file_name:
+            reader = reader.option("pathGlobFilter", file_name)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.options(**options).load(path)
+    return spread_stream(stream) if spread else stream
 
 
 def _run(writer, available_now: bool, trigger: str | None):
@@ -61,31 +73,42 @@ def hour_label(ts) -> F.Column:
 
 
 def land_records(stream: DataFrame, out: str, available_now: bool = True, trigger: str | None = None):
-    """Land the record stream: decoded records into ``out/landed`` (partitioned by UTC hour of the
-    record time), undecodable ones with status and raw bytes into ``out/quarantine``."""
+    """Land the record stream with one read and one decode per record.
+
+    Every record goes to ``out/records``, partitioned by ``table`` and UTC ``hour`` of the record
+    time: decoded records under ``table=landed``, undecodable ones with their status and raw
+    bytes under ``table=quarantine``. Spark's file sink commits each micro-batch exactly once.
+    """
     decoded = msg.decode(stream.withColumn("_raw", F.col("value")), "_raw")
-    landed = decoded.where(F.col("status") == "ok").select(
-        "topic", "partition", "offset", "timestamp", "title", "sentiment_score", "payload_time",
+    ok = F.col("status") == "ok"
+    rows = decoded.select(
+        "topic", "partition", "offset", "timestamp",
+        F.when(ok, F.col("title")).alias("title"),
+        F.when(ok, F.col("sentiment_score")).alias("sentiment_score"),
+        F.when(ok, F.col("payload_time")).alias("payload_time"),
+        F.when(~ok, F.col("status")).alias("status"),
+        F.when(~ok, F.col("key")).alias("key"),
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.lit("landed")).otherwise(F.lit("quarantine")).alias("table"),
         hour_label(F.col("timestamp")).alias("hour"),
     )
-    quarantine = decoded.where(F.col("status") != "ok").select(
-        "topic", "partition", "offset", "timestamp", "status", "key", "value",
-    )
-    q1 = _run(
-        landed.writeStream.format("parquet").partitionBy("hour")
-        .option("checkpointLocation", f"{out}/_checkpoints/landed").option("path", f"{out}/landed"),
-        available_now, trigger,
-    )
-    q2 = _run(
-        quarantine.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/_checkpoints/quarantine").option("path", f"{out}/quarantine"),
-        available_now, trigger,
+    writer = (
+        rows.writeStream.format("parquet").partitionBy("table", "hour")
+        .option("checkpointLocation", f"{out}/_checkpoints/records").option("path", f"{out}/records")
     )
-    return q1, q2
+    return _run(writer, available_now, trigger)
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/landed").select(*LANDED_COLUMNS)
+    """The landed table: decoded records (partition ``hour`` kept for pruning by time)."""
+    return spark.read.parquet(f"{out}/records").where(F.col("table") == "landed")
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine table: undecodable records with their status and raw bytes."""
+    return spark.read.parquet(f"{out}/records").where(F.col("table") == "quarantine").select(
+        "topic", "partition", "offset", "timestamp", "status", "key", "value", "hour"
+    )
 
 
 # ---- live sliding mean ------------------------------------------------------------------------

@@ -50,7 +50,7 @@ def land_score_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the record stream as decoded rows (partitioned by hour) plus a quarantine table."""
     out = run_dir(spark, "landing")
     cs.land_records(cs.record_stream(spark, base_dir), out)
-    return cs.read_landed(spark, out)
+    return cs.read_landed(spark, out).select(*cs.LANDED_COLUMNS)
 
 
 def stream_score(spark: SparkSession, base_dir: str) -> DataFrame:

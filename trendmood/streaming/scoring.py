@@ -27,13 +27,15 @@ PUBLISHED_SCHEMA = (
 
 def page_stream(spark: SparkSession, path: str, file_name: str | None = "search_pages.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored search pages read as a stream of files."""
+    """Stored search pages read as a stream of files, each micro-batch spread over the cluster's
+    cores for HTML extraction."""
     reader = spark.readStream.schema(SCHEMAS["search_pages"]).format("parquet")
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    stream = reader.load(path)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def score_stream(pages: DataFrame, topics: DataFrame, model: SentimentModel, out: str,
