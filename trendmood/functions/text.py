@@ -55,11 +55,9 @@ TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 HAN_START = r"^\p{IsHan}"
 ALL_LETTERS = r"^\p{L}+$"
-# Only the tokens made entirely of letters, in one pass: a Han letter, or a maximal run of other
-# letters and digits that holds no digit (the look-arounds reject a letter run that continues
-# into a digit, so a token like "c2" is dropped whole).
-_RUN_CHAR = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]"
-ALPHA_TOKEN_PATTERN = rf"[\p{{IsHan}}&&\p{{L}}]|(?<!{_RUN_CHAR})[\p{{L}}&&[^\p{{IsHan}}]]+(?!{_RUN_CHAR})"
+# A space-delimited token holding any character that is not a letter (digits, Han numerals and
+# radicals). Tokens never contain spaces, so the space look-behind needs only one character.
+NON_LETTER_TOKEN = r"(?<=^| )[^ ]*[^\p{L} ][^ ]*(?= |$)"
 
 # Unicode white space plus the ASCII separators U+001C..U+001F, the set Python's str.strip removes.
 _WS = r"[\s\x{1c}-\x{1f}]"
@@ -111,9 +109,14 @@ def join_tokens(toks: Column) -> Column:
 
 
 def letter_tokens(text: Column) -> Column:
-    """The tokens of ``text`` that are made entirely of letters, in order (``tokens`` followed by
-    ``alpha_tokens``, computed by one regular expression)."""
-    return F.regexp_extract_all(text, F.lit(ALPHA_TOKEN_PATTERN), 0)
+    """The tokens of ``text`` that are made entirely of letters, in order.
+
+    Same result as ``alpha_tokens(tokens(text))`` without a per-token function call: the tokens
+    are joined with spaces, every token holding a non-letter is deleted by one regular
+    expression, and the gaps it leaves are removed.
+    """
+    kept = F.regexp_replace(join_tokens(tokens(text)), NON_LETTER_TOKEN, "")
+    return F.array_remove(F.split(kept, " "), "")
 
 
 def prepared(text: Column, profile: str = "service") -> Column:
