@@ -10,8 +10,8 @@ class c, with additive smoothing alpha (1 by default):
 
 Fitting is one pass over the training documents: every document contributes its terms plus
 one null marker term, so a single ``groupBy(term)`` yields the term counts per class and, on the
-marker row, the document counts per class. The counts are checkpointed once and every model
-table is derived from that copy. Scoring explodes each document's terms and joins
+marker row, the document counts per class. The counts are stored once and every model table is
+derived from that copy. Scoring explodes each document's terms and joins
 them to the per-term weight ``log_prob(t,1) - log_prob(t,0)``; adaptive execution broadcasts the
 weight table when its measured size allows and shuffles otherwise, so the vocabulary has no cap.
 """
@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmood.session import materialize
 from trendmood.sources.fs import complete_versions
 
 PRIORS_SCHEMA = "label int, n_docs long, n_tokens long, log_prior double"
@@ -128,8 +129,8 @@ def fit_occurrences(occurrences: DataFrame, alpha: float = 1.0, profile: str = "
             F.count(F.when(F.col("label") == 1, 1)).alias("n1"),
             F.count(F.when(~F.col("label").isin(0, 1) | F.col("label").isNull(), 1)).alias("n_other"),
         )
-        .checkpoint(eager=True)
     )
+    counts = materialize(counts, "model-counts")
     known = F.col("term").isNotNull()
     totals = counts.agg(
         F.sum(F.when(~known, F.col("n0"))).alias("n_docs0"),

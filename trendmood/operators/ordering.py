@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmood.session import work_dir
+from trendmood.session import materialize
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -21,19 +21,17 @@ def exclusive_running_sum(df: DataFrame, order_col: str, value_col: str, out_col
     """Add ``out_col``: the sum of ``value_col`` over all rows strictly before each row in
     ascending ``order_col`` order. Rows should be distinct in ``order_col``.
 
-    The ranged table is checkpointed to the shared work folder so that the per-partition row
-    numbers and totals are computed from one materialised copy.
+    The ranged table is stored once in the shared work folder, so the row numbers (which encode
+    the range partition) and the per-partition totals come from the same copy.
     """
     spark = df.sparkSession
-    work_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, order_col)
         .sortWithinPartitions(order_col)
-        .withColumn("_rowid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright("_rowid", _PART_SHIFT))
-    )
+        .withColumn("_rowid", F.monotonically_increasing_id()),
+        "ranged",
+    ).withColumn("_part", F.shiftright("_rowid", _PART_SHIFT))
     totals = ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_total"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -15,7 +15,7 @@ from trendmood.functions import text as tx
 from trendmood.operators.naive_bayes import SentimentModel, fit_occurrences
 from trendmood.operators.ordering import sorted_index
 from trendmood.plans.corpus import corpus_lines, documents, training_occurrences
-from trendmood.session import run_dir
+from trendmood.session import materialize, run_dir
 from trendmood.sources import corpus as cp
 
 PREDICT_COLUMNS = ["doc_id", "label", "log_odds", "score", "prediction"]
@@ -146,7 +146,7 @@ def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC from hard 0/1 predictions and from scores."""
-    preds = nb_predict(spark, base_dir).checkpoint(eager=True)
+    preds = materialize(nb_predict(spark, base_dir), "predictions")
     hard = mt.auc_from_predictions(preds).scalar()
     soft = mt.auc_from_scores(preds).scalar()
     return spark.range(1).select(hard.alias("auc_prediction"), soft.alias("auc_score"))
@@ -183,7 +183,7 @@ def train_sentiment_model(spark: SparkSession, base_dir: str, out_dir: str | Non
     model = train_model(spark, base_dir, "service")
     model.save(f"{out}/model")
     loaded = SentimentModel.load(spark, f"{out}/model")
-    preds = predictions(loaded, spark, base_dir).checkpoint(eager=True)
+    preds = materialize(predictions(loaded, spark, base_dir), "predictions")
     mt.class_report(preds).coalesce(1).write.parquet(f"{out}/report/class_report")
     mt.accuracy(preds).coalesce(1).write.parquet(f"{out}/report/accuracy")
     return loaded.terms

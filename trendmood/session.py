@@ -42,3 +42,16 @@ def ship_with_functions(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df, label: str):
+    """Compute ``df`` once and continue from the stored copy.
+
+    The rows are written as parquet to a new folder under the shared work folder and read back,
+    which cuts the lineage (a lost executor does not recompute the plan) and gives later joins
+    the table's real size.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
