@@ -229,3 +229,12 @@ def test_score_trend_hand_case(spark):
     assert got[(10, "a")] is None and got[(30, "b")] is None
     assert got[(20, "a")] == pytest.approx(2 / 3 - 0.5) and got[(40, "a")] == pytest.approx(0.5 - 2 / 3)
     assert got[(40, "b")] == 0.0 and got[(60, "a")] == 0.0
+
+
+def test_floor_time_column(spark):
+    from trendmood.functions.timefmt import floor_instant, floor_time
+
+    t = dt.datetime(2025, 9, 1, 11, 0, 35, 123456, tzinfo=UTC)
+    df = spark.createDataFrame([(t,)], "ts timestamp")
+    got = df.select(floor_time(F.col("ts"), 10)).collect()[0][0].replace(tzinfo=UTC)
+    assert got == floor_instant(t, 10) == dt.datetime(2025, 9, 1, 11, 0, 30, tzinfo=UTC)

@@ -27,9 +27,6 @@ _DECIMAL = r"(?U)^[\s\x{1c}-\x{1f}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[\s\x{1c}-\x{
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
-STATUSES = ("ok", "no_value", "malformed", "bad_score")
-
-
 def allow_duplicate_keys(spark: SparkSession) -> None:
     """JSON objects with a repeated member keep its last value, as Python's json module does."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -1,7 +1,7 @@
 """Text preparation as Spark column expressions: cleaning profiles, tokens, terms.
 
-Everything here runs inside the JVM (``regexp_replace``, ``regexp_extract_all``, higher-order
-array functions), so it stays in whole-stage code generation.
+Everything here runs inside the JVM (``regexp_replace``, ``regexp_extract_all``, ``split``), so it
+stays in whole-stage code generation; no per-token function is called on the model's path.
 
 Regular-expression semantics follow Python's ``re`` on the cleaning rules: ``.`` matches any
 character except a line feed and ``$`` matches at the end or before a final line feed. Java gets
@@ -51,9 +51,6 @@ DEFAULT_PROFILE = "standard"
 
 # One token per Han character; other tokens are maximal runs of letters (L) and decimal digits (Nd).
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
-# Maximal Han runs instead of single characters, for dictionary segmentation.
-RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
-HAN_START = r"^\p{IsHan}"
 ALL_LETTERS = r"^\p{L}+$"
 # A space-delimited token holding any character that is not a letter (digits, Han numerals and
 # radicals). Tokens never contain spaces, so the space look-behind needs only one character.
@@ -93,11 +90,6 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
-def runs(text: Column) -> Column:
-    """Split text into maximal Han runs and other letter-and-digit runs."""
-    return F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)
-
-
 def alpha_tokens(toks: Column) -> Column:
     """Keep tokens made entirely of letters; a token with a digit is dropped whole."""
     return F.filter(toks, lambda t: t.rlike(ALL_LETTERS))
@@ -124,11 +116,6 @@ def prepared(text: Column, profile: str = "service") -> Column:
     return join_tokens(letter_tokens(clean(text, profile)))
 
 
-def lower_terms(toks: Column) -> Column:
-    """Lower-case every token (Unicode default case mapping)."""
-    return F.transform(toks, lambda t: F.lower(t))
-
-
 def split_terms(joined: Column) -> Column:
     """Lower-case a space-joined token string and split it back into terms.
 

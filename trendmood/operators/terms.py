@@ -1,8 +1,8 @@
-"""Term arrays of documents: stop-word removal and term counts."""
+"""Term arrays of documents: stop-word removal."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.text import without_words
@@ -39,21 +39,3 @@ def remove_stopwords(df: DataFrame, terms_col: str, words: DataFrame, out_col: s
     if removed_col:
         out = out.withColumn(removed_col, (F.size(before) - F.size("_after")).cast("int"))
     return out.withColumn(out_col, F.col("_after")).drop("_after")
-
-
-def exploded_terms(df: DataFrame, terms_col: str, *keep: str) -> DataFrame:
-    """One row per term occurrence."""
-    return df.select(*keep, F.explode(terms_col).alias("term"))
-
-
-def term_counts(df: DataFrame, doc_col: str, terms_col: str) -> DataFrame:
-    """Sparse document-term matrix ``(doc, term, tf)``; map-side partial counts absorb hot terms."""
-    return (
-        exploded_terms(df, terms_col, doc_col)
-        .groupBy(doc_col, "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-
-
-def term_count_col(terms: Column) -> Column:
-    return F.size(terms).cast("long")

@@ -26,9 +26,6 @@ from trendmood.sources.tables import read_table
 SEARCH_PREFIX = "https://s.trend.invalid/search?q=%23"
 SEARCH_SUFFIX = "%23&Refer=top"
 
-TOPIC_POST_KEY = ["hot_page_id", "row_pos", "page_id", "post_pos"]
-
-
 def extract(pages: DataFrame, kind: str, keys: tuple[str, ...]) -> DataFrame:
     """Run one HTML extractor over a page table on the executors."""
     ship_with_functions(hp)

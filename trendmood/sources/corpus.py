@@ -85,13 +85,3 @@ def stopwords(lines: DataFrame) -> DataFrame:
     """Distinct stop words: each line stripped of surrounding white space, empty lines dropped."""
     word = strip_ws(F.col("line"))
     return lines.select(word.alias("word")).where(F.col("word") != "").distinct()
-
-
-def stopword_list(words: DataFrame, limit: int = MAX_INLINE_STOPWORDS) -> list[str]:
-    """Collect a stop-word table for inlining into term filters, after checking its size."""
-    n = words.count()
-    if n > limit:
-        raise ValueError(
-            f"{n} stop words exceed the inline limit of {limit}; filter terms with a join instead"
-        )
-    return [r.word for r in words.collect()]
