@@ -126,3 +126,21 @@ def test_vectorize_keeps_documents_without_known_terms(spark, sf001):
     test_ids = {r.doc_id for r in model_documents(spark, sf001, "test").collect()}
     assert {r.doc_id for r in rows} == test_ids
     assert all((r.term is None) == (r.tf == 0) for r in rows)
+
+
+def test_auc_agrees_with_mllib(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    preds = model.nb_predict(spark, sf001).select(F.col("label").cast("double").alias("label"),
+                                                  F.col("score").alias("raw"))
+    ours = mt.auc_from_scores(preds.withColumnRenamed("raw", "score")).collect()[0].auc
+    theirs = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label",
+                                           metricName="areaUnderROC").evaluate(preds)
+    assert close(ours, theirs, rel=1e-6)
+
+
+def test_vectorizer_terms_keep_presegmented_words(spark):
+    from trendmood.functions.text import vectorizer_terms
+
+    df = spark.createDataFrame([("天气 很好 [good] a Day",)], "t string")
+    assert df.select(vectorizer_terms(F.col("t"))).collect()[0][0] == ["天气", "很好", "[good]", "a", "day"]

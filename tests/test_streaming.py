@@ -118,3 +118,28 @@ def test_replayed_batch_is_read_once(spark):
     rows.write.parquet(f"{base}/scored/b000000000001-cccc")
     assert len(one_per_batch(spark, f"{base}/scored")) == 2
     assert sc.read_scored(spark, base).count() == 2
+
+
+def test_memory_sink_and_snapshot_clock(spark, sf001):
+    import time
+
+    from trendmood.sources.fs import complete_versions
+
+    out = run_dir(spark, "consumer")
+    cs.consume_to_memory(cs.record_stream(spark, sf001), "topic_sentiment_mem", out)
+    cols = ["window_start", "window_end", "title", "avg_score", "n_records"]
+    assert _rows(spark.table("topic_sentiment_mem"), *cols) == _rows(messages.sliding_sentiment(spark, sf001), *cols)
+
+    live = run_dir(spark, "consumer")
+    cs.consume(cs.record_stream(spark, sf001), live)
+    snaps = f"{live}/clock-snapshots"
+    query = cs.snapshot_clock(spark, f"{live}/live", snaps, live, every="1 second")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(complete_versions(spark, snaps, "_SUCCESS")) < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert len(complete_versions(spark, snaps, "_SUCCESS")) >= 2
+    # the stored stream ended long ago, so the latest ended window as of now is empty
+    assert sn.read_snapshot(spark, snaps).count() == 0

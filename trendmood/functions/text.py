@@ -130,6 +130,17 @@ def prepared_terms(text: Column, profile: str = "service") -> Column:
     return split_terms(prepared(text, profile))
 
 
+# Word runs with optional square brackets, the term pattern of a count vectoriser; it lets text that
+# is already segmented (words separated by spaces) be used as it is.
+VECTORIZER_TERM_PATTERN = r"(?U)\[?\w+\]?"
+
+
+def vectorizer_terms(text: Column) -> Column:
+    """Lower-cased word runs (with optional brackets) of already segmented text; one-character
+    terms are kept."""
+    return F.regexp_extract_all(F.lower(text), F.lit(VECTORIZER_TERM_PATTERN), 0)
+
+
 def without_words(terms: Column, words: list[str]) -> Column:
     """Drop every occurrence of the given words from a term array; other repeats stay.
 

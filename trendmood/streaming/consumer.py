@@ -131,6 +131,20 @@ def snapshot_latest_window(spark: SparkSession, live_dir: str, snapshot_dir: str
     return sn.write_snapshot(rows, snapshot_dir)
 
 
+def consume_to_memory(stream: DataFrame, name: str, out: str, available_now: bool = True,
+                      trigger: str | None = None, length: int = wn.WINDOW_LENGTH,
+                      slide: int = wn.WINDOW_SLIDE):
+    """The consumer with Spark's memory sink: the live table ``name`` is kept on the driver and
+    read with ``spark.table(name)``. Only for small results (few topics, short history); the
+    memory sink recovers from its checkpoint in complete mode."""
+    sentiment = wn.topic_sentiment(ms.decoded_messages(stream), length, slide)
+    writer = (
+        sentiment.writeStream.outputMode("complete").format("memory").queryName(name)
+        .option("checkpointLocation", f"{out}/_checkpoints/memory")
+    )
+    return _run(writer, available_now, trigger)
+
+
 def consume(stream: DataFrame, out: str, live_name: str | None = "topic_sentiment",
             available_now: bool = True, trigger: str | None = None,
             snapshot_as_of: str | dt.datetime | None = None,
