@@ -144,3 +144,12 @@ def test_vectorizer_terms_keep_presegmented_words(spark):
 
     df = spark.createDataFrame([("天气 很好 [good] a Day",)], "t string")
     assert df.select(vectorizer_terms(F.col("t"))).collect()[0][0] == ["天气", "很好", "[good]", "a", "day"]
+
+
+def test_training_job_runs_twice_into_one_folder(spark, sf001):
+    out = run_dir(spark, "training")
+    first = {(r.term, r.label, r.n) for r in model.train_sentiment_model(spark, sf001, out).collect()}
+    second = {(r.term, r.label, r.n) for r in model.train_sentiment_model(spark, sf001, out).collect()}
+    assert first == second
+    reports = spark.read.parquet(f"{out}/runs/*/report/accuracy").collect()
+    assert len(reports) == 2 and reports[0].accuracy == reports[1].accuracy

@@ -7,6 +7,9 @@ documents only; test documents add nothing.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,16 +177,19 @@ def train_sentiment_model(spark: SparkSession, base_dir: str, out_dir: str | Non
     """The whole training job.
 
     Reads both corpus files and the stop-word file, writes the quarantine of unusable lines,
-    fits the model on the training documents, saves it as a new complete version, evaluates it
-    on the test documents and writes the report. Returns the saved term table.
+    fits the model on the training documents, saves it as a new complete version under
+    ``out_dir/model``, evaluates it on the test documents and writes the report. Each run keeps its
+    quarantine and report under ``out_dir/runs/<run>``, so the job can run again into the same
+    folder. Returns the saved term table.
     """
     out = out_dir or run_dir(spark, "training")
+    run = f"{out}/runs/{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     rejects = [cp.corpus_rejects(corpus_lines(spark, base_dir, s), s) for s in ("train", "test")]
-    rejects[0].unionByName(rejects[1]).write.parquet(f"{out}/rejects")
+    rejects[0].unionByName(rejects[1]).write.parquet(f"{run}/rejects")
     model = train_model(spark, base_dir, "service")
     model.save(f"{out}/model")
     loaded = SentimentModel.load(spark, f"{out}/model")
     preds = materialize(predictions(loaded, spark, base_dir), "predictions")
-    mt.class_report(preds).coalesce(1).write.parquet(f"{out}/report/class_report")
-    mt.accuracy(preds).coalesce(1).write.parquet(f"{out}/report/accuracy")
+    mt.class_report(preds).coalesce(1).write.parquet(f"{run}/report/class_report")
+    mt.accuracy(preds).coalesce(1).write.parquet(f"{run}/report/accuracy")
     return loaded.terms
