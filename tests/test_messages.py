@@ -238,3 +238,14 @@ def test_floor_time_column(spark):
     df = spark.createDataFrame([(t,)], "ts timestamp")
     got = df.select(floor_time(F.col("ts"), 10)).collect()[0][0].replace(tzinfo=UTC)
     assert got == floor_instant(t, 10) == dt.datetime(2025, 9, 1, 11, 0, 30, tzinfo=UTC)
+
+
+def test_float_titles_are_malformed_but_big_integers_are_kept(spark):
+    values = ['{"title": 5.0, "sentiment_score": 0.1}', '{"title": 123456789012345678901234567890}',
+              '{"title": 1E2}', '{"title": -0}', json.dumps('{"title": 7.50}')]
+    assert _decode_one(spark, values) == [
+        ("malformed", None, None), ("ok", "123456789012345678901234567890", 0.5),
+        ("malformed", None, None), ("ok", "0", 0.5), ("malformed", None, None)]
+    assert [py_decode(v.encode())[:3] for v in values] == [
+        ("malformed", None, None), ("ok", "123456789012345678901234567890", 0.5),
+        ("malformed", None, None), ("ok", "0", 0.5), ("malformed", None, None)]

@@ -64,10 +64,11 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     value = F.col(value_col)
     staged = _bind(df, _first=F.try_parse_json(value.cast("string")))
     outer_string = F.schema_of_variant("_first") == "STRING"
+    inner_text = F.variant_get("_first", "$", "string")
+    staged = _bind(staged, _outer=outer_string, _inner=F.when(outer_string, inner_text).otherwise(value.cast("string")))
     staged = _bind(
         staged,
-        _outer=outer_string,
-        _obj=F.when(outer_string, F.try_parse_json(F.variant_get("_first", "$", "string"))).otherwise(F.col("_first")),
+        _obj=F.when(F.col("_outer"), F.try_parse_json(F.col("_inner"))).otherwise(F.col("_first")),
     )
     staged = _bind(
         staged,
@@ -85,7 +86,11 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
     tt, st, stext = F.col("_tt"), F.col("_st"), F.col("_stext")
     title_default = F.col("_tv").isNull() | (tt == "VOID")
-    title_usable = title_default | (tt == "STRING") | tt.isin(*_INTEGER_TYPES) | _is_decimal_type(tt, integral=True)
+    # The variant parser stores 5.0 like a whole decimal; only then is the member's own text read
+    # again (a rare branch) to tell a float from an integer too large for a long.
+    raw_title = F.from_json(F.col("_inner"), "title string").getField("title")
+    whole_decimal = _is_decimal_type(tt, integral=True) & raw_title.rlike(r"^-?[0-9]+$")
+    title_usable = title_default | (tt == "STRING") | tt.isin(*_INTEGER_TYPES) | whole_decimal
     score_default = F.col("_sv").isNull()
     numeric = st.isin(*_NUMBER_TYPES) | _is_decimal_type(st, integral=False)
     string_number = (st == "STRING") & stext.rlike(_DECIMAL)
