@@ -249,3 +249,12 @@ def test_float_titles_are_malformed_but_big_integers_are_kept(spark):
     assert [py_decode(v.encode())[:3] for v in values] == [
         ("malformed", None, None), ("ok", "123456789012345678901234567890", 0.5),
         ("malformed", None, None), ("ok", "0", 0.5), ("malformed", None, None)]
+
+
+def test_text_after_the_object_is_malformed(spark):
+    values = ['{"title": "a"} xyz', '{"title": "a"}  \n', json.dumps('{"title": "a"}') + " x",
+              json.dumps('{"title": "a"} x'), json.dumps('{"title": "a"}\t')]
+    want = [("malformed", None, None), ("ok", "a", 0.5), ("malformed", None, None),
+            ("malformed", None, None), ("ok", "a", 0.5)]
+    assert _decode_one(spark, values) == want
+    assert [py_decode(v.encode())[:3] for v in values] == want

@@ -25,6 +25,7 @@ DEFAULT_SCORE = 0.5
 # A string score must be a plain decimal number, optionally signed, with white space around.
 _DECIMAL = r"(?U)^[\s\x{1c}-\x{1f}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[\s\x{1c}-\x{1f}]*$"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_JSON_SPACE = " \t\n\r"
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 def allow_duplicate_keys(spark: SparkSession) -> None:
@@ -70,9 +71,15 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
         staged,
         _obj=F.when(F.col("_outer"), F.try_parse_json(F.col("_inner"))).otherwise(F.col("_first")),
     )
+    # The variant parser stops after the first complete value; text after it makes the record
+    # malformed, as it does for a strict JSON reader.
+    outer_end = F.rtrim(value.cast("string"), F.lit(_JSON_SPACE))
+    inner_end = F.rtrim(F.col("_inner"), F.lit(_JSON_SPACE))
+    complete = F.when(F.col("_outer"), outer_end.endswith('"') & inner_end.endswith("}")).otherwise(
+        outer_end.endswith("}"))
     staged = _bind(
         staged,
-        _is_obj=F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT"), F.lit(False)),
+        _is_obj=F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT") & complete, F.lit(False)),
         _tv=F.try_variant_get("_obj", "$.title", "variant"),
         _sv=F.try_variant_get("_obj", "$.sentiment_score", "variant"),
         _timev=F.try_variant_get("_obj", "$.time", "variant"),
