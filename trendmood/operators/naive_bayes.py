@@ -30,6 +30,7 @@ from trendmood.session import materialize
 from trendmood.sources.fs import complete_versions
 
 PRIORS_SCHEMA = "label int, n_docs long, n_tokens long, log_prior double"
+SETTINGS_SCHEMA = "profile string, smoothing string, alpha double, vocabulary_size long, n_docs long"
 
 # Largest vocabulary whose weight table is broadcast to every task (about 100 MB at 50 bytes a
 # term); a larger one is joined with a shuffle on the term.
@@ -81,10 +82,10 @@ class SentimentModel:
         self.priors.coalesce(1).write.parquet(f"{base}/priors")
         self.terms.write.parquet(f"{base}/terms")
         self.weights.write.parquet(f"{base}/weights")
-        settings = dict(self.settings)
-        self.spark.createDataFrame(
-            [(k, str(v)) for k, v in sorted(settings.items())], "key string, value string"
-        ).coalesce(1).write.parquet(f"{base}/settings")
+        s = self.settings
+        row = (s.get("profile", "service"), "additive", float(s.get("alpha", 1.0)),
+               int(s["vocabulary_size"]), int(s["n_docs"]))
+        self.spark.createDataFrame([row], SETTINGS_SCHEMA).coalesce(1).write.parquet(f"{base}/settings")
         return base
 
     @classmethod
@@ -93,7 +94,7 @@ class SentimentModel:
         path = path.rstrip("/")
         versions = complete_versions(spark, path, "settings/_SUCCESS")
         base = f"{path}/{versions[0]}" if versions else path
-        settings = {r.key: r.value for r in spark.read.parquet(f"{base}/settings").collect()}
+        settings = spark.read.schema(SETTINGS_SCHEMA).parquet(f"{base}/settings").collect()[0].asDict()
         priors = [
             (r.label, r.n_docs, r.n_tokens, r.log_prior)
             for r in spark.read.schema(PRIORS_SCHEMA).parquet(f"{base}/priors").orderBy("label").collect()
