@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmood.functions.text import without_words
+from trendmood.session import materialize
 from trendmood.sources.corpus import MAX_INLINE_STOPWORDS
 
 
@@ -24,7 +25,8 @@ def remove_stopwords(df: DataFrame, terms_col: str, words: DataFrame, out_col: s
         word_list = [r[0] for r in words.select("word").collect()]
         out = df.withColumn("_after", without_words(before, word_list))
     else:
-        keyed = df.withColumn("_rid", F.monotonically_increasing_id())
+        # both sides of the join below must see the same row ids, so they come from one stored copy
+        keyed = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "stopword-rows")
         exploded = keyed.select("_rid", F.posexplode(before).alias("_pos", "_term"))
         kept = exploded.join(words.select(F.col("word").alias("_term")), "_term", "left_anti")
         regrouped = kept.groupBy("_rid").agg(
