@@ -151,9 +151,9 @@ def consume(stream: DataFrame, out: str, live_name: str | None = "topic_sentimen
             length: int = wn.WINDOW_LENGTH, slide: int = wn.WINDOW_SLIDE):
     """The consumer job: decode, keep the sliding mean per (window, title) in complete mode.
 
-    Each micro-batch writes the complete result as a new version of ``out/live``, publishes it as the global temporary view
-    ``global_temp.<live_name>`` and writes a CSV snapshot of the latest ended window to
-    ``out/snapshots``.
+    Each micro-batch writes the complete result as a new version of ``out/live``, publishes it as
+    the global temporary view ``global_temp.<live_name>`` and writes a CSV snapshot of the latest
+    ended window to ``out/snapshots``.
     """
     records = ms.decoded_messages(stream)
     sentiment = wn.topic_sentiment(records, length, slide)
