@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import close
 from trendmood.operators import metrics as mt
 from trendmood.operators.naive_bayes import SentimentModel, fit
-from trendmood.operators.ordering import sorted_index
+from trendmood.operators.ordering import exclusive_running_sum, sorted_index
 from trendmood.plans import model
 from trendmood.plans.corpus import model_documents
 from trendmood.session import run_dir
@@ -121,6 +122,21 @@ def test_sorted_index_is_dense_and_ordered(spark):
     assert [i for i, _ in got] == list(range(6))
 
 
+@pytest.mark.parametrize("n_rows,n_parts", [(0, 4), (3, 16), (500, 7)])
+def test_exclusive_running_sum_matches_brute_force(spark, n_rows, n_parts):
+    rng = random.Random(n_rows)
+    keys = rng.sample(range(-10_000, 10_000), n_rows)
+    # null and negative values as well as positive ones; a null adds nothing to later sums
+    rows = [(k, rng.choice([None, -3, 0, 1, 2, 50])) for k in keys]
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = {r.k: r.below for r in exclusive_running_sum(df, "k", "v", "below", n_parts).collect()}
+    expected, total = {}, 0
+    for k, v in sorted(rows):
+        expected[k] = total
+        total += v or 0
+    assert got == expected
+
+
 def test_vectorize_keeps_documents_without_known_terms(spark, sf001):
     rows = model.vectorize(spark, sf001).collect()
     test_ids = {r.doc_id for r in model_documents(spark, sf001, "test").collect()}
