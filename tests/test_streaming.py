@@ -1,6 +1,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendmood.plans import messages, pages
@@ -89,7 +90,8 @@ def test_stream_score_equals_batch(spark, sf001):
     assert _rows(streamed, *cols) == _rows(batch, *cols)
 
 
-def test_page_stream_restart_does_not_repeat(spark, sf001):
+@pytest.mark.parametrize("spread", [True, False])
+def test_page_stream_restart_does_not_repeat(spark, sf001, spread):
     from trendmood.operators.naive_bayes import SentimentModel
 
     model = SentimentModel.load(spark, pages.saved_model(spark, sf001))
@@ -100,9 +102,9 @@ def test_page_stream_restart_does_not_repeat(spark, sf001):
     search = spark.read.parquet(f"{sf001}/search_pages.parquet")
     a, b = search.randomSplit([1.0, 1.0], seed=5)
     a.write.parquet(f"{staged}/a")
-    sc.score_stream(sc.page_stream(spark, f"{staged}/*", file_name=None), topics, model, out)
+    sc.score_stream(sc.page_stream(spark, f"{staged}/*", file_name=None, spread=spread), topics, model, out)
     b.write.parquet(f"{staged}/b")
-    sc.score_stream(sc.page_stream(spark, f"{staged}/*", file_name=None), topics, model, out)
+    sc.score_stream(sc.page_stream(spark, f"{staged}/*", file_name=None, spread=spread), topics, model, out)
     cols = ["hot_page_id", "row_pos", "page_id", "post_pos"]
     got = _rows(sc.read_scored(spark, out), *cols)
     assert got == _rows(pages.topic_posts(spark, sf001), *cols)

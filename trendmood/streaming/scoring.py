@@ -26,16 +26,17 @@ PUBLISHED_SCHEMA = (
 
 
 def page_stream(spark: SparkSession, path: str, file_name: str | None = "search_pages.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
     """Stored search pages read as a stream of files, each micro-batch spread over the cluster's
-    cores for HTML extraction."""
+    cores for HTML extraction. With ``spread=False`` the micro-batch keeps the source's file
+    splits, which saves the exchange when each batch already spans many files."""
     reader = spark.readStream.schema(SCHEMAS["search_pages"]).format("parquet")
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(path)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def score_stream(pages: DataFrame, topics: DataFrame, model: SentimentModel, out: str,
