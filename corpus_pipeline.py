@@ -50,7 +50,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document as little-endian unsigned 32-bit integers, and their number.
     Decoding them again must give the text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    coded = byte_bpe.roundtrip(docs, path)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     checked = F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("decoded text differs")).cast("binary"))
     return coded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), checked.alias("ids"))

@@ -45,28 +45,30 @@ def run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
         power, size = mix(power[:-size] * _ODD + power[size:]), size * 2
 
 
-def of_windows(tokens: np.ndarray, gram: int, window: int) -> np.ndarray:
-    """The anchor of every run of ``window`` tokens."""
-    least, width, size = run_hashes(tokens, gram), window - gram + 1, 1
-    if len(least) < width:
-        return least[:0]
+def least_of(grams: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values: given the hashes of all grams, the anchor
+    of every window that holds so many of them."""
+    size = 1
+    if len(grams) < width:
+        return grams[:0]
     while 2 * size <= width:
-        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+        grams, size = np.minimum(grams[:-size], grams[size:]), 2 * size
     rest = width - size
-    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
+    return np.minimum(grams[: len(grams) - rest], grams[rest:]) if rest else grams
 
 
-def shared_anchors(docs: DataFrame, tokens, gram: int, window: int) -> DataFrame:
+def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
     """``doc_id`` and ``anchors``: the anchors of each document that another document also has.
 
-    ``docs`` has ``doc_id`` and ``text``; ``tokens`` turns a text into an array of 64-bit values.
+    ``docs`` has ``doc_id`` and ``text``; ``grams`` turns a text into the hashes of its grams, and a
+    window holds ``width`` of them.
     """
 
     def run(batches):
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                found = [np.unique(of_windows(tokens(text or ""), gram, window)) for text in part.column(1).to_pylist()]
+                found = [np.unique(least_of(grams(text or ""), width)) for text in part.column(1).to_pylist()]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), ids], names=["anchor", "doc_id"])
 

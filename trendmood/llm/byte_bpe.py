@@ -202,6 +202,17 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decod
     return mapped(docs, ids, out, "binary", lambda: lambda rows: [coder().decode(row or b"") for row in rows])
 
 
+def roundtrip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass: ``docs`` with both ``ids`` and ``decoded``."""
+    coder = _coder(docs.sparkSession, ranks_path)
+
+    def both(texts):
+        return [{"ids": ids, "decoded": coder().decode(ids)} for ids in coder().encode([text or "" for text in texts])]
+
+    made = mapped(docs, text, "_made", "struct<ids: binary, decoded: binary>", lambda: both)
+    return made.select(*(c for c in docs.columns if c not in ("ids", "decoded")), "_made.*")
+
+
 def document_tokens(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and bytes.
 
@@ -209,8 +220,7 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizers: str | None =
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, path).drop("text"), path)
-    return coded.select(
+    return roundtrip(docs, path).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

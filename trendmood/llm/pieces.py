@@ -42,7 +42,7 @@ class PieceCache:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], split=split, join=b"".join,
-                 limit: int = 800_000, longest: int = 100):
+                 limit: int = 600_000, longest: int = 100):
         self.encode, self.split, self.join, self.limit, self.longest = encode, split, join, limit, longest
         self.known: dict = {}
 
@@ -63,7 +63,7 @@ class PieceCache:
         return made
 
 
-def _groups(texts: list[str], characters: int = 8_000_000) -> Iterable[list[str]]:
+def _groups(texts: list[str], characters: int = 4_000_000) -> Iterable[list[str]]:
     """``texts`` in order, in lists that end once they hold so many characters."""
     group: list[str] = []
     total = 0

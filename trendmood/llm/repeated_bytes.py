@@ -14,10 +14,11 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmood.llm.anchors import of_windows, shared_anchors
+from trendmood.llm.anchors import least_of, mix, shared_anchors
 from trendmood.llm.store import free, keep, mapped, partitions, read
 from trendmood.session import ship_with_functions
 
@@ -30,8 +31,13 @@ ANCHOR_SEGMENTS = 8_000
 _BITS = 21  # positions of an index fit in so many bits, so three numbers fit in 64
 
 
-def byte_values(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode(), np.uint8).astype(np.uint64)
+def grams(text: str) -> np.ndarray:
+    """A hash of every run of 16 bytes, read as two 64-bit numbers."""
+    raw = text.encode()
+    if len(raw) < GRAM:
+        return np.zeros(0, np.uint64)
+    eight = np.ascontiguousarray(np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)))
+    return mix(mix(eight[:-8]) + eight[8:])
 
 
 def suffix_ranks(text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
@@ -83,31 +89,34 @@ def match_lengths(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.maximum.accumulate(reach) - np.arange(size)
 
 
-def earliest(segments: list[bytes], owners: np.ndarray, window: int) -> list[np.ndarray]:
-    """For every window of each segment, the smallest owner of a segment that holds it too."""
-    sizes = np.array([len(s) + 1 for s in segments])
-    raw = np.frombuffer(b"\0".join([*segments, b""]), np.uint8).astype(np.int64) + 1
-    ends = np.cumsum(sizes)
-    raw[ends - 1] = 0
+def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
+    """For every window of each segment, the smallest owner of a segment that holds it too.
+
+    ``text`` has the segments' bytes one after another; the result has their windows likewise.
+    """
+    ends = np.cumsum(sizes + 1)
+    raw = np.zeros(ends[-1], np.int64)
+    inside = np.ones(len(raw), bool)
+    inside[ends - 1] = False
+    raw[inside] = text.astype(np.int64) + 1
     order, match = match_lengths(raw)
-    segment = np.repeat(np.arange(len(segments)), sizes)
-    fits = np.arange(len(raw)) + window < ends[segment]
+    fits = np.arange(len(raw)) + window < np.repeat(ends, sizes + 1)
+    least = np.where(fits, np.repeat(owners, sizes + 1), np.iinfo(np.int64).max)[order]
     chain = np.flatnonzero(match[order] < window)  # where windows differ from the ones before
-    least = np.minimum.reduceat(np.where(fits, owners[segment], np.iinfo(np.int64).max)[order], chain)
     found = np.empty(len(raw), np.int64)
-    found[order] = np.repeat(least, np.diff(chain, append=len(raw)))
-    return [found[end - size : end - window] for end, size in zip(ends.tolist(), sizes.tolist())]
+    found[order] = np.repeat(np.minimum.reduceat(least, chain), np.diff(chain, append=len(raw)))
+    return found[fits]
 
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
-    """``anchor``, ``segment`` (bytes), ``doc_id``, ``start``: stretches of windows with one anchor
-    that other documents have."""
-    gram = min(GRAM, window)
+    """``anchor``, ``segment`` (bytes), ``key`` (their digest), ``doc_id``, ``start``: stretches of
+    windows with one anchor that other documents have."""
+    width = window - GRAM + 1
 
     def run(batches):
         for batch in batches:
             for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                mine = of_windows(byte_values(text), gram, window)
+                mine = least_of(grams(text), width)
                 first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
                 last = np.append(first[1:], len(mine)) + window - 1
                 wanted = np.isin(mine[first], shared.values.to_numpy().view(np.uint64))
@@ -117,59 +126,70 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
                     pa.array(np.full(len(first), doc_id)), pa.array(first),
                 ], names=["anchor", "segment", "doc_id", "start"])
 
-    common = shared_anchors(docs, byte_values, gram, window)
-    made = keep(docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        run, "anchor long, segment binary, doc_id long, start long"), "byte_segments")
+    common = shared_anchors(docs, grams, width)
+    cut = docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(run, "anchor long, segment binary, doc_id long, start long")
+    made = keep(cut.withColumn("key", F.unhex(F.md5("segment"))), "byte_segments")
     free(common)
     return made
 
 
 def _indexed(distinct: DataFrame, window: int) -> DataFrame:
-    """``anchor``, ``segment``, ``earliest``: for each window of a segment the smallest document that
-    has it; one value if they are all the same."""
-
-    def results(rows: list[tuple]):
-        groups, at = [], 0
-        while at < len(rows):  # an anchor with a single segment needs no index
-            end = at + 1
-            while end < len(rows) and rows[end][0] == rows[at][0]:
-                end += 1
-            groups.append((at, end))
-            at = end
-        many = [row for a, b in groups if b - a > 1 for row in rows[a:b]]
-        done = [(rows[a][0], rows[a][1], [rows[a][2]]) for a, b in groups if b - a == 1]
-        if many:
-            for row, found in zip(many, earliest([r[1] for r in many], np.array([r[2] for r in many]), window)):
-                done.append((row[0], row[1], found[:1].tolist() if (found == found[0]).all() else found.tolist()))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*done), (pa.int64(), pa.binary(), pa.list_(pa.int64())))], names=["anchor", "segment", "earliest"]
-        )
+    """``key`` and ``earliest``: for each window of a segment the smallest document that has it, or
+    one value if they are all the same. Segments that no later document has are left out."""
+
+    def results(rows: pa.Table) -> pa.RecordBatch:
+        anchor, first, last = (rows.column(name).to_numpy() for name in ("anchor", "first", "last"))
+        same = anchor[1:] == anchor[:-1]
+        many = np.append(same, False) | np.append(False, same)  # a single segment needs no index
+        values, sizes = first[~many], np.ones(int((~many).sum()), np.int64)
+        keys = [rows.column("key").filter(pa.array(~many)).combine_chunks()]
+        least = values
+        if many.any():
+            texts = rows.column("segment").filter(pa.array(many)).combine_chunks()
+            offsets = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1]
+            lengths = np.diff(offsets).astype(np.int64)
+            found = earliest(np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], lengths, first[many], window)
+            windows = lengths - window + 1
+            starts = np.cumsum(windows) - windows
+            low, high = np.minimum.reduceat(found, starts), np.maximum.reduceat(found, starts)
+            kept = np.where(low == high, 1, windows)
+            within = np.arange(len(found)) - np.repeat(starts, windows)
+            values, sizes, least = np.append(values, found[within < np.repeat(kept, windows)]), np.append(sizes, kept), np.append(least, low)
+            keys.append(rows.column("key").filter(pa.array(many)).combine_chunks())
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+        useful = pa.array(least < np.append(last[~many], last[many]))
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(keys).filter(useful), lists.filter(useful)], names=["key", "earliest"])
 
     def run(batches):
-        rows, held = [], 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if held >= INDEX_BYTES and row[0] != rows[-1][0]:
-                    yield results(rows)
-                    rows, held = [], 0
-                rows.append(row)
-                held += len(row[1])
-        if rows:
-            yield results(rows)
-
-    ordered = distinct.select("anchor", "segment", "first").repartition(partitions(distinct.sparkSession), "anchor")
-    return ordered.sortWithinPartitions("anchor").mapInArrow(run, "anchor long, segment binary, earliest array<long>")
+        held, size = [], 0
+        for whole in batches:
+            for at in range(0, len(whole), 5000):
+                held.append(whole.slice(at, 5000))
+                size += pc.sum(pc.binary_length(held[-1].column("segment"))).as_py()
+                if size >= INDEX_BYTES:  # index all but the last anchor, which may go on
+                    rows = pa.Table.from_batches(held)
+                    anchor = rows.column("anchor").to_numpy()
+                    end = int(np.searchsorted(anchor, anchor[-1]))
+                    if end:
+                        yield results(rows.slice(0, end))
+                    held = rows.slice(end).to_batches()
+                    size = pc.sum(pc.binary_length(rows.slice(end).column("segment"))).as_py()
+        if held:
+            yield results(pa.Table.from_batches(held))
+
+    ordered = distinct.select("anchor", "segment", "key", "first", "last").repartition(partitions(distinct.sparkSession), "anchor")
+    return ordered.sortWithinPartitions("anchor").mapInArrow(run, "key binary, earliest array<long>")
 
 
 def _grouped(distinct: DataFrame, window: int) -> DataFrame:
     """The same for anchors with very many segments: every window is a row, grouped by its bytes."""
     starts = F.sequence(F.lit(1), F.length("segment") - window + 1)
-    cut = distinct.select("anchor", "segment", "first", F.posexplode(starts).alias("at", "_start")).withColumn(
+    cut = distinct.select("key", "segment", "first", F.posexplode(starts).alias("at", "_start")).withColumn(
         "bytes", F.substring(F.col("segment"), F.col("_start"), F.lit(window))
     )
     least = cut.groupBy("bytes").agg(F.min("first").alias("least"))
-    rows = cut.join(least, "bytes").groupBy("anchor", "segment").agg(F.sort_array(F.collect_list(F.struct("at", "least"))).alias("_all"))
-    return rows.select("anchor", "segment", F.col("_all.least").alias("earliest"))
+    rows = cut.join(least, "bytes").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "least"))).alias("_all"))
+    return rows.select("key", F.col("_all.least").alias("earliest"))
 
 
 def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEGMENTS) -> DataFrame:
@@ -177,7 +197,7 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
     starts in a document with a smaller id. ``docs`` has a long ``doc_id`` and ``text``; rows without
     an id neither have matches nor are sources."""
     segments = _segments(docs, window)
-    distinct = keep(segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first")), "byte_distinct")
+    distinct = keep(segments.groupBy("anchor", "segment", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "byte_distinct")
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > anchor_segments).select("anchor")
     crowded = keep(crowded, "byte_crowded")
     if crowded.isEmpty():
@@ -187,8 +207,8 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
     found = keep(found, "byte_earliest")
     free(distinct)
     made = keep(
-        segments.join(found, ["anchor", "segment"]).where(F.array_min("earliest") < F.col("doc_id"))
-        .select("doc_id", "start", (F.length("segment") - window + 1).alias("windows"), "earliest"), "byte_matches",
+        segments.select("key", "doc_id", "start", (F.length("segment") - window + 1).alias("windows")).join(found, "key")
+        .where(F.array_min("earliest") < F.col("doc_id")).drop("key"), "byte_matches",
     )
     free(segments, found)
     return made

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendmood.llm.anchors import mix, of_windows, run_hashes, shared_anchors
+from trendmood.llm.anchors import least_of, mix, run_hashes, shared_anchors
 from trendmood.llm.store import free, keep, mapped, read
 from trendmood.session import ship_with_functions
 
@@ -40,7 +40,7 @@ def _edges(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 words = word_hashes(text)
-                mine = np.isin(of_windows(words, gram, window), shared.values.to_numpy().view(np.uint64))
+                mine = np.isin(least_of(run_hashes(words, gram), window - gram + 1), shared.values.to_numpy().view(np.uint64))
                 at = np.flatnonzero(mine)
                 edge = run_hashes(words, window)
                 check = run_hashes(mix(words), window)
@@ -50,7 +50,7 @@ def _edges(docs: DataFrame, window: int) -> DataFrame:
                     pa.array(at.astype(np.int32)), pa.array(np.append(edge[1:], edge[:1])[at].view(np.int64), mask=~after),
                 ], names=["edge", "check", "doc_id", "pos", "next"])
 
-    common = shared_anchors(docs, word_hashes, gram, window)
+    common = shared_anchors(docs, lambda text: run_hashes(word_hashes(text), gram), window - gram + 1)
     made = keep(docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
         run, "edge long, check long, doc_id long, pos int, next long"), "passage_edges")
     free(common)

@@ -68,9 +68,11 @@ def mapped(df: DataFrame, source: str, target: str, kind: str, make: Callable[[]
 
     def run(batches):
         apply = make()
-        for batch in batches:
-            made = pa.array(apply(batch.column(place).to_pylist()), arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, target])
+        for whole in batches:
+            for at in range(0, len(whole), 2000):  # results of so many rows are held at a time
+                batch = whole.slice(at, 2000)
+                made = pa.array(apply(batch.column(place).to_pylist()), arrow)
+                yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, target])
 
     return rest.mapInArrow(run, schema)
 
