@@ -80,21 +80,26 @@ def spans(docs: DataFrame, window: int = 13) -> DataFrame:
     inner = graph.join(entered.where("_in = 1").withColumnRenamed("next", "edge").select("edge", "_from"), "edge", "left")
     follows = (F.col("_from.doc_id") == F.col("doc_id")) & (F.col("_from.pos") + 1 == F.col("pos"))
     along = Window.partitionBy("doc_id").orderBy("pos")
-    paths = inner.withColumn("_start", F.when(~F.coalesce(follows, F.lit(False)), F.col("pos"))).select(
+    paths = keep(inner.withColumn("_start", F.when(~F.coalesce(follows, F.lit(False)), F.col("pos"))).select(
         "edge", "check", F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
         F.last("_start", ignorenulls=True).over(along).alias("path"),
-    )
-    met = edges.select("edge", "check", "doc_id", "pos").join(paths, ["edge", "check"]).where("source_id < doc_id")
+    ), "passage_paths")
+    free(graph)
     # A document's edges on one path whose positions advance with the source's make one span.
     track = ["doc_id", "source_id", "path", (F.col("pos") - F.col("source_pos")).alias("shift")]
+    met = keep(
+        edges.select("edge", "check", "doc_id", "pos").join(paths, ["edge", "check"]).where("source_id < doc_id").select(*track, "pos"),
+        "passage_tracks",
+    )
+    free(edges, paths)
     order = Window.partitionBy("doc_id", "source_id", "path", "shift").orderBy("pos")
-    runs = met.select(*track, "pos").withColumn("run", F.col("pos") - F.row_number().over(order))
+    runs = met.withColumn("run", F.col("pos") - F.row_number().over(order))
     found = keep(
         runs.groupBy("doc_id", "source_id", "path", "shift", "run").agg(F.min("pos").alias("start"), F.max("pos").alias("_end")).select(
             "doc_id", "start", (F.col("_end") + window).alias("stop"), "source_id", (F.col("start") - F.col("shift")).alias("source_start")
         ), "passage_spans",
     )
-    free(edges, graph)
+    free(met)
     return found
 
 
