@@ -63,3 +63,11 @@ def test_record_audits_match_reference_sql(spark, which, request):
     base = request.getfixturevalue(which)
     assert _same(messages.retried_records(spark, base), base, messages.RETRIED_RECORDS_SQL, ["score_records"]) > 0
     assert _same(messages.late_records(spark, base), base, messages.LATE_RECORDS_SQL, ["score_records"]) > 0
+
+
+def test_labels_with_line_breaks_are_rejected(spark):
+    from trendmood.sources import corpus as cp
+
+    lines = spark.createDataFrame([("1,1\r,x",), ("2,1\n,x",), ("3, 1\t,x",)], "line string")
+    got = {r.doc_id: r.reason for r in cp.parse_lines(lines).collect()}
+    assert got == {"1": "bad_label", "2": "bad_label", "3": None}

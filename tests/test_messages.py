@@ -26,7 +26,7 @@ def py_decode(value):
     if value is None or len(value) == 0:
         return ("no_value", None, None, False)
     try:
-        obj = json.loads(bytes(value).decode("utf-8", "replace"))
+        obj = json.loads(bytes(value).decode("utf-8"))
         single = True
         if isinstance(obj, str):
             obj, single = json.loads(obj), False
@@ -258,3 +258,35 @@ def test_text_after_the_object_is_malformed(spark):
             ("malformed", None, None), ("ok", "a", 0.5)]
     assert _decode_one(spark, values) == want
     assert [py_decode(v.encode())[:3] for v in values] == want
+
+
+def test_text_after_a_value_is_malformed(spark):
+    # deliberately corrupted messages, made up for the test
+    bad = ['{"title":"a"}}', '{"title":"a"}{"b":1}', '{"title":"a"}]', '{"title":"a"} x', '{"title":"a"},{}']
+    good = ['{"title":"]"}', ' {"title":["x"],"title":"a]"} ']
+    values = bad + [json.dumps(v) for v in bad] + good + [json.dumps(v) for v in good]
+    rows = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "i int, value binary")
+    got = [r.status for r in msg.decode(rows).orderBy("i").collect()]
+    assert got == ["malformed"] * 10 + ["ok"] * 4
+
+
+def test_long_integer_titles_and_invalid_bytes(spark):
+    # made-up values: a title beyond 38 digits, and bytes that are not UTF-8
+    digits = "1" * 45
+    rows = spark.createDataFrame([(0, b'{"title":' + digits.encode() + b"}"), (1, b'{"title":"\xff"}')], "i int, value binary")
+    got = msg.decode(rows).orderBy("i").collect()
+    assert (got[0].status, got[0].title) == ("ok", digits)
+    assert got[1].status == "malformed"
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from trendmood.streaming.consumer import hour_label
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        at = F.timestamp_micros(F.lit(1762065000000000))  # 2025-11-02 06:30 UTC, as clocks change there
+        row = spark.range(1).select(msg.message_time(at).alias("t"), hour_label(at).alias("h")).first()
+        assert tuple(row) == ("2025-11-02 14:30:00", "2025-11-02T06")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

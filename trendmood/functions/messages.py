@@ -25,7 +25,6 @@ DEFAULT_SCORE = 0.5
 # A string score must be a plain decimal number, optionally signed, with white space around.
 _DECIMAL = r"(?U)^[\s\x{1c}-\x{1f}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[\s\x{1c}-\x{1f}]*$"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_JSON_SPACE = " \t\n\r"
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 def allow_duplicate_keys(spark: SparkSession) -> None:
@@ -49,6 +48,23 @@ def _bind(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[e.alias(k) for k, e in exprs.items()]))))
 
 
+def _listed(text: str) -> Column:
+    """The text parsed as the content of a JSON array."""
+    return F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+
+
+def _only_value(text: str, listed: str) -> Column:
+    """The one value that the text holds; null if there is more to it.
+
+    The variant parser ignores what follows a complete value. Inside an array, trailing text breaks
+    the parse or adds an element, except a bracket that closes the array early; inside an object
+    that bracket breaks the parse.
+    """
+    closed = ~F.col(text).contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}"))).isNotNull()
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone & closed, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 DECODED_FIELDS = ("status", "title", "sentiment_score", "payload_time", "single_encoded",
                   "title_default", "score_default")
 
@@ -63,23 +79,20 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     allow_duplicate_keys(df.sparkSession)
     value = F.col(value_col)
-    staged = _bind(df, _first=F.try_parse_json(value.cast("string")))
+    staged = _bind(df, _text=F.try_validate_utf8(value.cast("string")))
+    staged = _bind(staged, _parsed=_listed("_text"))
+    staged = _bind(staged, _first=_only_value("_text", "_parsed"))
     outer_string = F.schema_of_variant("_first") == "STRING"
     inner_text = F.variant_get("_first", "$", "string")
-    staged = _bind(staged, _outer=outer_string, _inner=F.when(outer_string, inner_text).otherwise(value.cast("string")))
+    staged = _bind(staged, _outer=outer_string, _inner=F.when(outer_string, inner_text).otherwise(F.col("_text")))
+    staged = _bind(staged, _parsed_inner=F.when(F.col("_outer"), _listed("_inner")))
     staged = _bind(
         staged,
-        _obj=F.when(F.col("_outer"), F.try_parse_json(F.col("_inner"))).otherwise(F.col("_first")),
+        _obj=F.when(F.col("_outer"), _only_value("_inner", "_parsed_inner")).otherwise(F.col("_first")),
     )
-    # The variant parser stops after the first complete value; text after it makes the record
-    # malformed, as it does for a strict JSON reader.
-    outer_end = F.rtrim(value.cast("string"), F.lit(_JSON_SPACE))
-    inner_end = F.rtrim(F.col("_inner"), F.lit(_JSON_SPACE))
-    complete = F.when(F.col("_outer"), outer_end.endswith('"') & inner_end.endswith("}")).otherwise(
-        outer_end.endswith("}"))
     staged = _bind(
         staged,
-        _is_obj=F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT") & complete, F.lit(False)),
+        _is_obj=F.coalesce(F.schema_of_variant("_obj").startswith("OBJECT"), F.lit(False)),
         _tv=F.try_variant_get("_obj", "$.title", "variant"),
         _sv=F.try_variant_get("_obj", "$.sentiment_score", "variant"),
         _timev=F.try_variant_get("_obj", "$.time", "variant"),
@@ -96,7 +109,9 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     # The variant parser stores 5.0 like a whole decimal; only then is the member's own text read
     # again (a rare branch) to tell a float from an integer too large for a long.
     raw_title = F.from_json(F.col("_inner"), "title string").getField("title")
-    whole_decimal = _is_decimal_type(tt, integral=True) & raw_title.rlike(r"^-?[0-9]+$")
+    # An integer beyond 38 digits is stored as a double; its digits come from the text as well.
+    whole_decimal = (_is_decimal_type(tt, integral=True) | tt.isin("FLOAT", "DOUBLE")) & raw_title.rlike(r"\A-?[0-9]+\z")
+    title_text = F.when(tt.isin("FLOAT", "DOUBLE"), raw_title).otherwise(F.try_variant_get("_tv", "$", "string"))
     title_usable = title_default | (tt == "STRING") | tt.isin(*_INTEGER_TYPES) | whole_decimal
     score_default = F.col("_sv").isNull()
     numeric = st.isin(*_NUMBER_TYPES) | _is_decimal_type(st, integral=False)
@@ -106,7 +121,7 @@ def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     staged = _bind(
         staged,
         _title_default=title_default,
-        _title=F.when(title_default, F.lit("")).otherwise(F.try_variant_get("_tv", "$", "string")),
+        _title=F.when(title_default, F.lit("")).otherwise(title_text),
         _title_usable=F.coalesce(title_usable, F.lit(False)),
         _score_default=score_default,
         _score=F.when(score_default, F.lit(DEFAULT_SCORE)).when(
@@ -138,8 +153,14 @@ def json_string(text: Column) -> Column:
 
 
 def message_time(ts: Column, offset: str = "+08:00") -> Column:
-    """Format a record time as the producer's local wall clock, ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(F.convert_timezone(None, F.lit(offset), ts.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+    """Format a record time as the producer's local wall clock, ``yyyy-MM-dd HH:mm:ss``.
+
+    The text is built from the time since 1970, so the session's time zone has no part in it.
+    """
+    hours, minutes = (int(offset[0] + part) for part in offset[1:].split(":"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    since = F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), seconds)
+    return F.substring((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string"), 1, 19)
 
 
 def encode_key(title: Column) -> Column:

@@ -120,9 +120,9 @@ def split_terms(joined: Column) -> Column:
     """Lower-case a space-joined token string and split it back into terms.
 
     Lower-casing never creates or removes a space, so this equals lower-casing each token,
-    without a per-token function call.
+    without a per-token function call. ``joined`` is named once, so that Spark cleans a text once.
     """
-    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(joined), " "))
+    return F.array_remove(F.split(F.lower(joined), " "), "")
 
 
 def prepared_terms(text: Column, profile: str = "service") -> Column:
@@ -139,14 +139,3 @@ def vectorizer_terms(text: Column) -> Column:
     """Lower-cased word runs (with optional brackets) of already segmented text; one-character
     terms are kept."""
     return F.regexp_extract_all(F.lower(text), F.lit(VECTORIZER_TERM_PATTERN), 0)
-
-
-def without_words(terms: Column, words: list[str]) -> Column:
-    """Drop every occurrence of the given words from a term array; other repeats stay.
-
-    The word list is inlined as a literal set; Catalyst turns the ``IN`` list into a hash set
-    lookup, so each term costs one probe. Callers bound the list size (see ``stopwords``).
-    """
-    if not words:
-        return terms
-    return F.filter(terms, lambda t: ~t.isin(words))

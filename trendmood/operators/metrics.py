@@ -105,6 +105,6 @@ def auc_from_scores(pairs: DataFrame, label_col: str = "label", score_col: str =
     )
     ranked = exclusive_running_sum(by_score, "_x", "_neg", "_neg_below")
     return ranked.agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_good"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_good"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
-    ).select(F.try_divide(F.col("_good"), F.col("_p") * F.col("_n")).alias("auc"))
+    ).select(F.try_divide(F.col("_good"), F.col("_p").cast("double") * F.col("_n")).alias("auc"))

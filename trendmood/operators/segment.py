@@ -2,11 +2,11 @@
 
 Spark splits each text into maximal Han runs and other letter-and-digit runs in the JVM. Han
 runs are then segmented left to right in a pandas UDF: at each position the longest lexicon word
-that fits in the run is taken, else one character. The lexicon is a dictionary of bounded size
-(checked before it is collected) and reaches the executors as one broadcast variable.
+that fits in the run is taken, else one character. A lexicon of checked size
+reaches the executors as one broadcast variable. Of a larger one each row gets only the words that
+occur in its text, found by a join.
 
-This module imports only the standard library and pandas: its functions travel to the executors
-by value.
+The functions that run on executors travel there by value.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.session import materialize, ship_with_functions
+
 MAX_LEXICON_WORDS = 5_000_000
 _HAN_WORD = r"^\p{IsHan}+$"
 _RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
@@ -46,27 +48,30 @@ def segment_runs(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str
     are not purely Han, or shorter than two characters, can never change a segmentation and are
     left out; repeated words count once.
     """
-    from trendmood.session import ship_with_functions
-
     spark = df.sparkSession
     words_df = (
         lexicon.select(F.col("word"))
         .where(F.col("word").rlike(_HAN_WORD) & (F.length("word") >= 2))
         .distinct()
     )
-    n = words_df.count()
-    if n > max_words:
-        raise ValueError(f"lexicon of {n} words exceeds the broadcast limit of {max_words}")
-    words = frozenset(r.word for r in words_df.collect())
-    max_len = max((len(w) for w in words), default=1)
-    shared = spark.sparkContext.broadcast((words, max_len))
+    runs = F.regexp_extract_all(F.col(text_col), F.lit(_RUN_PATTERN), 0)
+    if words_df.count() <= max_words:
+        words = frozenset(r.word for r in words_df.collect())
+        own = F.lit(None).cast("array<string>")
+    else:
+        words = frozenset()
+        df = _with_own_words(df, runs, words_df)
+        own = F.col("_own_words")
+    shared = spark.sparkContext.broadcast((words, max((len(w) for w in words), default=1)))
     ship_with_functions(sys.modules[__name__])
 
     @F.pandas_udf("array<string>")
-    def segment(runs: pd.Series, han: pd.Series) -> pd.Series:
-        lex, longest = shared.value
+    def segment(runs: pd.Series, han: pd.Series, own: pd.Series) -> pd.Series:
         out = []
-        for run_list, han_list in zip(runs, han):
+        for run_list, han_list, own_words in zip(runs, han, own):
+            lex, longest = shared.value
+            if own_words is not None:
+                lex, longest = frozenset(own_words), max(map(len, own_words), default=1)
             if run_list is None:
                 out.append(None)
                 continue
@@ -79,6 +84,21 @@ def segment_runs(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str
             out.append(toks)
         return pd.Series(out, dtype=object)
 
-    runs = F.regexp_extract_all(F.col(text_col), F.lit(_RUN_PATTERN), 0)
     han = F.transform(runs, lambda r: r.rlike(_HAN_START))
-    return df.withColumn(out_col, segment(runs, han))
+    return df.withColumn(out_col, segment(runs, han, own)).drop("_own_words")
+
+
+def _with_own_words(df: DataFrame, runs: Column, words: DataFrame) -> DataFrame:
+    """Add ``_own_words``: the lexicon words that occur in each row's Han runs. Every substring up
+    to the longest word's length is looked up by a join, so the lexicon may have any size."""
+    keyed = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "segment-rows")
+    longest = words.agg(F.max(F.length("word"))).first()[0]
+    run = keyed.select("_rid", F.explode(F.array_distinct(runs)).alias("_run")).where(F.col("_run").rlike(_HAN_WORD) & (F.length("_run") >= 2))
+    starts = run.select("*", F.explode(F.sequence(F.lit(1), F.length("_run") - 1)).alias("_start"))
+    most = F.least(F.lit(longest), F.length("_run") - F.col("_start") + 1)
+    parts = starts.select("*", F.explode(F.sequence(F.lit(2), most)).alias("_size")).select(
+        "_rid", F.substring(F.col("_run"), F.col("_start"), F.col("_size")).alias("word")
+    )
+    own = parts.join(words, "word", "left_semi").groupBy("_rid").agg(F.collect_set("word").alias("_own_words"))
+    return keyed.join(own, "_rid", "left").withColumn(
+        "_own_words", F.coalesce("_own_words", F.array().cast("array<string>"))).drop("_rid")

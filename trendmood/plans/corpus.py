@@ -137,7 +137,7 @@ def preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     docs = documents(spark, base_dir, "train").select(
         "doc_id", "label", tx.prepared(F.col("text"), "service").alias("prepared")
     )
-    is_int = F.col("doc_id").rlike(r"^[+-]?[0-9]+$")
+    is_int = F.col("doc_id").rlike(r"\A[+-]?[0-9]+\z")
     keys = [
         F.when(is_int, 0).otherwise(1),
         F.when(is_int, F.col("doc_id").try_cast("decimal(38,0)")),

@@ -46,7 +46,7 @@ def search_url(title: Column, prefix: str = SEARCH_PREFIX, suffix: str = SEARCH_
 
 def parse_heat(heat_text: Column) -> Column:
     """Heat figure as a long, null unless the text is an integer."""
-    return F.when(heat_text.rlike(r"^[+-]?[0-9]+$"), heat_text.try_cast("long"))
+    return F.when(heat_text.rlike(r"\A[+-]?[0-9]+\z"), heat_text.try_cast("long"))
 
 
 # ---- hot list ---------------------------------------------------------------------------------
@@ -230,24 +230,30 @@ def saved_model(spark: SparkSession, base_dir: str) -> str:
     return path
 
 
-def publish_topic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_topic_scores(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """The producer job: every post of every ranked topic scored by the saved model and
-    published as a message keyed by title."""
-    model = SentimentModel.load(spark, saved_model(spark, base_dir))
+    published as a message keyed by title. Without ``model_path`` a model is trained first."""
+    model = SentimentModel.load(spark, model_path or saved_model(spark, base_dir))
     return publish_scores(spark, topic_posts(spark, base_dir), model, run_dir(spark, "published"))
 
 
-def positive_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def scored_topic_posts(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """The posts of every ranked topic with their scores; nothing is published."""
+    model = SentimentModel.load(spark, model_path or saved_model(spark, base_dir))
+    return score_posts(model, topic_posts(spark, base_dir), PUBLISHED_COLUMNS[:-1])
+
+
+def positive_share(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Share of each topic's posts labelled positive (score above 0.5)."""
-    return publish_topic_scores(spark, base_dir).groupBy("title").agg(
+    return scored_topic_posts(spark, base_dir, model_path).groupBy("title").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count(F.when(F.col("sentiment_score") > 0.5, 1)).alias("n_positive"),
     ).withColumn("positive_share", F.col("n_positive") / F.col("n_posts"))
 
 
-def sweep_topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+def sweep_topic_sentiment(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Per sweep and ranked topic: rank, heat, posts, mean score and positive share."""
-    scored = publish_topic_scores(spark, base_dir).groupBy("hot_page_id", "row_pos").agg(
+    scored = scored_topic_posts(spark, base_dir, model_path).groupBy("hot_page_id", "row_pos").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.avg("sentiment_score").alias("mean_score"),
         F.avg(F.when(F.col("sentiment_score") > 0.5, 1.0).otherwise(0.0)).alias("positive_share"),

@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from trendmood.functions.text import strip_ws
 
-LABEL_PATTERN = r"^[+-]?[0-9]+$"
-
-# Largest stop-word list that is inlined into the term filter as a literal set.
-MAX_INLINE_STOPWORDS = 200_000
+LABEL_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

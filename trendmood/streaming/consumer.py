@@ -69,7 +69,7 @@ LANDED_COLUMNS = ["topic", "partition", "offset", "timestamp", "title", "sentime
 
 def hour_label(ts) -> F.Column:
     """UTC hour of a timestamp as ``yyyy-MM-ddTHH``, independent of the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyy-MM-dd'T'HH")
+    return F.substring(F.translate(msg.message_time(ts, "+00:00"), " ", "T"), 1, 13)
 
 
 def land_records(stream: DataFrame, out: str, available_now: bool = True, trigger: str | None = None):

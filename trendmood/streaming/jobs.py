@@ -3,7 +3,8 @@
 The stored record and page tables are replayed as file streams and processed to the end
 (``availableNow``), which gives the final state a long-running query would reach; pass
 ``available_now=False`` to the functions in ``streaming.consumer`` and ``streaming.scoring`` to
-run them continuously.
+run them continuously. A job that is given the ``out`` folder of an earlier run continues from its
+checkpoint; without one it starts in a new folder.
 """
 
 from __future__ import annotations
@@ -18,49 +19,51 @@ from trendmood.plans.messages import AS_OF
 from trendmood.plans.pages import _topics_with_url, saved_model
 from trendmood.session import run_dir
 from trendmood.sources import snapshots as sn
+from trendmood.sources.fs import exists
 from trendmood.streaming import consumer as cs
 from trendmood.streaming import scoring as sc
 
 
-def topic_sentiment_stream(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = AS_OF) -> DataFrame:
+def topic_sentiment_stream(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """The consumer job: live 30 s / 10 s sliding mean per topic in complete mode, served as a
     named table and snapshotted; returns the final live table."""
-    out = run_dir(spark, "consumer")
+    out = out or run_dir(spark, "consumer")
     cs.consume(cs.record_stream(spark, base_dir), out, snapshot_as_of=as_of)
     return cs.latest_live(spark, f"{out}/live")
 
 
-def stream_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_watermark(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Sliding mean in append mode with a 2-minute watermark: each window is emitted once."""
-    out = run_dir(spark, "watermarked")
+    out = out or run_dir(spark, "watermarked")
     cs.watermarked(cs.record_stream(spark, base_dir), out)
     return spark.read.schema(cs.LIVE_SCHEMA).parquet(f"{out}/windows")
 
 
-def stream_snapshot(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = AS_OF) -> DataFrame:
+def stream_snapshot(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Run the consumer over the stored stream and return its newest snapshot of the latest
     ended window (as of ``as_of``); continuously, ``consumer.snapshot_clock`` writes one every
     10 seconds."""
-    out = run_dir(spark, "consumer")
+    out = out or run_dir(spark, "consumer")
     cs.consume(cs.record_stream(spark, base_dir), out, snapshot_as_of=as_of)
     return sn.read_snapshot(spark, f"{out}/snapshots")
 
 
-def land_score_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def land_score_records(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Land the record stream as decoded rows (partitioned by hour) plus a quarantine table."""
-    out = run_dir(spark, "landing")
+    out = out or run_dir(spark, "landing")
     cs.land_records(cs.record_stream(spark, base_dir), out)
     return cs.read_landed(spark, out).select(*cs.LANDED_COLUMNS)
 
 
-def stream_score(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, base_dir: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
     """Score posts as search pages arrive, against the static hot list, with the saved model."""
-    model = SentimentModel.load(spark, saved_model(spark, base_dir))
-    out = run_dir(spark, "stream-score")
+    model = SentimentModel.load(spark, model_path or saved_model(spark, base_dir))
+    out = out or run_dir(spark, "stream-score")
     topics_path = f"{out}/topics"
-    _topics_with_url(spark, base_dir).select(
-        F.col("page_id").alias("hot_page_id"), "row_pos", "sweep_id", "rank", "title", "url"
-    ).write.parquet(topics_path)
+    if not exists(spark, f"{topics_path}/_SUCCESS"):
+        _topics_with_url(spark, base_dir).select(
+            F.col("page_id").alias("hot_page_id"), "row_pos", "sweep_id", "rank", "title", "url"
+        ).write.mode("overwrite").parquet(topics_path)
     topics = spark.read.parquet(topics_path)
     sc.score_stream(sc.page_stream(spark, base_dir), topics, model, out)
     return sc.read_scored(spark, out)
