@@ -61,7 +61,7 @@ def windows(items: DataFrame, item: str, text: str, length: int) -> DataFrame:
 def _places(docs: DataFrame, shingles: DataFrame, sizes: list[int], length: int) -> DataFrame:
     """A row for each place in ``docs`` that holds one of ``shingles``, with the words around it,
     and one ``first`` row for each document, which may hold no shingle (null)."""
-    first = F.col("pos").isNull() | ((F.col("pos") == 0) & (F.col("size") == sizes[0]))
+    first = (F.coalesce("pos", F.lit(0)) == 0) & (F.col("size") == sizes[0])
     start = F.greatest(F.col("pos") - length, F.lit(0))
     around = [start.alias("around_start"), F.slice("words", start + 1, 2 * length).alias("around")]
     named = _bound(docs, words(F.col("text")), "words").select("id", F.md5("text").alias("text_key"), F.size("words").alias("n_words"), "words")

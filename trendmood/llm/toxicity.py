@@ -31,7 +31,7 @@ SHORTEST, LONGEST = 3, 12  # letters of a word beginning
 
 # Characters read as another: digits and signs used as letters, and letters of other alphabets
 # that look like Latin ones.
-_SAME = dict(zip("013457@$!|", "oieastasil")) | dict(zip("авекмнорстухіѕјԁ", "abekmhopctyxisjd")) | dict(zip("αβεικνορτυχ", "abeiknoptux"))
+_SAME = dict(zip("013457@$", "oieastas")) | dict(zip("авекмнорстухіѕјԁ", "abekmhopctyxisjd")) | dict(zip("αβεικνορτυχ", "abeiknoptux"))
 FOLD = {i: " " for i in range(128) if not chr(i).isalnum()} | {ord(a): b for a, b in _SAME.items()} | {i: " " for i in (0xA0, 0xAB, 0xBB, 0x2013, 0x2014, 0x2018, 0x2019, 0x201C, 0x201D, 0x2026)}
 
 
