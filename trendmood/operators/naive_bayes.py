@@ -18,19 +18,23 @@ weight table when its measured size allows and shuffles otherwise, so the vocabu
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmood.operators.segment import with_text_terms
 from trendmood.session import materialize
 from trendmood.sources.fs import complete_versions
 
+COUNTS_SCHEMA = "term string, n0 long, n1 long, n_other long"
 PRIORS_SCHEMA = "label int, n_docs long, n_tokens long, log_prior double"
-SETTINGS_SCHEMA = "profile string, smoothing string, alpha double, vocabulary_size long, n_docs long"
+SETTINGS_SCHEMA = (
+    "profile string, smoothing string, alpha double, vocabulary_size long, n_docs long, segmentation string"
+)
 
 # Largest vocabulary whose weight table is broadcast to every task (about 100 MB at 50 bytes a
 # term); a larger one is joined with a shuffle on the term.
@@ -46,6 +50,7 @@ class SentimentModel:
     terms: DataFrame  # term, label, n, log_prob
     weights: DataFrame  # term, weight
     settings: dict = field(default_factory=dict)
+    lexicon: DataFrame | None = None  # word, for a model on dictionary words
 
     @property
     def priors(self) -> DataFrame:
@@ -60,16 +65,31 @@ class SentimentModel:
     def profile(self) -> str:
         return self.settings.get("profile", "service")
 
+    def with_terms(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``terms``, cleaned and split as the training texts were. Stop words need no removal:
+        they are never in the vocabulary, and terms outside it are ignored."""
+        return with_text_terms(df, text_col, self.profile, self.lexicon)
+
+    def counts(self) -> DataFrame:
+        """The counts the model was fitted from, as ``class_counts`` gives them."""
+        n_docs = {row[0]: row[1] for row in self.priors_rows}
+        docs = self.spark.createDataFrame([(None, n_docs[0], n_docs[1], 0)], COUNTS_SCHEMA)
+        of_class = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+        terms = self.terms.groupBy("term").agg(of_class(0).alias("n0"), of_class(1).alias("n1"))
+        return terms.withColumn("n_other", F.lit(0).cast("long")).unionByName(docs)
+
+    def sized(self, weights: DataFrame) -> DataFrame:
+        """Mark a weight table over this vocabulary for broadcast when its size at fit time is within
+        ``BROADCAST_TERMS``."""
+        size = int(self.settings.get("vocabulary_size", BROADCAST_TERMS + 1))
+        return F.broadcast(weights) if size <= BROADCAST_TERMS else weights
+
     def score(self, df: DataFrame, terms_col: str = "terms", keep: list[str] | None = None) -> DataFrame:
         """Score each row's term array: ``keep..., log_odds, score, prediction``.
 
         Terms outside the vocabulary are ignored; a row without known terms gets the prior.
-        The weight table is broadcast when the vocabulary size recorded at fit time is within
-        ``BROADCAST_TERMS``.
         """
-        size = int(self.settings.get("vocabulary_size", BROADCAST_TERMS + 1))
-        weights = F.broadcast(self.weights) if size <= BROADCAST_TERMS else self.weights
-        return score_terms(df, terms_col, weights, self.bias, keep or [])
+        return score_terms(df, terms_col, self.sized(self.weights), self.bias, keep or [])
 
     def save(self, path: str) -> str:
         """Write the model as tables under a new version folder of ``path``.
@@ -77,14 +97,16 @@ class SentimentModel:
         The settings table is written last; a version counts as complete once it exists, so a
         reader never picks up a half-written model and an earlier one stays in place until then.
         """
-        version = f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         base = f"{path.rstrip('/')}/{version}"
         self.priors.coalesce(1).write.parquet(f"{base}/priors")
         self.terms.write.parquet(f"{base}/terms")
         self.weights.write.parquet(f"{base}/weights")
+        if self.lexicon is not None:
+            self.lexicon.select("word").distinct().write.parquet(f"{base}/lexicon")
         s = self.settings
         row = (s.get("profile", "service"), "additive", float(s.get("alpha", 1.0)),
-               int(s["vocabulary_size"]), int(s["n_docs"]))
+               int(s["vocabulary_size"]), int(s["n_docs"]), "character" if self.lexicon is None else "word")
         self.spark.createDataFrame([row], SETTINGS_SCHEMA).coalesce(1).write.parquet(f"{base}/settings")
         return base
 
@@ -102,7 +124,9 @@ class SentimentModel:
         terms = spark.read.schema("term string, label int, n long, log_prob double").parquet(f"{base}/terms")
         weights = spark.read.schema("term string, weight double").parquet(f"{base}/weights")
         settings["path"] = base
-        return cls(spark, priors, terms, weights, settings)
+        words = settings["segmentation"] == "word"
+        lexicon = spark.read.schema("word string").parquet(f"{base}/lexicon") if words else None
+        return cls(spark, priors, terms, weights, settings, lexicon)
 
 
 def fit(docs: DataFrame, terms_col: str = "terms", label_col: str = "label", alpha: float = 1.0,
@@ -119,18 +143,36 @@ def fit(docs: DataFrame, terms_col: str = "terms", label_col: str = "label", alp
     return fit_occurrences(marked, alpha, profile)
 
 
-def fit_occurrences(occurrences: DataFrame, alpha: float = 1.0, profile: str = "service") -> SentimentModel:
-    """Fit the model from term occurrences ``label, term``, where each document also contributes
-    one row with a null term (its marker)."""
-    spark = occurrences.sparkSession
-    counts = (
-        occurrences.groupBy("term")
-        .agg(
-            F.count(F.when(F.col("label") == 0, 1)).alias("n0"),
-            F.count(F.when(F.col("label") == 1, 1)).alias("n1"),
-            F.count(F.when(~F.col("label").isin(0, 1) | F.col("label").isNull(), 1)).alias("n_other"),
-        )
+def class_counts(occurrences: DataFrame) -> DataFrame:
+    """Occurrences ``label, term`` counted per term and class. Each document also contributes one row
+    with a null term (its marker), so the null term's counts are those of documents."""
+    return occurrences.groupBy("term").agg(
+        F.count(F.when(F.col("label") == 0, 1)).alias("n0"),
+        F.count(F.when(F.col("label") == 1, 1)).alias("n1"),
+        F.count(F.when(~F.col("label").isin(0, 1) | F.col("label").isNull(), 1)).alias("n_other"),
     )
+
+
+def fit_occurrences(occurrences: DataFrame, alpha: float = 1.0, profile: str = "service",
+                    lexicon: DataFrame | None = None) -> SentimentModel:
+    """Fit the model from term occurrences, see ``class_counts``."""
+    return fit_counts(class_counts(occurrences), alpha, profile, lexicon)
+
+
+def extend(model: SentimentModel, occurrences: DataFrame) -> SentimentModel:
+    """The model of the documents behind ``model`` and those of ``occurrences`` together.
+
+    Counts add up, so the earlier documents are not read again; ``model`` itself stays as it is.
+    """
+    both = model.counts().unionByName(class_counts(occurrences))
+    added = both.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n0", "n1", "n_other")))
+    return fit_counts(added, model.settings["alpha"], model.profile, model.lexicon)
+
+
+def fit_counts(counts: DataFrame, alpha: float = 1.0, profile: str = "service",
+               lexicon: DataFrame | None = None) -> SentimentModel:
+    """Fit the model from the counts of ``class_counts``."""
+    spark = counts.sparkSession
     counts = materialize(counts, "model-counts")
     known = F.col("term").isNotNull()
     totals = counts.agg(
@@ -170,12 +212,28 @@ def fit_occurrences(occurrences: DataFrame, alpha: float = 1.0, profile: str = "
         "term", (log_prob("n1", denom1) - log_prob("n0", denom0)).alias("weight")
     )
     settings = {"profile": profile, "alpha": alpha, "vocabulary_size": v, "n_docs": n}
-    return SentimentModel(spark, priors, terms, weights, settings)
+    return SentimentModel(spark, priors, terms, weights, settings, lexicon)
 
 
 def score_terms(df: DataFrame, terms_col: str, weights: DataFrame, bias: float,
                 keep: list[str]) -> DataFrame:
-    """Log-odds, score and predicted label for every row of ``df``.
+    """Log-odds, score and predicted label for every row of ``df``."""
+    summed = sum_weights(df, terms_col, weights.select("term", F.col("weight").alias("_sum")), keep)
+    log_odds = F.lit(bias) + F.col("_sum")
+    return summed.select(
+        *keep,
+        log_odds.alias("log_odds"),
+        probability(log_odds).alias("score"),
+        F.when(log_odds > 0, 1).otherwise(0).alias("prediction"),
+    )
+
+
+def probability(log_odds: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))
+
+
+def sum_weights(df: DataFrame, terms_col: str, weights: DataFrame, keep: list[str]) -> DataFrame:
+    """For every row of ``df``, the sum of each weight column over the row's terms.
 
     Each row is tagged right after its source so that repeated rows stay separate; its terms are
     exploded (a row without terms keeps one null term), joined to the weights and summed back.
@@ -184,12 +242,5 @@ def score_terms(df: DataFrame, terms_col: str, weights: DataFrame, bias: float,
         "_rid", F.monotonically_increasing_id()
     )
     exploded = keyed.select("_rid", *keep, F.explode_outer("_terms").alias("term"))
-    joined = exploded.join(weights.select("term", "weight"), "term", "left")
-    summed = joined.groupBy("_rid", *keep).agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("_sum"))
-    log_odds = F.lit(bias) + F.col("_sum")
-    return summed.select(
-        *keep,
-        log_odds.alias("log_odds"),
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))).alias("score"),
-        F.when(log_odds > 0, 1).otherwise(0).alias("prediction"),
-    )
+    sums = [F.sum(F.coalesce(c, F.lit(0.0))).alias(c) for c in weights.columns if c != "term"]
+    return exploded.join(weights, "term", "left").groupBy("_rid", *keep).agg(*sums).drop("_rid")

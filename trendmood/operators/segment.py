@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.functions import text as tx
 from trendmood.session import materialize, ship_with_functions
 
 MAX_LEXICON_WORDS = 5_000_000
@@ -88,6 +89,20 @@ def segment_runs(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str
     return df.withColumn(out_col, segment(runs, han, own)).drop("_own_words")
 
 
+def with_text_terms(df: DataFrame, text_col: str, profile: str, lexicon: DataFrame | None = None,
+                    out_col: str = "terms") -> DataFrame:
+    """Add ``out_col``: the lower-cased all-letter tokens of the cleaned text, before stop-word removal.
+
+    Han text gives single characters, or dictionary words when a ``lexicon`` is given.
+    """
+    if lexicon is None:
+        return df.withColumn(out_col, tx.prepared_terms(F.col(text_col), profile))
+    cleaned = df.withColumn("_cleaned", tx.clean(F.col(text_col), profile))
+    split = segment_runs(cleaned, "_cleaned", lexicon, "_tokens")
+    letters = tx.join_tokens(tx.alpha_tokens(F.col("_tokens")))
+    return split.withColumn(out_col, tx.split_terms(letters)).drop("_cleaned", "_tokens")
+
+
 def _with_own_words(df: DataFrame, runs: Column, words: DataFrame) -> DataFrame:
     """Add ``_own_words``: the lexicon words that occur in each row's Han runs. Every substring up
     to the longest word's length is looked up by a join, so the lexicon may have any size."""

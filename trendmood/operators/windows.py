@@ -99,16 +99,17 @@ def hourly_sentiment(records: DataFrame, ts_col: str = "timestamp", title_col: s
 def score_trend(windowed: DataFrame, slide: int = WINDOW_SLIDE) -> DataFrame:
     """Change of each topic's mean from the window that ended one slide earlier.
 
-    Written as an equi-join on (title, window end) rather than a window function over titles,
-    so a topic present in many windows is spread over the join's partitions like any other.
+    Every mean is emitted for its own window end and for the next one, and one aggregation brings the
+    two together, so the windows are computed once and a topic present in many of them stays spread.
     ``prev_avg_score`` and ``delta`` are null when the topic had no records in that window.
     """
-    cur = windowed.select("window_end", "title", "avg_score", "n_records")
-    prev = windowed.select(
+    none = F.lit(None)
+    own = F.struct("window_end", "avg_score", "n_records", none.cast("double").alias("prev_avg_score"))
+    following = F.struct(
         (F.col("window_end") + F.expr(f"INTERVAL {int(slide)} SECONDS")).alias("window_end"),
-        "title", F.col("avg_score").alias("prev_avg_score"),
-    )
-    return cur.join(prev, ["window_end", "title"], "left").select(
-        "window_end", "title", "avg_score", "n_records", "prev_avg_score",
-        (F.col("avg_score") - F.col("prev_avg_score")).alias("delta"),
+        none.cast("double").alias("avg_score"), none.cast("long").alias("n_records"),
+        F.col("avg_score").alias("prev_avg_score"),
     )
+    paired = windowed.select("title", F.inline(F.array(own, following))).groupBy("window_end", "title").agg(
+        *(F.max(c).alias(c) for c in ("avg_score", "n_records", "prev_avg_score")))
+    return paired.where("n_records is not null").withColumn("delta", F.col("avg_score") - F.col("prev_avg_score"))

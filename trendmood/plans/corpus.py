@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmood.functions import text as tx
-from trendmood.operators.segment import segment_runs
+from trendmood.operators.segment import segment_runs, with_text_terms
 from trendmood.operators.terms import remove_stopwords
 from trendmood.sources import corpus as cp
 from trendmood.sources.tables import read_table
@@ -44,7 +44,8 @@ def model_documents(spark: SparkSession, base_dir: str, split: str, profile: str
 
 
 def term_occurrences(docs: DataFrame, words: DataFrame, profile: str = "service", text_col: str = "text",
-                     keep: tuple[str, ...] = (), marker: bool = False) -> DataFrame:
+                     keep: tuple[str, ...] = (), marker: bool = False,
+                     lexicon: DataFrame | None = None) -> DataFrame:
     """One row per model-term occurrence (``keep`` columns and ``term``), stop words removed.
 
     Stop words leave through an anti join on the exploded terms; the stop-word table is small,
@@ -52,18 +53,19 @@ def term_occurrences(docs: DataFrame, words: DataFrame, profile: str = "service"
     With ``marker`` every document also yields one row with a null term, so that per-document
     counts survive in the same rows (documents without terms included).
     """
-    terms = tx.prepared_terms(F.col(text_col), profile)
+    terms = F.col("_terms")
     if marker:
         terms = F.concat(terms, F.array(F.lit(None).cast("string")))
-    occ = docs.select(*keep, F.explode(terms).alias("term"))
+    occ = with_text_terms(docs, text_col, profile, lexicon, "_terms").select(*keep, F.explode(terms).alias("term"))
     return occ.join(words.select(F.col("word").alias("term")), "term", "left_anti")
 
 
 def training_occurrences(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("label",),
-                         marker: bool = False, profile: str = "service") -> DataFrame:
+                         marker: bool = False, profile: str = "service", lexicon: DataFrame | None = None,
+                         split: str = "train") -> DataFrame:
     """Model-term occurrences of the usable training documents."""
-    return term_occurrences(documents(spark, base_dir, "train"), stop_words(spark, base_dir), profile,
-                            keep=keep, marker=marker)
+    return term_occurrences(documents(spark, base_dir, split), stop_words(spark, base_dir), profile,
+                            keep=keep, marker=marker, lexicon=lexicon)
 
 
 def distinct_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ documents only; test documents add nothing.
 
 from __future__ import annotations
 
+import itertools
 import time
 import uuid
 
@@ -20,27 +21,26 @@ from trendmood.operators.ordering import sorted_index
 from trendmood.plans.corpus import corpus_lines, documents, training_occurrences
 from trendmood.session import materialize, run_dir
 from trendmood.sources import corpus as cp
+from trendmood.sources.tables import read_table
 
 PREDICT_COLUMNS = ["doc_id", "label", "log_odds", "score", "prediction"]
 
 
-def train_model(spark: SparkSession, base_dir: str, profile: str = "service") -> SentimentModel:
-    """Fit the sentiment model on the training documents of ``base_dir``."""
-    occ = training_occurrences(spark, base_dir, keep=("label",), marker=True, profile=profile)
-    return fit_occurrences(occ, profile=profile)
+SEGMENTATIONS = ("character", "word")
 
 
-def scoring_terms(spark: SparkSession, base_dir: str, split: str, profile: str = "service") -> DataFrame:
-    """Usable documents with their terms for scoring. Stop words need no removal here: they
-    are never in the vocabulary, and terms outside it are ignored."""
-    return documents(spark, base_dir, split).select(
-        "doc_id", "label", tx.prepared_terms(F.col("text"), profile).alias("terms")
-    )
+def train_model(spark: SparkSession, base_dir: str, profile: str = "service",
+                segmentation: str = "character") -> SentimentModel:
+    """Fit the sentiment model on the training documents of ``base_dir``, with Han text split into
+    characters or into words of the ``lexicon`` table."""
+    lexicon = read_table(spark, base_dir, "lexicon", spread_out=False) if segmentation == "word" else None
+    occ = training_occurrences(spark, base_dir, keep=("label",), marker=True, profile=profile, lexicon=lexicon)
+    return fit_occurrences(occ, profile=profile, lexicon=lexicon)
 
 
 def predictions(model: SentimentModel, spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every test document (repeats stay separate rows)."""
-    test = scoring_terms(spark, base_dir, "test", model.profile)
+    test = model.with_terms(documents(spark, base_dir, "test"))
     return model.score(test, "terms", ["doc_id", "label"]).select(*PREDICT_COLUMNS)
 
 
@@ -104,17 +104,20 @@ def top_polar_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFram
 
 
 def vectorize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test documents as term counts over the training vocabulary; unseen terms are ignored."""
-    test = scoring_terms(spark, base_dir, "test").select("doc_id", "terms")
-    vocab = vocabulary_terms(spark, base_dir)
-    known = test.select("doc_id", F.explode("terms").alias("term")).join(vocab, "term", "left_semi")
-    counts = known.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    empty = (
-        test.select("doc_id").distinct()
-        .join(counts.select("doc_id").distinct(), "doc_id", "left_anti")
-        .select("doc_id", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("tf"))
+    """Test documents as term counts over the training vocabulary; unseen terms are ignored.
+
+    A document without known terms gives one row with a null term, from the marker row that every
+    document carries through the counts. Occurrences are counted before they meet the vocabulary,
+    which keeps frequent terms from crowding one task.
+    """
+    occ = training_occurrences(spark, base_dir, keep=("doc_id",), marker=True, split="test")
+    counts = occ.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    known = counts.join(vocabulary_terms(spark, base_dir).withColumn("_known", F.lit(1)), "term", "left")
+    n_known = F.count("_known").over(Window.partitionBy("doc_id"))
+    rows = known.where("_known = 1 or term is null").withColumn("_n_known", n_known)
+    return rows.where("_known = 1 or _n_known = 0").select(
+        "doc_id", "term", F.when(F.col("term").isNull(), 0).otherwise(F.col("tf")).cast("long").alias("tf")
     )
-    return counts.unionByName(empty)
 
 
 def nb_predict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,6 +176,29 @@ def notebook_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation_metrics(predictions(model, spark, base_dir))
 
 
+def model_selection(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Compare the models of every cleaning profile, on characters and on dictionary words, by their
+    accuracy on the test file, and save the best one under ``out``.
+
+    Equal accuracies go to the first by profile, then segmentation. The driver holds one row of
+    figures per model.
+    """
+    models, figures = {}, []
+    for profile, segmentation in itertools.product(sorted(tx.CLEAN_PROFILES), SEGMENTATIONS):
+        model = train_model(spark, base_dir, profile, segmentation)
+        preds = materialize(predictions(model, spark, base_dir).select("label", "prediction"), "predictions")
+        macro = mt.class_report(preds).where(F.col("class") == "macro avg").select("f1")
+        accuracy, macro_f1 = mt.accuracy(preds).select("accuracy").crossJoin(macro).first()
+        models[profile, segmentation] = model
+        figures.append((profile, segmentation, model.settings["vocabulary_size"], accuracy, macro_f1))
+    best = min(figures, key=lambda row: (-(row[3] or 0.0), row[:2]))
+    models[best[:2]].save(out or run_dir(spark, "models-selected"))
+    return spark.createDataFrame(
+        [(*row, row is best) for row in figures],
+        "profile string, segmentation string, n_terms long, accuracy double, macro_f1 double, chosen boolean",
+    )
+
+
 def train_sentiment_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole training job.
 

@@ -12,11 +12,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmood.functions import text as tx
 from trendmood.operators.naive_bayes import SentimentModel
 from trendmood.plans.corpus import stop_words, term_occurrences
 from trendmood.plans.model import train_model, vocabulary_terms
-from trendmood.session import run_dir, ship_with_functions
+from trendmood.session import materialize, run_dir, ship_with_functions
 from trendmood.sources import html_pages as hp
 from trendmood.sources import messages as ms
 from trendmood.sources.fs import complete_versions
@@ -112,7 +111,7 @@ def topic_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked topics without a search page in their sweep, and search pages without a topic."""
-    topics = _topics_with_url(spark, base_dir)
+    topics = materialize(_topics_with_url(spark, base_dir), "topics")
     pages = read_table(spark, base_dir, "search_pages").select("page_id", "sweep_id", "url")
     no_page = topics.join(pages.select("sweep_id", "url"), ["sweep_id", "url"], "left_anti").select(
         F.lit("topic_without_page").alias("kind"), "sweep_id", "page_id", "rank", "title", "url"
@@ -205,8 +204,7 @@ def hot_list_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_posts(model: SentimentModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Positive-sentiment probability of each row's ``text`` (terms outside the vocabulary,
     stop words included, are ignored)."""
-    staged = rows.withColumn("terms", tx.prepared_terms(F.col("text"), model.profile))
-    return model.score(staged, "terms", keep).withColumnRenamed("score", "sentiment_score")
+    return model.score(model.with_terms(rows), "terms", keep).withColumnRenamed("score", "sentiment_score")
 
 
 PUBLISHED_COLUMNS = ["hot_page_id", "row_pos", "page_id", "post_pos", "sweep_id", "title", "sentiment_score"]
@@ -223,10 +221,10 @@ def publish_scores(spark: SparkSession, topic_rows: DataFrame, model: SentimentM
     return stored
 
 
-def saved_model(spark: SparkSession, base_dir: str) -> str:
+def saved_model(spark: SparkSession, base_dir: str, segmentation: str = "character") -> str:
     """Train the service model on ``base_dir`` and save it; returns the model folder."""
     path = run_dir(spark, "models")
-    train_model(spark, base_dir, "service").save(path)
+    train_model(spark, base_dir, "service", segmentation).save(path)
     return path
 
 

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.operators.naive_bayes import SentimentModel
+from trendmood.operators.windows import topic_sentiment
 from trendmood.plans.messages import AS_OF
+from trendmood.plans.model import train_model
 from trendmood.plans.pages import _topics_with_url, saved_model
 from trendmood.session import run_dir
 from trendmood.sources import snapshots as sn
-from trendmood.sources.fs import exists
+from trendmood.sources import messages as ms
+from trendmood.sources.fs import complete_versions, exists
 from trendmood.streaming import consumer as cs
 from trendmood.streaming import scoring as sc
 
@@ -67,3 +70,18 @@ def stream_score(spark: SparkSession, base_dir: str, out: str | None = None, mod
     topics = spark.read.parquet(topics_path)
     sc.score_stream(sc.page_stream(spark, base_dir), topics, model, out)
     return sc.read_scored(spark, out)
+
+
+def live_topic_sentiment(spark: SparkSession, base_dir: str, out: str | None = None,
+                         model_path: str | None = None) -> DataFrame:
+    """The whole service: hot-list and search pages arrive as streams, every post of a ranked topic is
+    scored by a model on dictionary words and published, and the messages give the sliding means."""
+    out = out or run_dir(spark, "service")
+    if model_path is None:
+        model_path = f"{out}/model"
+        if not complete_versions(spark, model_path, "settings/_SUCCESS"):
+            train_model(spark, base_dir, "service", "word").save(model_path)
+    model = SentimentModel.load(spark, model_path)
+    hot, search = (sc.page_stream(spark, base_dir, f"{name}.parquet") for name in ("hot_pages", "search_pages"))
+    sc.publish_stream(sc.topic_post_stream(hot, search), model, out)
+    return topic_sentiment(ms.decoded_messages(sc.read_published(spark, out)))

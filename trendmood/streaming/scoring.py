@@ -13,9 +13,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmood.operators.naive_bayes import SentimentModel
-from trendmood.plans.pages import PUBLISHED_COLUMNS, extract, score_posts
+from trendmood.plans.pages import PUBLISHED_COLUMNS, extract, score_posts, search_url
+from trendmood.sources import messages as ms
 from trendmood.sources.fs import one_per_batch
 from trendmood.sources.tables import SCHEMAS
 
@@ -63,6 +65,42 @@ def score_stream(pages: DataFrame, topics: DataFrame, model: SentimentModel, out
     return writer.trigger(processingTime=trigger).start()
 
 
+def topic_post_stream(hot_pages: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """Posts of ranked topics from two page streams, whichever page of a sweep arrives first.
+
+    The join keeps the topics and posts seen so far in its state, without a time limit, because a page
+    may come at any delay and still count.
+    """
+    topics = extract(hot_pages, "hot", ("page_id", "sweep_id")).select(
+        F.col("page_id").alias("hot_page_id"), "row_pos", "sweep_id", "title", search_url(F.col("title")).alias("url"))
+    found = extract(search_pages, "posts", ("page_id", "sweep_id", "url", "fetched_at"))
+    return topics.join(found, ["sweep_id", "url"])
+
+
+def publish_stream(posts: DataFrame, model: SentimentModel, out: str, available_now: bool = True,
+                   trigger: str = "10 seconds"):
+    """Score the posts of ``topic_post_stream`` and publish one message per post, stamped with the time
+    its page was fetched, to one folder per micro-batch under ``out/messages``."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        scored = score_posts(model, batch, ["title", "fetched_at"])
+        records = ms.to_records(scored, ts=F.col("fetched_at"))
+        ms.write_messages(records, path=f"{out}/messages/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    writer = posts.writeStream.option("checkpointLocation", f"{out}/_checkpoints/publish").foreachBatch(publish)
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=trigger).start()
+
+
+def read_published(spark: SparkSession, out: str) -> DataFrame:
+    """All published messages as records: one complete folder per micro-batch."""
+    paths = one_per_batch(spark, f"{out}/messages")
+    return spark.read.schema(ms.RECORD_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ms.RECORD_SCHEMA)
+
+
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
     """All scored rows: one complete output folder per micro-batch."""
     paths = one_per_batch(spark, f"{out}/scored")
