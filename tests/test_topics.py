@@ -30,6 +30,13 @@ def test_multi_character_stop_word_is_removed(spark):
     assert terms(None) == {"今", "天", "气", "好"}
 
 
+def test_a_text_is_segmented_once(spark, sf001):
+    lexicon = spark.createDataFrame([("今天",)], "word string")
+    for marker in (True, False):
+        occ = corpus.training_occurrences(spark, sf001, marker=marker, lexicon=lexicon)
+        assert occ._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_loaded_word_model_splits_as_in_training(spark, sf001, word_model):
     loaded = SentimentModel.load(spark, word_model)
     texts = corpus.distinct_texts(spark, sf001)

@@ -53,10 +53,15 @@ def term_occurrences(docs: DataFrame, words: DataFrame, profile: str = "service"
     With ``marker`` every document also yields one row with a null term, so that per-document
     counts survive in the same rows (documents without terms included).
     """
-    terms = F.col("_terms")
+    if lexicon is None:
+        terms = tx.prepared_terms(F.col(text_col), profile)
+    else:
+        docs = with_text_terms(docs, text_col, profile, lexicon, "_terms")
+        # for a bare column Spark would test for empty arrays first, and segment every text twice
+        terms = F.concat("_terms", F.array().cast("array<string>"))
     if marker:
         terms = F.concat(terms, F.array(F.lit(None).cast("string")))
-    occ = with_text_terms(docs, text_col, profile, lexicon, "_terms").select(*keep, F.explode(terms).alias("term"))
+    occ = docs.select(*keep, F.explode(terms).alias("term"))
     return occ.join(words.select(F.col("word").alias("term")), "term", "left_anti")
 
 

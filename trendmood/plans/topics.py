@@ -22,7 +22,8 @@ def topic_drivers(spark: SparkSession, base_dir: str, model_path: str | None = N
     """
     model = SentimentModel.load(spark, model_path or saved_model(spark, base_dir, "word"))
     terms = model.with_terms(topic_posts(spark, base_dir).select("title", "text"))
-    counts = terms.select("title", F.explode("terms").alias("term")).groupBy("title", "term").agg(
+    # an outer explode, because Spark would segment every post twice to skip empty ones beforehand
+    counts = terms.select("title", F.explode_outer("terms").alias("term")).groupBy("title", "term").agg(
         F.count(F.lit(1)).alias("n"))
     pushed = counts.join(model.sized(model.weights), "term").withColumn("contribution", F.col("n") * F.col("weight"))
     rounded = F.round("contribution", 9)
