@@ -57,6 +57,11 @@ def least_of(grams: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(grams[: len(grams) - rest], grams[rest:]) if rest else grams
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """``values`` without those equal to the one before."""
+    return values[np.append(values[:1] == values[:1], values[1:] != values[:-1])]
+
+
 def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
     """``doc_id`` and ``anchors``: the anchors of each document that another document also has.
 
@@ -68,7 +73,7 @@ def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                found = [np.unique(least_of(grams(text or ""), width)) for text in part.column(1).to_pylist()]
+                found = [np.unique(changes(least_of(grams(text or ""), width))) for text in part.column(1).to_pylist()]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), ids], names=["anchor", "doc_id"])
 

@@ -17,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendmood.llm.anchors import least_of, mix, shared_anchors
-from trendmood.llm.store import free, keep, mapped, partitions, read
+from trendmood.llm.store import free, keep, partitions, read
 from trendmood.session import ship_with_functions
 
 ship_with_functions(sys.modules[__name__])
@@ -109,8 +110,8 @@ def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: in
 
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
-    """``anchor``, ``segment`` (bytes), ``key`` (their digest), ``doc_id``, ``start``: stretches of
-    windows with one anchor that other documents have."""
+    """``anchor``, ``segment`` (bytes), ``key`` (their digest), ``doc_id``, ``start``, ``windows``
+    (how many): stretches of windows with one anchor that other documents have."""
     width = window - GRAM + 1
 
     def run(batches):
@@ -123,11 +124,11 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
                 first, last, raw = first[wanted], last[wanted], text.encode()
                 yield pa.RecordBatch.from_arrays([
                     pa.array(mine[first].view(np.int64)), pa.array([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
-                    pa.array(np.full(len(first), doc_id)), pa.array(first),
-                ], names=["anchor", "segment", "doc_id", "start"])
+                    pa.array(np.full(len(first), doc_id)), pa.array(first), pa.array(last - first - window + 1),
+                ], names=["anchor", "segment", "doc_id", "start", "windows"])
 
     common = shared_anchors(docs, grams, width)
-    cut = docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(run, "anchor long, segment binary, doc_id long, start long")
+    cut = docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(run, "anchor long, segment binary, doc_id long, start long, windows long")
     made = keep(cut.withColumn("key", F.unhex(F.md5("segment"))), "byte_segments")
     free(common)
     return made
@@ -192,10 +193,33 @@ def _grouped(distinct: DataFrame, window: int) -> DataFrame:
     return rows.select("key", F.col("_all.least").alias("earliest"))
 
 
+def _cuts(met: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop``: neighbouring windows of a segment that an earlier document has,
+    as the bytes they cover. ``met`` has ``doc_id``, ``start``, ``windows`` and ``earliest``."""
+
+    def run(batches):
+        for whole in batches:
+            for at in range(0, len(whole), 2000):
+                batch = whole.slice(at, 2000)
+                lists = batch.column(3)
+                sizes = np.diff(lists.offsets.to_numpy())
+                doc_id, start, windows = (np.repeat(batch.column(i).to_numpy(), sizes) for i in range(3))
+                place = np.arange(len(start)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                cut = lists.flatten().to_numpy() < doc_id
+                first = np.flatnonzero(cut & ((place == 0) | ~np.append(False, cut[:-1])))
+                last = np.flatnonzero(cut & (np.append(place[1:] == 0, True) | ~np.append(cut[1:], False)))
+                covered = np.where(np.repeat(sizes, sizes) == 1, windows, 1)  # one value stands for all windows
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(doc_id[first]), pa.array((start + place)[first]), pa.array((start + place + covered)[last] + window - 1),
+                ], names=["doc_id", "start", "stop"])
+
+    return met.select("doc_id", "start", "windows", "earliest").mapInArrow(run, "doc_id long, start long, stop long")
+
+
 def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEGMENTS) -> DataFrame:
-    """``doc_id``, ``start`` and ``earliest`` of segments in which some window of ``window`` bytes also
-    starts in a document with a smaller id. ``docs`` has a long ``doc_id`` and ``text``; rows without
-    an id neither have matches nor are sources."""
+    """``doc_id``, ``start`` and ``stop`` (not included) of bytes in strings of ``window`` bytes that also
+    start in a document with a smaller id; rows of one document may overlap. ``docs`` has a long
+    ``doc_id`` and ``text``; rows without an id neither have matches nor are sources."""
     segments = _segments(docs, window)
     distinct = keep(segments.groupBy("anchor", "segment", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "byte_distinct")
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > anchor_segments).select("anchor")
@@ -206,37 +230,40 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
         found = _indexed(distinct.join(crowded, "anchor", "left_anti"), window).unionByName(_grouped(distinct.join(crowded, "anchor"), window))
     found = keep(found, "byte_earliest")
     free(distinct)
-    made = keep(
-        segments.select("key", "doc_id", "start", (F.length("segment") - window + 1).alias("windows")).join(found, "key")
-        .where(F.array_min("earliest") < F.col("doc_id")).drop("key"), "byte_matches",
-    )
+    made = keep(_cuts(segments.select("key", "doc_id", "start", "windows").join(found, "key"), window), "byte_matches")
     free(segments, found)
     return made
 
 
-def remove(docs: DataFrame, found: DataFrame, window: int = 50) -> DataFrame:
+def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
     runs). A null text counts as empty."""
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "earliest")).alias("_found"))
-
-    def one(row):
-        raw = np.frombuffer((row["text"] or "").encode(), np.uint8)
-        if not row["_found"]:
-            return {"kept": raw.tobytes(), "n_bytes": len(raw), "n_removed": 0, "n_spans": 0}
-        starts = np.zeros(len(raw), bool)  # windows to remove
-        for part in row["_found"]:
-            starts[part["start"] : part["start"] + part["windows"]] = np.array(part["earliest"]) < row["doc_id"]
-        at = np.flatnonzero(starts)
-        step = np.zeros(len(raw) + 1, np.int64)
-        step[at] += 1
-        step[at + window] -= 1
-        gone = np.cumsum(step[:-1]) > 0
+    rest = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    by_doc = found.groupBy("doc_id").agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
+    rows = rest.join(by_doc, "doc_id", "left").select(*rest.columns, "_starts", "_stops")
+    place = rest.columns.index("text")
+
+    def one(text, starts, stops):
+        raw = np.frombuffer(text or b"", np.uint8)
+        if starts is None:
+            return raw.tobytes(), len(raw), 0, 0
+        size = len(raw) + 1
+        gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))[:-1] > 0
         runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-        return {"kept": raw[~gone].tobytes(), "n_bytes": len(raw), "n_removed": int(gone.sum()), "n_spans": runs}
+        return raw[~gone].tobytes(), len(raw), int(gone.sum()), runs
 
-    rows = docs.join(by_doc, "doc_id", "left").withColumn("_row", F.struct("doc_id", "text", "_found")).drop("_found")
-    made = mapped(rows, "_row", "_made", "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>", lambda: lambda rows: [one(r) for r in rows])
-    return made.select(*(c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")), "_made.*")
+    def run(batches):
+        for whole in batches:
+            for at in range(0, len(whole), 2000):
+                batch = whole.slice(at, 2000)
+                texts = batch.column(place).cast(pa.binary()).to_pylist()
+                places = [[part.values.to_numpy() if part.is_valid else None for part in column] for column in batch.columns[-2:]]
+                made = zip(*map(one, texts, *places))
+                new = [pa.array(values, kind) for values, kind in zip(made, (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], names=schema.names)
+
+    schema = StructType([*rest.schema.fields, *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long").fields])
+    return rows.mapInArrow(run, schema)
 
 
 def document_byte_matches(spark: SparkSession, base_dir: str) -> DataFrame:
