@@ -90,6 +90,30 @@ def test_bytes_of_earlier_documents_are_removed(docs, empty, anchor_segments):
     assert rows_of(repeated_bytes.remove(empty, repeated_bytes.matches(empty))) == []
 
 
+@pytest.mark.parametrize("index_bytes", [500, 5000, repeated_bytes.INDEX_BYTES])
+def test_long_periodic_text_is_compared_whole(spark, index_bytes):
+    rng = random.Random(9)
+    units = ["-", "ab ", "0123456", "é=", "".join(rng.choice("xyz") for _ in range(35))]
+    rows = [(i, "".join(f"{rng.random()} " + rng.choice(units) * rng.randrange(20, 1500) for _ in range(3)), 0, "s") for i in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    found = repeated_bytes.matches(docs, index_bytes=index_bytes)
+    got = rows_of(repeated_bytes.remove(docs, found).select("doc_id", F.hex("kept"), "n_removed"))
+    want = [(i, bytes(b for b, g in zip(p, gone) if not g).hex().upper(), int(gone.sum())) for i, p, gone in repeated(rows, str.encode, 50)]
+    assert got == sorted(want, key=str)
+
+
+def test_one_anchor_may_have_more_text_than_an_index_holds(spark):
+    rng = random.Random(3)  # a unit of 16 bytes returns every 30 bytes, with other bytes between
+    line = lambda: "".join(rng.choices("0123456789abcdef", k=14))
+    unit = min(("%016d" % i for i in range(100_000)), key=lambda u: repeated_bytes.grams(u)[0])
+    shared = "".join(unit + line() for _ in range(100))
+    rows = [(i, "".join(unit + line() for _ in range(37_000)) + shared, 0, "s") for i in (1, 2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = rows_of(repeated_bytes.remove(docs, repeated_bytes.matches(docs)).select("doc_id", "n_bytes", "n_removed"))
+    assert [r[:2] for r in got] == [(1, 1_113_000), (2, 1_113_000)]
+    assert got[0][2] == 0 and 3000 <= got[1][2] < 3030
+
+
 def test_match_lengths_agree_with_direct_comparison():
     rng = random.Random(1)
     for _ in range(50):

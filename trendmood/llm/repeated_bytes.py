@@ -1,7 +1,7 @@
 """Remove long byte strings that an earlier document already holds, by a run-length index.
 
-Documents are compared in segments: stretches of windows with one anchor. Equal segments are merged
-first. What remains is indexed in small collections by the Burrows-Wheeler transform: where its
+Documents are compared in segments: stretches of windows with one anchor, cut into pieces where text
+repeats itself for long. Equal segments are merged first. What remains is indexed in small collections by the Burrows-Wheeler transform: where its
 letters change from one run to the next, the common prefix of neighbouring suffixes is measured, and
 streaming through the text gives the match length of every other position from those samples.
 Windows in one unbroken chain of long matches are equal, and the earliest document among them is
@@ -26,9 +26,11 @@ from trendmood.session import ship_with_functions
 ship_with_functions(sys.modules[__name__])
 
 GRAM = 16  # bytes of an anchor
-INDEX_BYTES = 1 << 20  # text of one index, unless a single anchor has more
+INDEX_BYTES = 1 << 20  # text of one index; the windows of an anchor with more are grouped by Spark
 #: Segments of an anchor up to which they share an index; the windows of more are grouped by Spark.
 ANCHOR_SEGMENTS = 8_000
+#: Windows of the longest segment. Most short periods divide it, so pieces of one periodic run are equal.
+SEGMENT_WINDOWS = 840
 _BITS = 21  # positions of an index fit in so many bits, so three numbers fit in 64
 
 
@@ -111,7 +113,8 @@ def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: in
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
     """``anchor``, ``segment`` (bytes), ``key`` (their digest), ``doc_id``, ``start``, ``windows``
-    (how many): stretches of windows with one anchor that other documents have."""
+    (how many): stretches of windows with one anchor that other documents have. Every window is in
+    one segment, so neighbouring segments share ``window - 1`` bytes."""
     width = window - GRAM + 1
 
     def run(batches):
@@ -119,6 +122,9 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
             for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 mine = least_of(grams(text), width)
                 first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
+                pieces = -(np.diff(first, append=len(mine)) // -SEGMENT_WINDOWS)
+                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                first = np.repeat(first, pieces) + piece * SEGMENT_WINDOWS
                 last = np.append(first[1:], len(mine)) + window - 1
                 wanted = np.isin(mine[first], shared.values.to_numpy().view(np.uint64))
                 first, last, raw = first[wanted], last[wanted], text.encode()
@@ -134,9 +140,15 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
     return made
 
 
-def _indexed(distinct: DataFrame, window: int) -> DataFrame:
+def _index_size(rows: pa.RecordBatch) -> int:
+    """Characters that the segments take in an index, each with an end mark."""
+    return (pc.sum(pc.binary_length(rows.column("segment"))).as_py() or 0) + len(rows)
+
+
+def _indexed(distinct: DataFrame, window: int, index_bytes: int) -> DataFrame:
     """``key`` and ``earliest``: for each window of a segment the smallest document that has it, or
-    one value if they are all the same. Segments that no later document has are left out."""
+    one value if they are all the same. Segments that no later document has are left out. No anchor
+    may have more than ``index_bytes``."""
 
     def results(rows: pa.Table) -> pa.RecordBatch:
         anchor, first, last = (rows.column(name).to_numpy() for name in ("anchor", "first", "last"))
@@ -166,15 +178,18 @@ def _indexed(distinct: DataFrame, window: int) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), 5000):
                 held.append(whole.slice(at, 5000))
-                size += pc.sum(pc.binary_length(held[-1].column("segment"))).as_py()
-                if size >= INDEX_BYTES:  # index all but the last anchor, which may go on
+                size += _index_size(held[-1])
+                if size > index_bytes:  # index all but the last anchor, which may go on
                     rows = pa.Table.from_batches(held)
                     anchor = rows.column("anchor").to_numpy()
-                    end = int(np.searchsorted(anchor, anchor[-1]))
-                    if end:
-                        yield results(rows.slice(0, end))
-                    held = rows.slice(end).to_batches()
-                    size = pc.sum(pc.binary_length(rows.slice(end).column("segment"))).as_py()
+                    ends = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+                    total = np.append(0, np.cumsum(pc.binary_length(rows.column("segment")).to_numpy().astype(np.int64) + 1))
+                    done = 0
+                    while len(ends) and done < ends[-1]:  # as many anchors as fit
+                        end = int(ends[np.searchsorted(total[ends], total[done] + index_bytes, "right") - 1])
+                        yield results(rows.slice(done, end - done))
+                        done = end
+                    held, size = rows.slice(done).to_batches(), int(total[-1] - total[done])
         if held:
             yield results(pa.Table.from_batches(held))
 
@@ -183,14 +198,30 @@ def _indexed(distinct: DataFrame, window: int) -> DataFrame:
 
 
 def _grouped(distinct: DataFrame, window: int) -> DataFrame:
-    """The same for anchors with very many segments: every window is a row, grouped by its bytes."""
-    starts = F.sequence(F.lit(1), F.length("segment") - window + 1)
-    cut = distinct.select("key", "segment", "first", F.posexplode(starts).alias("at", "_start")).withColumn(
-        "bytes", F.substring(F.col("segment"), F.col("_start"), F.lit(window))
-    )
+    """The same for anchors with very much text: every different window of a segment is a row with its
+    places, grouped by its bytes."""
+
+    def run(batches):
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                found = []
+                for segment in batch.column(1).to_pylist():
+                    places = {}
+                    for start in range(len(segment) - window + 1):
+                        places.setdefault(segment[start : start + window], []).append(start)
+                    found.append(places)
+                row = pa.array(np.repeat(np.arange(len(found)), [len(places) for places in found]))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(row), batch.column(2).take(row), pa.array([b for places in found for b in places], pa.binary()),
+                    pa.array([p for places in found for p in places.values()], pa.list_(pa.int32())),
+                ], names=["key", "first", "bytes", "places"])
+
+    cut = distinct.select("key", "segment", "first").mapInArrow(run, "key binary, first long, bytes binary, places array<int>")
     least = cut.groupBy("bytes").agg(F.min("first").alias("least"))
-    rows = cut.join(least, "bytes").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "least"))).alias("_all"))
-    return rows.select("key", F.col("_all.least").alias("earliest"))
+    rows = cut.join(least, "bytes").groupBy("key").agg(F.collect_list(F.struct("places", "least")).alias("_all"))
+    each = F.transform("_all", lambda one: F.transform(one.places, lambda at: F.struct(at.alias("at"), one.least.alias("least"))))
+    return rows.select("key", F.sort_array(F.flatten(each)).least.alias("earliest"))
 
 
 def _cuts(met: DataFrame, window: int) -> DataFrame:
@@ -216,18 +247,19 @@ def _cuts(met: DataFrame, window: int) -> DataFrame:
     return met.select("doc_id", "start", "windows", "earliest").mapInArrow(run, "doc_id long, start long, stop long")
 
 
-def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEGMENTS) -> DataFrame:
+def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEGMENTS, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` (not included) of bytes in strings of ``window`` bytes that also
     start in a document with a smaller id; rows of one document may overlap. ``docs`` has a long
     ``doc_id`` and ``text``; rows without an id neither have matches nor are sources."""
     segments = _segments(docs, window)
     distinct = keep(segments.groupBy("anchor", "segment", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "byte_distinct")
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > anchor_segments).select("anchor")
+    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum(F.length("segment") + 1).alias("bytes"))
+    crowded = sizes.where((F.col("segments") > anchor_segments) | (F.col("bytes") > index_bytes)).select("anchor")
     crowded = keep(crowded, "byte_crowded")
     if crowded.isEmpty():
-        found = _indexed(distinct, window)
+        found = _indexed(distinct, window, index_bytes)
     else:
-        found = _indexed(distinct.join(crowded, "anchor", "left_anti"), window).unionByName(_grouped(distinct.join(crowded, "anchor"), window))
+        found = _indexed(distinct.join(crowded, "anchor", "left_anti"), window, index_bytes).unionByName(_grouped(distinct.join(crowded, "anchor"), window))
     found = keep(found, "byte_earliest")
     free(distinct)
     made = keep(_cuts(segments.select("key", "doc_id", "start", "windows").join(found, "key"), window), "byte_matches")
