@@ -2,6 +2,7 @@
 
 Every stage takes ``(spark, docs, base_dir)`` and returns a DataFrame. All but the last return the
 columns of ``docs``. ``run`` applies them to the ``documents`` table and stores each result.
+Rows without a ``doc_id`` or with a repeated one are documents of their own.
 """
 
 from __future__ import annotations
@@ -13,6 +14,18 @@ from pyspark.sql import functions as F
 
 from trendmood.llm import byte_bpe, decontaminate, repeated_bytes, simhash, toxicity
 from trendmood.llm.store import keep, mapped, read
+from trendmood.operators.ordering import exclusive_running_sum
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``, a number that no other row has, in the order of ``doc_id``. It is
+    ``doc_id`` itself if all are filled and unique; otherwise rows without one come last."""
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id").cast("long"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumns({"_order": order, "_one": F.lit(1)})
+    return exclusive_running_sum(rows, "_order", "_one", "row_id").drop("_order", "_one")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -24,26 +37,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.groups(docs)
-    kept = groups.groupBy("root").agg(F.min("component_id").alias("doc_id")).where("doc_id is not null").select("doc_id")
-    nameless = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(nameless)
+    rows = with_row_ids(docs)
+    kept = simhash.groups(rows, "row_id").select(F.col("component_id").alias("row_id")).distinct()
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut byte strings that an earlier document holds already, with what remains of a character cut
     in half, and drop documents of which nothing is left. ``n_chars`` follows the new text."""
-    cut = repeated_bytes.remove(docs, repeated_bytes.matches(docs)).where("n_removed = 0 or n_removed < n_bytes")
+    rows = with_row_ids(docs).withColumnsRenamed({"doc_id": "_given", "row_id": "doc_id"})
+    cut = repeated_bytes.remove(rows, repeated_bytes.matches(rows)).where("n_removed = 0 or n_removed < n_bytes")
     whole = mapped(cut, "kept", "_text", "string", lambda: lambda rows: [kept.decode(errors="ignore") for kept in rows])
     changed = lambda new, old: F.when(F.col("n_removed") > 0, new).otherwise(F.col(old)).alias(old)
+    whole = whole.drop("doc_id").withColumnRenamed("_given", "doc_id")
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return whole.select(*(changed(new[c], c) if c in new else c for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.find(docs, read(spark, base_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    rows = docs.withColumn("_digest", F.md5("text"))
+    found = decontaminate.find(rows, read(spark, base_dir, "benchmark"), "_digest").where("n_hit > 0").select("_digest").distinct()
+    return rows.join(found, "_digest", "left_anti").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -306,3 +306,19 @@ def test_pipeline_stages_keep_columns_and_rows(spark, sf001):
         if name != "tokens":
             assert made.columns == docs.columns
         docs = made
+
+
+def test_pipeline_treats_rows_without_a_clear_id_as_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    made = lambda stage, rows: rows_of(stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)))
+    a, b, c, passage = text(60), text(60), text(60), text(12)
+    rows = [(7, a), (None, a), (None, b), (None, b), (3, b), (5, c), (5, text(60)), (None, None)]
+    assert made(corpus_pipeline.drop_near_copies, rows) == sorted([(7, a), (3, b), *rows[5:]], key=str)
+    rows = [(None, a + "!"), (4, a), (4, b + a), (None, b + "?"), (None, None)]
+    assert made(corpus_pipeline.cut_repeated_text, rows) == sorted([(None, "!"), (4, a), (4, b), (None, "?"), (None, None)], key=str)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{a} {passage}"), (None, b), (6, f"{passage} {c}"), (6, c), (None, None)]
+    assert made(corpus_pipeline.drop_contaminated, rows) == sorted([(None, b), (6, c), (None, None)], key=str)
