@@ -96,6 +96,21 @@ def test_history_merge_is_idempotent_and_order_free(spark):
     assert (b[3], b[4], b[5], b[6]) == (2, 2, 2, 70)
 
 
+def test_history_continues_a_stored_topic_table(spark, sf001, tmp_path):
+    stored = spark.read.parquet(f"{sf001}/hot_pages.parquet")
+    middle = stored.agg(F.percentile("sweep_id", 0.5)).first()[0]
+    for name, part in (("early", F.col("sweep_id") <= middle), ("late", F.col("sweep_id") > middle)):
+        stored.where(part).write.parquet(f"{tmp_path}/{name}/hot_pages.parquet")
+    table = f"{tmp_path}/topics"
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    whole = rows(pages.hot_list_history(spark, sf001))
+    first = rows(pages.hot_list_history(spark, f"{tmp_path}/late", table))
+    assert first != whole
+    assert rows(pages.hot_list_history(spark, f"{tmp_path}/early", table)) == whole
+    assert rows(pages.hot_list_history(spark, f"{tmp_path}/late", table)) == whole
+    assert len(list((tmp_path / "topics").glob("v=*"))) == 3
+
+
 def test_published_scores_match_batch_scoring(spark, sf001):
     from trendmood.operators.naive_bayes import SentimentModel
 

@@ -191,11 +191,11 @@ def upsert_history(spark: SparkSession, path: str, topics: DataFrame) -> str:
     return target
 
 
-def hot_list_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def hot_list_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """One row per topic ever ranked: first and last sighting, sweeps, best and latest rank,
-    peak heat; stored as a topic table merged sweep batch by sweep batch."""
-    path = run_dir(spark, "topic-history")
-    target = upsert_history(spark, path, hot_list(spark, base_dir))
+    peak heat. The sweeps of ``base_dir`` are merged into the latest version of the topic table at
+    ``path`` and stored as its next version; without ``path`` a new table is started."""
+    target = upsert_history(spark, path or run_dir(spark, "topic-history"), hot_list(spark, base_dir))
     return history_view(spark.read.schema(HISTORY_SCHEMA).parquet(target))
 
 
