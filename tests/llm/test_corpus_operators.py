@@ -231,6 +231,16 @@ def test_any_range_of_a_shard_decodes():
             assert shard.ids(a, b).tolist() == ids[a:b].tolist()
 
 
+def test_all_frequent_pairs_of_a_shard_get_symbols():
+    rng = np.random.default_rng(4)
+    pairs = rng.permutation(50_000).reshape(-1, 2)  # more than the 16-bit symbols beyond the vocabulary
+    ids = pairs[rng.permutation(np.repeat(np.arange(len(pairs)), 20))].ravel()
+    data = token_files.pack([1], [len(ids)], ids, 50_257)
+    shard = token_files.Shard(data)
+    assert len(shard.rules) >= len(pairs) and len(shard.symbols) <= len(ids) / 2 and len(data) < 1.3 * len(ids)
+    assert shard.ids(0, len(ids)).tolist() == ids.tolist() and shard.ids(77_777, 99_998).tolist() == ids[77_777:99_998].tolist()
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a/ b\n", b"same"), (1, None, b"same"), (2, "u", b""), (4, "u", None), (5, "u", b"\r\n\r\nWARC/1.1\r\n"), (None, "u", b"same"), (3, "u", b"same")]
     table = spark.createDataFrame(pages, "key long, uri string, payload binary").coalesce(1)

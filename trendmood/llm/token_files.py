@@ -13,6 +13,9 @@ each array's type and size, then the arrays one after another:
 * ``rules``: two symbols for each new symbol; symbols below ``vocabulary`` are ids
 * ``lengths``: how many ids each new symbol stands for
 * ``symbols``: the compressed sequence
+
+``rules`` and ``symbols`` have the low 16 bits of each symbol. Its further bits, if any symbol has some,
+are in ``rules_high`` and ``symbols_high``: a plane of packed bits for each, from the lowest.
 """
 
 from __future__ import annotations
@@ -48,13 +51,11 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = LEAST_COUNT) -> tupl
     """Rules (two symbols each) and the compressed sequence of ``ids``.
 
     Every pass counts all neighbouring pairs and replaces those at least an eighth as frequent as
-    the most frequent one, from left to right. Symbols stay below 65,536 when the vocabulary
-    does, so that both fit in 16 bits.
+    the most frequent one, from left to right, until no pair occurs ``least`` times.
     """
-    wide = vocabulary > 1 << 16
-    bits, symbol, pair = (32, np.uint32, np.uint64) if wide else (16, np.uint16, np.uint32)
-    sequence, rules, following = ids.astype(symbol), [], vocabulary
-    while len(sequence) > 1 and following < 1 << bits:
+    sequence, rules, following = ids.astype(np.uint32), [], vocabulary
+    while len(sequence) > 1:
+        bits, pair = (16, np.uint32) if following <= 1 << 16 else (32, np.uint64)  # short keys sort faster
         keys = sequence[:-1].astype(pair) << pair(bits) | sequence[1:]
         ordered = np.sort(keys)
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
@@ -62,9 +63,7 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = LEAST_COUNT) -> tupl
         enough = counts >= max(least, counts.max() // 8)
         if not enough.any():
             break
-        chosen, counts = ordered[starts[enough]], counts[enough]
-        if len(chosen) > (1 << bits) - following:
-            chosen = np.sort(chosen[np.argsort(-counts, kind="stable")[: (1 << bits) - following]])
+        chosen = ordered[starts[enough]]
         # A table over a few bits of the pair leaves few places for the exact search.
         slot = lambda k: (k.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
         table = np.zeros(1 << 20, bool)
@@ -82,9 +81,23 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = LEAST_COUNT) -> tupl
         left = np.ones(len(sequence), bool)
         left[places + 1] = False
         sequence = sequence[left]
-        rules.append(np.stack([chosen >> pair(bits), chosen & pair((1 << bits) - 1)], 1).astype(symbol))
+        rules.append(np.stack([chosen >> pair(bits), chosen & pair((1 << bits) - 1)], 1).astype(np.uint32))
         following += len(chosen)
-    return np.concatenate(rules) if rules else np.zeros((0, 2), symbol), sequence
+    return np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), sequence
+
+
+def narrow(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The low 16 bits of each symbol, and the planes of its further bits."""
+    planes = [np.packbits(symbols >> np.uint32(b) & np.uint32(1)) for b in range(16, int(symbols.max(initial=0)).bit_length())]
+    return symbols.astype("<u2"), np.concatenate([np.zeros(0, np.uint8), *planes])
+
+
+def widen(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The symbols that ``narrow`` took apart."""
+    symbols = low.astype(np.uint32)
+    for b, plane in enumerate(high.reshape(-1, max(1, -(len(low) // -8)))):
+        symbols |= np.unpackbits(plane, count=len(low)).astype(np.uint32) << np.uint32(16 + b)
+    return symbols
 
 
 def rule_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -107,8 +120,10 @@ class Shard:
         for name, kind, count in head["arrays"]:
             setattr(self, name, np.frombuffer(data, kind, count, at))
             at += np.dtype(kind).itemsize * count
-        self.rules = self.rules.reshape(-1, 2)
-        self._sizes = np.concatenate([np.ones(self.vocabulary, np.int64), self.lengths])
+        none = np.zeros(0, np.uint8)  # shards written without planes have whole symbols
+        self.symbols = widen(self.symbols, getattr(self, "symbols_high", none))
+        self.rules = widen(self.rules, getattr(self, "rules_high", none)).reshape(-1, 2)
+        self._sizes = np.concatenate([np.ones(self.vocabulary, np.int64), self.lengths.astype(np.int64)])
         self._until = np.cumsum(self._sizes[self.symbols])
 
     def ids(self, start: int, stop: int) -> np.ndarray:
@@ -131,13 +146,17 @@ class Shard:
 def pack(keys: list[int | None], ends: list[int], ids: np.ndarray, vocabulary: int) -> bytes:
     """A shard's file content."""
     rules, symbols = compress(ids, vocabulary)
+    lengths = rule_lengths(rules, vocabulary)
+    (low_rules, high_rules), (low_symbols, high_symbols) = narrow(rules.ravel()), narrow(symbols)
     arrays = {
         "keys": np.array([k or 0 for k in keys], "<i8"),
         "has_key": np.array([k is not None for k in keys], "u1"),
         "ends": np.array(ends, "<i8"),
-        "rules": rules.ravel(),
-        "lengths": rule_lengths(rules, vocabulary).astype("<i8"),
-        "symbols": symbols,
+        "rules": low_rules,
+        "rules_high": high_rules,
+        "lengths": lengths.astype(np.min_scalar_type(lengths.max(initial=0))),
+        "symbols": low_symbols,
+        "symbols_high": high_symbols,
     }
     head = json.dumps({"vocabulary": vocabulary, "arrays": [[n, a.dtype.str, a.size] for n, a in arrays.items()]})
     return b"".join([MAGIC, len(head).to_bytes(4, "little"), head.encode(), *(a.tobytes() for a in arrays.values())])
