@@ -70,6 +70,14 @@ def test_passages_of_earlier_documents_are_removed(docs, empty):
     assert rows_of(repeated_passages.remove(empty, repeated_passages.spans(empty))) == []
 
 
+def test_words_with_equal_hashes_are_told_apart(docs, monkeypatch):
+    weak = lambda text: np.array([len(word) for word in text.encode().split()], np.uint64)
+    monkeypatch.setattr(repeated_passages, "word_hashes", weak)
+    got = rows_of(repeated_passages.remove(docs, repeated_passages.spans(docs)).select("doc_id", "n_words", "n_removed"))
+    want = [(i, len(p), int(gone.sum())) for i, p, gone in repeated(sample_rows(), lambda t: t.encode().split(), 13)]
+    assert got == sorted(want, key=str)
+
+
 def test_span_sources_hold_the_same_words(docs):
     texts = {i: (t or "").split() for i, t, *_ in sample_rows()}
     spans = repeated_passages.spans(docs).where("doc_id <> 12 and source_id <> 12").collect()

@@ -1,9 +1,10 @@
 """Remove long passages that an earlier document already holds, by a compacted De Bruijn graph.
 
 Every run of ``window`` words that documents share is an edge of the graph; each edge remembers its
-source, the first place it starts at. Edges that always follow one another form a path, which is
-compacted to its two ends. A document's stretch along a path is one repeated span, and the path's
-source coordinates say where the same words stood first.
+source, the first place it starts at. Edges that always follow one another form a path and carry its
+label. A document's stretch along a path is one repeated span, and the source coordinates say where
+the same words stood first. Edges are hashes, so the words of each span are compared with those at
+its source.
 """
 
 from __future__ import annotations
@@ -57,6 +58,33 @@ def _edges(docs: DataFrame, window: int) -> DataFrame:
     return made
 
 
+def _words(text: str):
+    """The words of a text column, parted as in ``word_hashes``."""
+    return F.array_remove(F.split(text, r"[ \t\n\x0B\f\r]+"), "")
+
+
+def _same_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with ``same``: whether the words of a span are those at its source."""
+    size = F.col("stop") - F.col("start")
+    held = lambda start: F.array_join(F.slice(_words("text"), F.col(start) + 1, size), " ")
+    here = found.join(docs, "doc_id").select(*found.columns, held("start").alias("_here"))
+    there = here.join(docs.withColumnRenamed("doc_id", "source_id"), "source_id")
+    same = there.select(*found.columns, (F.col("_here") == held("source_start")).alias("same"))
+    return same.groupBy(*found.columns).agg(F.max("same").alias("same"))  # an id may have several rows
+
+
+def _compared(docs: DataFrame, window: int) -> DataFrame:
+    """The spans among ``docs``, one per window, found by the words themselves."""
+    starts = F.when(F.size("words") >= window, F.sequence(F.lit(0), F.size("words") - window))
+    cut = docs.select("doc_id", _words("text").alias("words")).select("doc_id", "words", F.explode(starts).alias("start")).select(
+        "doc_id", "start", F.slice("words", F.col("start") + 1, window).alias("words")
+    )
+    first = cut.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+    return cut.join(first, "words").where("source.doc_id < doc_id").select(
+        "doc_id", "start", (F.col("start") + window).alias("stop"), F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start")
+    )
+
+
 def spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """Spans of words in windows that also start in a document with a smaller id.
 
@@ -100,7 +128,15 @@ def spans(docs: DataFrame, window: int = 13) -> DataFrame:
         ), "passage_spans",
     )
     free(met)
-    return found
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    checked = keep(_same_words(texts, found), "passage_checked")
+    free(found)
+    good, wrong = checked.where("same").drop("same"), checked.where("not same")
+    if wrong.isEmpty():
+        return good
+    # Different words with one hash: whoever holds such words first is among these documents.
+    ids = wrong.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    return good.unionByName(keep(_compared(texts.join(ids, "doc_id", "left_semi"), window).select(good.columns), "passage_compared"))
 
 
 def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
