@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.llm.components import components
-from trendmood.llm.store import keep, mapped, read
+from trendmood.llm.store import keep, mapped, partitions, read
 from trendmood.session import ship_with_functions
 
 ship_with_functions(sys.modules[__name__])
@@ -60,7 +60,8 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
         raise ValueError("the distance must be even")
     masks = [sum(1 << bit for bit in bits) for size in range(distance // 2 + 1) for bits in combinations(range(64), size)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    met = prints.select("fingerprint").distinct().select(
+    # A fixed number of partitions, since each small row becomes very many.
+    met = prints.select("fingerprint").distinct().repartition(partitions(prints.sparkSession), "fingerprint").select(
         "fingerprint", F.explode(F.array(*map(F.lit, signed))).alias("mask")
     ).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"))
     hubs = keep(
