@@ -18,7 +18,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.llm.anchors import mix, run_hashes
@@ -29,9 +29,9 @@ from trendmood.session import ship_with_functions
 ship_with_functions(sys.modules[__name__])
 
 COORDINATES = 48
-#: Equal coordinates that a pair needs. Texts of similarity 0.85 have fewer once in 10^10 pairs.
-MATCHES = 22
-CROWD = 100  # texts of a posting list, beyond which shingles are joined instead
+#: Equal coordinates that a pair needs. Texts of similarity 0.85 have fewer once in 10^8 pairs.
+MATCHES = 25
+CROWD = 20  # texts of a posting list, beyond which shingles are joined instead
 CLASS = 1.04  # sets of one size class differ in size by up to so much
 HUB_ROWS = 1_000  # pairs of one hub that are compared in one place
 
@@ -104,46 +104,75 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return made
 
 
-def _met(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _met(posts: DataFrame, sets: DataFrame, percent: int, possible=None) -> DataFrame:
     """Links ``a``, ``b`` that connect the same texts as all links between texts with a common ``key``.
 
-    ``posts`` has ``key``, ``set_key`` and ``place``, the number of rarer keys that the text has.
+    ``posts`` has ``key``, ``set_key``, ``n_shingles`` and ``place``, the number of rarer keys that the text
+    has. ``possible`` says of two rows' sizes and places whether the texts may be similar enough.
     """
-    hubs = posts.groupBy("key").agg(F.min(F.struct("place", "set_key")).alias("_hub"), F.count("*").alias("_n")).where("_n > 1")
-    listed = keep(posts.join(hubs, "key").select("key", "set_key", F.col("_hub.set_key").alias("hub")), "minhash_lists")
-    star = _confirmed(listed.where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")), sets, percent)
+    row = F.struct("place", "set_key", "n_shingles")
+
+    def may(a: Column, b: Column) -> Column:
+        sizes = (100 * a.n_shingles >= percent * b.n_shingles) & (100 * b.n_shingles >= percent * a.n_shingles)
+        return sizes & possible(a, b) if possible else sizes
+
+    hubs = posts.groupBy("key").agg(F.min(row).alias("hub"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    listed = keep(posts.select("key", row.alias("own")).join(hubs, "key").where("own.set_key <> hub.set_key"), "minhash_lists")
+    star = listed.where(may(F.col("own"), F.col("hub"))).select(F.col("own.set_key").alias("a"), F.col("hub.set_key").alias("b"))
+    star = _confirmed(star, sets, percent)
     roots = components(star)
     named = lambda name, group: roots.select(F.col("node").alias(name), F.col("root").alias(group))
-    grouped = listed.join(named("set_key", "group"), "set_key", "left").join(named("hub", "hub_group"), "hub", "left").where("set_key <> hub")
-    apart = keep(grouped.select(
-        "key", "set_key", F.coalesce("group", "set_key").alias("group"), (F.coalesce("group", "set_key") != F.coalesce("hub_group", "hub")).alias("outside"),
-    ), "minhash_groups")
+    grouped = listed.select("key", "own", "own.set_key", F.col("hub.set_key").alias("hub")).join(named("set_key", "group"), "set_key", "left").join(named("hub", "_hub"), "hub", "left")
+    group, hub = F.coalesce("group", "set_key"), F.coalesce("_hub", "hub")
+    apart = keep(grouped.select("key", "own", group.alias("group"), (group != hub).alias("outside")), "minhash_groups")
     # A text that the hub did not connect is compared with those of the list that are in other groups.
-    out = apart.where("outside").select("key", F.col("set_key").alias("a"), F.col("group").alias("_a"))
-    other = apart.select("key", F.col("set_key").alias("b"), F.col("group").alias("_b"), "outside")
-    more = _confirmed(out.join(other, "key").where("_a <> _b and (a < b or not outside)").select("a", "b"), sets, percent)
+    pair = apart.where("outside").alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
+        & ((F.col("x.own.set_key") < F.col("y.own.set_key")) | ~F.col("y.outside")) & may(F.col("x.own"), F.col("y.own")))
+    more = _confirmed(pair.select(F.col("x.own.set_key").alias("a"), F.col("y.own.set_key").alias("b")), sets, percent)
     free(listed, apart)
     return star.unionByName(more)
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Posts of full sets for an exact join. Sets of ``a`` and ``b`` shingles that are similar enough share
-    at least ``percent / (100 + percent) * (a + b)`` of them. In one order by rarity, they hence share one of
-    the first few. How few depends on both sizes, so a key also names the two size classes."""
+    at least ``percent / (100 + percent) * (a + b)`` of them. In one order, rare shingles first, they hence share
+    one of the first few. How few depends on both sizes, so a key also names the two size classes."""
     share = percent / (100 + percent)
-    each = sets.select("set_key", "n_shingles", F.explode("items").alias("item"))
-    common = each.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = each.join(common, "item").groupBy("set_key", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("_found"))
-    size, place = F.col("n_shingles"), F.col("n_shingles") - F.size("_found") + F.col("_at")
-    least = lambda partner: F.ceil(share * (size + partner) - 1e-6)  # shingles shared with a set of that size
-    own, reach = F.floor(F.log(size.cast("double")) / math.log(CLASS)), math.ceil(math.log(100 / percent) / math.log(CLASS)) + 1
-    first = ranked.select("set_key", "n_shingles", "_found", own.alias("_own"), F.posexplode("_found").alias("_at", "_one")).select(
-        "set_key", "n_shingles", "_own", place.alias("place"), F.col("_one.item").alias("item")
-    ).where(F.col("place") <= size - least(size * percent / 100))
-    met = first.select("*", F.explode(F.sequence(F.col("_own") - reach, F.col("_own") + reach)).alias("_other"))
-    smallest = F.greatest(F.pow(F.lit(CLASS), F.col("_other")) * (1 - 1e-9), size * percent / 100)
-    return met.where(F.col("place") <= size - least(smallest)).select(
-        F.xxhash64("item", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("key"), "set_key", "place")
+    slots = 1 << 16  # shingles with one remainder are counted together, which is enough to tell common ones
+    seen = np.zeros(slots, np.int64)
+    for slot, n in sets.select(F.explode("items").alias("item")).groupBy(F.pmod("item", F.lit(slots)).alias("slot")).count().collect():
+        seen[slot] = n
+    reach = math.ceil(math.log(100 / percent) / math.log(CLASS)) + 1
+
+    def run(batches):
+        for batch in batches:
+            keys, rows, places = [], [], []
+            for at, found in enumerate(batch.column(2)):
+                items = found.values.to_numpy()
+                size, own = len(items), int(math.log(len(items)) / math.log(CLASS))
+                first = items[np.lexsort((items, seen[items % slots]))][: size - math.ceil(size * percent / 100 - 1e-6) + 1].view(np.uint64)
+                for other in range(max(own - reach, 0), own + reach + 1):
+                    smallest = max(CLASS**other * (1 - 1e-9), size * percent / 100)
+                    few = size - math.ceil(share * (size + smallest) - 1e-6) + 1
+                    if few > 0:
+                        pair = np.uint64(min(own, other) << 20 | max(own, other))
+                        keys.append(mix(first[:few] + mix(np.array([pair]))))
+                        places.append(np.arange(len(keys[-1])))
+                        rows.append(np.full(len(keys[-1]), at))
+            row = pa.array(np.concatenate(rows)) if rows else pa.array([], pa.int64())
+            flat = lambda parts: pa.array(np.concatenate(parts).view(np.int64)) if parts else pa.array([], pa.int64())
+            yield pa.RecordBatch.from_arrays([flat(keys), batch.column(0).take(row), batch.column(1).take(row), flat(places)], names=["key", "set_key", "n_shingles", "place"])
+
+    return sets.select("set_key", "n_shingles", "items").mapInArrow(run, "key long, set_key binary, n_shingles long, place long")
+
+
+def _early(percent: int):
+    """Whether two sets that first meet at these places can still share enough shingles."""
+    def possible(a: Column, b: Column) -> Column:
+        least = F.ceil(percent / (100 + percent) * (a.n_shingles + b.n_shingles) - 1e-6)
+        return (a.place <= a.n_shingles - least) & (b.place <= b.n_shingles - least)
+
+    return possible
 
 
 def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 85, crowd: int = CROWD) -> DataFrame:
@@ -155,14 +184,14 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = keep(_signed(docs, size, "signature"), "minhash_rows")
-    posts = rows.where("set_key is not null").select("set_key", "signature").dropDuplicates(["set_key"]).select("set_key", F.explode("signature").alias("key"))
+    posts = rows.where("set_key is not null").select("set_key", "n_shingles", "signature").dropDuplicates(["set_key"]).select("set_key", "n_shingles", F.explode("signature").alias("key"))
     posts = keep(posts, "minhash_posts")
     common = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # Coordinate-value pairs of one text only come first, then the rarer ones.
-    found = posts.join(common, "key").groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("_found")).where(F.size("_found") >= MATCHES)
+    found = posts.join(common, "key").groupBy("set_key", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("_found")).where(F.size("_found") >= MATCHES)
     first = keep(found.select(
-        "set_key", F.size("_found").alias("_n"), F.posexplode(F.slice("_found", F.lit(1), F.size("_found") - MATCHES + 1)).alias("_at", "_one")
-    ).select("set_key", (COORDINATES - F.col("_n") + F.col("_at")).cast("long").alias("place"), F.col("_one.key").alias("key"), F.col("_one.n").alias("n")), "minhash_first")
+        "set_key", "n_shingles", F.size("_found").alias("_n"), F.posexplode(F.slice("_found", F.lit(1), F.size("_found") - MATCHES + 1)).alias("_at", "_one")
+    ).select("set_key", "n_shingles", (COORDINATES - F.col("_n") + F.col("_at")).cast("long").alias("place"), F.col("_one.key").alias("key"), F.col("_one.n").alias("n")), "minhash_first")
     free(posts)
 
     able = first.select("set_key").distinct()
@@ -170,10 +199,10 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     again = _signed(docs.join(holders, docs["id"].eqNullSafe(F.col("_id")), "left_semi"), size, "items")
     sets = keep(again.join(able, "set_key", "left_semi").drop("id").dropDuplicates(["set_key"]), "minhash_sets")
 
-    links = _met(first.where(F.col("n") <= crowd).select("key", "set_key", "place"), sets, percent)
+    links = _met(first.where(F.col("n") <= crowd), sets, percent)
     crowded = sets.join(first.where(F.col("n") > crowd).select("set_key").distinct(), "set_key", "left_semi")
     if not crowded.isEmpty():
-        links = links.unionByName(_met(keep(_rarest_shingles(crowded, percent), "minhash_shingles"), sets, percent))
+        links = links.unionByName(_met(keep(_rarest_shingles(crowded, percent), "minhash_shingles"), sets, percent, _early(percent)))
     roots = components(links).select(F.col("node").alias("set_key"), "root")
 
     named = rows.groupBy("set_key").agg(F.min("id").alias("_first")).where("set_key is not null").join(roots, "set_key", "left").select(
