@@ -2,7 +2,9 @@
 
 The anchor of a window is the smallest hash among the short strings (grams) inside it. Equal windows
 have equal anchors, and neighbouring windows mostly share one, so asking which anchors more than
-one document has leaves few windows to compare in full.
+one document has leaves few windows to compare in full. Neighbouring windows with one anchor form a
+stretch. Only its place and a digest of its content are stored; the content is read again where
+different stretches share an anchor.
 """
 
 from __future__ import annotations
@@ -83,3 +85,67 @@ def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
     by_doc = keep(found.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared_anchors")
     free(found)
     return by_doc
+
+
+def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataFrame:
+    """``anchor``, ``key`` (digest of the content), ``doc_id``, ``start`` and ``windows`` (how many) of every
+    stretch whose anchor is in ``common``, the result of ``shared_anchors``.
+
+    ``cutter`` turns a text into its windows' anchors and the function that gives the content from one
+    window to before another. A stretch has ``longest`` windows at most.
+    """
+
+    def run(batches):
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                mine, content = cutter(text)
+                first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
+                pieces = -(np.diff(first, append=len(mine)) // -longest)
+                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                first = np.repeat(first, pieces) + piece * longest
+                last = np.append(first[1:], len(mine))
+                wanted = np.isin(mine[first], shared.values.to_numpy().view(np.uint64))
+                first, last = first[wanted], last[wanted]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(mine[first].view(np.int64)), pa.array([xxh3_128_digest(content(a, b)) for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
+                    pa.array(np.full(len(first), doc_id)), pa.array(first), pa.array(last - first),
+                ], names=["anchor", "key", "doc_id", "start", "windows"])
+
+    held = docs.join(common, "doc_id").select("doc_id", "text", "anchors")
+    return held.mapInArrow(run, "anchor long, key binary, doc_id long, start long, windows long")
+
+
+def different(found: DataFrame) -> DataFrame:
+    """One row per content: ``anchor``, ``key``, ``windows``, ``first`` (the smallest ``doc_id``), ``start`` (its
+    first place there), ``last`` (the largest ``doc_id``) and ``alone``, whether no other content has the anchor."""
+    each = keep(found.groupBy("anchor", "key").agg(F.min(F.struct("doc_id", "start", "windows")).alias("_source"), F.max("doc_id").alias("last")), "stretch_contents")
+    alone = each.groupBy("anchor").agg((F.count("*") == 1).alias("alone"))
+    made = keep(each.join(alone, "anchor").select(
+        "anchor", "key", "_source.windows", F.col("_source.doc_id").alias("first"), "_source.start", "last", "alone"), "stretches")
+    free(each)
+    return made
+
+
+def contents(docs: DataFrame, chosen: DataFrame, cutter) -> DataFrame:
+    """The rows of ``different`` with ``segment``, the content read again at its source."""
+
+    def run(batches):
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            for at in range(len(batch)):
+                rows = batch.column(1)[at].values
+                _, content = cutter(batch.column(0)[at].as_py())
+                start, windows = (rows.field(name).to_pylist() for name in ("start", "windows"))
+                made = [content(a, a + n) for a, n in zip(start, windows)]
+                # an id may have several rows with other texts
+                same = [xxh3_128_digest(one) == key for one, key in zip(made, rows.field("key").to_pylist())]
+                table = pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(made, pa.binary())], names=names)
+                yield table.filter(pa.array(same))
+
+    names = [*chosen.columns, "segment"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields) + ", segment binary"
+    by_doc = chosen.withColumn("doc_id", F.col("first")).groupBy("doc_id").agg(F.collect_list(F.struct(*chosen.columns)).alias("_rows"))
+    return docs.join(by_doc, "doc_id").select("text", "_rows").mapInArrow(run, schema).dropDuplicates(["anchor", "key"])

@@ -1,7 +1,7 @@
 """Remove long byte strings that an earlier document already holds, by a run-length index.
 
 Documents are compared in segments: stretches of windows with one anchor, cut into pieces where text
-repeats itself for long. Equal segments are merged first. What remains is indexed in small collections by the Burrows-Wheeler transform: where its
+repeats itself for long. Equal segments are merged first. Where an anchor has several, they are indexed in small collections by the Burrows-Wheeler transform: where its
 letters change from one run to the next, the common prefix of neighbouring suffixes is measured, and
 streaming through the text gives the match length of every other position from those samples.
 Windows in one unbroken chain of long matches are equal, and the earliest document among them is
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendmood.llm.anchors import least_of, mix, shared_anchors
+from trendmood.llm.anchors import contents, different, least_of, mix, shared_anchors, stretches
 from trendmood.llm.store import free, keep, partitions, read
 from trendmood.session import ship_with_functions
 
@@ -111,33 +111,12 @@ def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: in
     return found[fits]
 
 
-def _segments(docs: DataFrame, window: int) -> DataFrame:
-    """``anchor``, ``segment`` (bytes), ``key`` (their digest), ``doc_id``, ``start``, ``windows``
-    (how many): stretches of windows with one anchor that other documents have. Every window is in
-    one segment, so neighbouring segments share ``window - 1`` bytes."""
-    width = window - GRAM + 1
+def _cutter(window: int):
+    def cutter(text: str):
+        raw = text.encode()
+        return least_of(grams(text), window - GRAM + 1), lambda start, stop: raw[start : stop + window - 1]
 
-    def run(batches):
-        for batch in batches:
-            for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                mine = least_of(grams(text), width)
-                first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
-                pieces = -(np.diff(first, append=len(mine)) // -SEGMENT_WINDOWS)
-                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                first = np.repeat(first, pieces) + piece * SEGMENT_WINDOWS
-                last = np.append(first[1:], len(mine)) + window - 1
-                wanted = np.isin(mine[first], shared.values.to_numpy().view(np.uint64))
-                first, last, raw = first[wanted], last[wanted], text.encode()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(mine[first].view(np.int64)), pa.array([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
-                    pa.array(np.full(len(first), doc_id)), pa.array(first), pa.array(last - first - window + 1),
-                ], names=["anchor", "segment", "doc_id", "start", "windows"])
-
-    common = shared_anchors(docs, grams, width)
-    cut = docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(run, "anchor long, segment binary, doc_id long, start long, windows long")
-    made = keep(cut.withColumn("key", F.unhex(F.md5("segment"))), "byte_segments")
-    free(common)
-    return made
+    return cutter
 
 
 def _index_size(rows: pa.RecordBatch) -> int:
@@ -251,8 +230,13 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
     """``doc_id``, ``start`` and ``stop`` (not included) of bytes in strings of ``window`` bytes that also
     start in a document with a smaller id; rows of one document may overlap. ``docs`` has a long
     ``doc_id`` and ``text``; rows without an id neither have matches nor are sources."""
-    segments = _segments(docs, window)
-    distinct = keep(segments.groupBy("anchor", "segment", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "byte_distinct")
+    cutter = _cutter(window)
+    common = shared_anchors(docs, grams, window - GRAM + 1)
+    segments = keep(stretches(docs, common, cutter, SEGMENT_WINDOWS), "byte_segments")
+    free(common)
+    known = different(segments)
+    alone = known.where("alone and first < last").select("key", F.array("first").alias("earliest"))
+    distinct = keep(contents(docs, known.where("not alone").drop("alone"), cutter).select("anchor", "segment", "key", "first", "last"), "byte_distinct")
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum(F.length("segment") + 1).alias("bytes"))
     crowded = sizes.where((F.col("segments") > anchor_segments) | (F.col("bytes") > index_bytes)).select("anchor")
     crowded = keep(crowded, "byte_crowded")
@@ -260,8 +244,8 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
         found = _indexed(distinct, window, index_bytes)
     else:
         found = _indexed(distinct.join(crowded, "anchor", "left_anti"), window, index_bytes).unionByName(_grouped(distinct.join(crowded, "anchor"), window))
-    found = keep(found, "byte_earliest")
-    free(distinct)
+    found = keep(found.unionByName(alone), "byte_earliest")
+    free(distinct, known)
     made = keep(_cuts(segments.select("key", "doc_id", "start", "windows").join(found, "key"), window), "byte_matches")
     free(segments, found)
     return made

@@ -1,10 +1,10 @@
 """Remove long passages that an earlier document already holds, by a compacted De Bruijn graph.
 
-Every run of ``window`` words that documents share is an edge of the graph; each edge remembers its
-source, the first place it starts at. Edges that always follow one another form a path and carry its
-label. A document's stretch along a path is one repeated span, and the source coordinates say where
-the same words stood first. Edges are hashes, so the words of each span are compared with those at
-its source.
+Every run of ``window`` words that documents share is an edge of the graph. Edges that follow one another
+are kept as one path: its length, a digest of its words and its source, the first place where these
+words stand. Paths that may have edges in common are read again at their source and cut into edges. The
+edges meet in a Spark join, and those that go on together at one source become paths again. A document's
+stretch along a path is one repeated span.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendmood.llm.anchors import least_of, mix, run_hashes, shared_anchors
+from trendmood.llm.anchors import contents, different, least_of, run_hashes, shared_anchors, stretches
 from trendmood.llm.store import free, keep, mapped, read
 from trendmood.session import ship_with_functions
 
 ship_with_functions(sys.modules[__name__])
 
 GRAM = 5  # words of an anchor
+LONGEST_PATH = 840  # edges; most short periods divide it, so that text that repeats itself for long is cut alike
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -32,57 +33,33 @@ def word_hashes(text: str) -> np.ndarray:
     return np.array(list(map(xxh64_intdigest, text.encode().split())), np.uint64)
 
 
-def _edges(docs: DataFrame, window: int) -> DataFrame:
-    """``edge`` and ``check`` (two hashes of a window's words), ``doc_id``, ``pos`` and ``next`` (the
-    edge that follows, if it is shared too) of windows whose anchor other documents have."""
+def _cutter(window: int):
     gram = min(GRAM, window)
 
-    def run(batches):
-        for batch in batches:
-            for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                words = word_hashes(text)
-                mine = np.isin(least_of(run_hashes(words, gram), window - gram + 1), shared.values.to_numpy().view(np.uint64))
-                at = np.flatnonzero(mine)
-                edge = run_hashes(words, window)
-                check = run_hashes(mix(words), window)
-                after = np.append(mine[1:], False)[at]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(edge[at].view(np.int64)), pa.array(check[at].view(np.int64)), pa.array(np.full(len(at), doc_id)),
-                    pa.array(at.astype(np.int32)), pa.array(np.append(edge[1:], edge[:1])[at].view(np.int64), mask=~after),
-                ], names=["edge", "check", "doc_id", "pos", "next"])
-
-    common = shared_anchors(docs, lambda text: run_hashes(word_hashes(text), gram), window - gram + 1)
-    made = keep(docs.join(common, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        run, "edge long, check long, doc_id long, pos int, next long"), "passage_edges")
-    free(common)
-    return made
+    def cutter(text: str):
+        words = text.encode().split()
+        return least_of(run_hashes(word_hashes(text), gram), window - gram + 1), lambda start, stop: b" ".join(words[start : stop + window - 1])
 
+    return cutter
 
-def _words(text: str):
-    """The words of a text column, parted as in ``word_hashes``."""
-    return F.array_remove(F.split(text, r"[ \t\n\x0B\f\r]+"), "")
 
+def _edges(paths: DataFrame, window: int) -> DataFrame:
+    """``edge`` (a digest of its words), ``key`` of its path, ``offset`` in it and ``source``, the path's first place."""
 
-def _same_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``found`` with ``same``: whether the words of a span are those at its source."""
-    size = F.col("stop") - F.col("start")
-    held = lambda start: F.array_join(F.slice(_words("text"), F.col(start) + 1, size), " ")
-    here = found.join(docs, "doc_id").select(*found.columns, held("start").alias("_here"))
-    there = here.join(docs.withColumnRenamed("doc_id", "source_id"), "source_id")
-    same = there.select(*found.columns, (F.col("_here") == held("source_start")).alias("same"))
-    return same.groupBy(*found.columns).agg(F.max("same").alias("same"))  # an id may have several rows
+    def run(batches):
+        from xxhash import xxh3_128_digest
 
+        for batch in batches:
+            for at in range(len(batch)):
+                words = batch.column(1)[at].as_py().split(b" ")
+                edges = [xxh3_128_digest(b" ".join(words[i : i + window])) for i in range(len(words) - window + 1)]
+                row = pa.array(np.full(len(edges), at))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(edges, pa.binary()), batch.column(0).take(row), pa.array(np.arange(len(edges))), *(batch.column(i).take(row) for i in (2, 3)),
+                ], names=["edge", "key", "offset", "first", "start"])
 
-def _compared(docs: DataFrame, window: int) -> DataFrame:
-    """The spans among ``docs``, one per window, found by the words themselves."""
-    starts = F.when(F.size("words") >= window, F.sequence(F.lit(0), F.size("words") - window))
-    cut = docs.select("doc_id", _words("text").alias("words")).select("doc_id", "words", F.explode(starts).alias("start")).select(
-        "doc_id", "start", F.slice("words", F.col("start") + 1, window).alias("words")
-    )
-    first = cut.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("source"))
-    return cut.join(first, "words").where("source.doc_id < doc_id").select(
-        "doc_id", "start", (F.col("start") + window).alias("stop"), F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start")
-    )
+    made = paths.select("key", "segment", "first", "start").mapInArrow(run, "edge binary, key binary, offset long, first long, start long")
+    return made.select("edge", "key", "offset", F.struct("first", (F.col("start") + F.col("offset")).alias("start")).alias("source"))
 
 
 def spans(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -93,50 +70,27 @@ def spans(docs: DataFrame, window: int = 13) -> DataFrame:
     overlap. ``docs`` has a long ``doc_id`` and ``text``; rows without an id neither have spans nor
     are sources.
     """
-    edges = _edges(docs, window)
-    graph = keep(
-        edges.groupBy("edge", "check").agg(
-            F.min(F.struct("doc_id", "pos")).alias("source"), F.max("doc_id").alias("_last"),
-            F.min("next").alias("next"), F.max("next").alias("_other"),
-        ).where("source.doc_id < _last").select(
-            "edge", "check", "source.*", F.when(F.col("next") == F.col("_other"), F.col("next")).alias("next")
-        ), "passage_graph",
-    )
-    # An edge continues a path if it is the only successor of its only predecessor, and follows it
-    # at the source. All other edges start a path.
-    entered = graph.where("next is not null").groupBy("next").agg(F.count("*").alias("_in"), F.min(F.struct("doc_id", "pos")).alias("_from"))
-    inner = graph.join(entered.where("_in = 1").withColumnRenamed("next", "edge").select("edge", "_from"), "edge", "left")
-    follows = (F.col("_from.doc_id") == F.col("doc_id")) & (F.col("_from.pos") + 1 == F.col("pos"))
-    along = Window.partitionBy("doc_id").orderBy("pos")
-    paths = keep(inner.withColumn("_start", F.when(~F.coalesce(follows, F.lit(False)), F.col("pos"))).select(
-        "edge", "check", F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
-        F.last("_start", ignorenulls=True).over(along).alias("path"),
-    ), "passage_paths")
-    free(graph)
-    # A document's edges on one path whose positions advance with the source's make one span.
-    track = ["doc_id", "source_id", "path", (F.col("pos") - F.col("source_pos")).alias("shift")]
-    met = keep(
-        edges.select("edge", "check", "doc_id", "pos").join(paths, ["edge", "check"]).where("source_id < doc_id").select(*track, "pos"),
-        "passage_tracks",
-    )
-    free(edges, paths)
-    order = Window.partitionBy("doc_id", "source_id", "path", "shift").orderBy("pos")
-    runs = met.withColumn("run", F.col("pos") - F.row_number().over(order))
-    found = keep(
-        runs.groupBy("doc_id", "source_id", "path", "shift", "run").agg(F.min("pos").alias("start"), F.max("pos").alias("_end")).select(
-            "doc_id", "start", (F.col("_end") + window).alias("stop"), "source_id", (F.col("start") - F.col("shift")).alias("source_start")
-        ), "passage_spans",
-    )
-    free(met)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    checked = keep(_same_words(texts, found), "passage_checked")
-    free(found)
-    good, wrong = checked.where("same").drop("same"), checked.where("not same")
-    if wrong.isEmpty():
-        return good
-    # Different words with one hash: whoever holds such words first is among these documents.
-    ids = wrong.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    return good.unionByName(keep(_compared(texts.join(ids, "doc_id", "left_semi"), window).select(good.columns), "passage_compared"))
+    gram, cutter = min(GRAM, window), _cutter(window)
+    common = shared_anchors(docs, lambda text: run_hashes(word_hashes(text), gram), window - gram + 1)
+    walked = keep(stretches(docs, common, cutter, LONGEST_PATH), "passage_walks")
+    free(common)
+    known = different(walked)
+    whole = known.where("alone and first < last").select(
+        "key", F.lit(0).cast("long").alias("offset"), F.col("windows").alias("edges"), F.col("first").alias("source_id"), F.col("start").alias("source_start"))
+    edges = keep(_edges(contents(docs, known.where("not alone").drop("alone"), cutter), window), "passage_edges")
+    first = edges.groupBy("edge").agg(F.min("source").alias("source"))
+    met = edges.drop("source").join(first, "edge").select("key", "offset", "source.*", (F.col("source.start") - F.col("offset")).alias("shift"))
+    # Edges that follow one another both here and at one source make a path.
+    order = Window.partitionBy("key", "first", "shift").orderBy("offset")
+    joined = met.withColumn("run", F.col("offset") - F.row_number().over(order)).groupBy("key", "first", "shift", "run").agg(
+        F.min("offset").alias("offset"), F.count("*").alias("edges"), F.min("start").alias("source_start"))
+    paths = keep(joined.select("key", "offset", "edges", F.col("first").alias("source_id"), "source_start").unionByName(whole), "passage_paths")
+    free(known, edges)
+    start = F.col("start") + F.col("offset")
+    found = keep(walked.join(paths, "key").where("source_id < doc_id").select(
+        "doc_id", start.alias("start"), (start + F.col("edges") + window - 1).alias("stop"), "source_id", "source_start"), "passage_spans")
+    free(walked, paths)
+    return found
 
 
 def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
