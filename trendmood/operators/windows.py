@@ -35,6 +35,15 @@ def topic_sentiment(records: DataFrame, length: int = WINDOW_LENGTH, slide: int
     )
 
 
+def message_bursts(records: DataFrame, pause: int = WINDOW_LENGTH) -> DataFrame:
+    """Bursts of messages per title: a message at most ``pause`` seconds after the one before it goes on with its burst."""
+    burst = F.session_window("timestamp", f"{pause} seconds")  # a record exactly at the end still joins
+    return records.groupBy(burst, "title").agg(
+        F.min("timestamp").alias("burst_start"), F.max("timestamp").alias("burst_end"), F.count(F.lit(1)).alias("n_records"),
+        F.avg("sentiment_score").alias("avg_score"),
+    ).select("title", "burst_start", "burst_end", "n_records", "avg_score")
+
+
 def latest_window_bounds(as_of: str | dt.datetime, length: int = WINDOW_LENGTH,
                          slide: int = WINDOW_SLIDE) -> tuple[dt.datetime, dt.datetime]:
     """The last window that has ended at ``as_of``: its end is ``as_of`` floored to the slide."""

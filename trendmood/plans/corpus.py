@@ -128,6 +128,12 @@ def tokenize_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_runs(texts, "text", lexicon, "tokens")
 
 
+def segment_probable(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every distinct corpus text with Han runs cut into their most probable words."""
+    lexicon = read_table(spark, base_dir, "lexicon")
+    return segment_runs(distinct_texts(spark, base_dir), "text", lexicon, "tokens", probable=True)
+
+
 def prepare_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Service-cleaned, tokenised, all-letter text joined with spaces, per distinct text."""
     return distinct_texts(spark, base_dir).select("text", tx.prepared(F.col("text"), "service").alias("prepared"))

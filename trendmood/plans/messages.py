@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmood.functions import messages as msg
+from trendmood.functions.timefmt import floor_time
 from trendmood.operators import records as rc
 from trendmood.operators import windows as wn
 from trendmood.session import run_dir
@@ -114,6 +115,52 @@ def hourly_topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return wn.hourly_sentiment(decoded(spark, base_dir))
 
 
+def sentiment_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sentiment and message count by hour and topic, with subtotals per hour, per topic and overall.
+
+    A null hour or title means all of them. Subtotals add up the sums behind the finest rows, so every
+    message weighs the same and records are read once.
+    """
+    hour = floor_time(F.col("timestamp"), 3600).alias("hour_start")
+    sums = decoded(spark, base_dir).groupBy(hour, "title").agg(F.sum("sentiment_score").alias("total"), F.count(F.lit(1)).alias("n"))
+    return sums.cube("hour_start", "title").agg(F.sum("n").alias("n_records"), F.sum("total").alias("_total")).where("n_records > 0").select(
+        "hour_start", "title", "n_records", (F.col("_total") / F.col("n_records")).alias("avg_score"))
+
+
+# ---- hourly summaries -------------------------------------------------------------------------
+
+def hourly_summaries(records: DataFrame) -> DataFrame:
+    """One mergeable row per UTC hour: message count, a sketch of the titles and one of the scores."""
+    return records.groupBy(floor_time(F.col("timestamp"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.hll_sketch_agg("title", F.lit(14)).alias("titles"),
+        F.kll_sketch_agg_double("sentiment_score", F.lit(1000)).alias("scores"))
+
+
+def summarise_ranges(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """Every range of 1 to ``hours`` clock hours whose first and last hour have a summary, from those alone."""
+    hour = lambda start, n: start + F.make_interval(hours=n)
+    size = F.explode(F.sequence(F.lit(1), F.lit(hours)))
+    spans = summaries.select(F.col("hour_start").alias("range_start"), size.alias("_size")).withColumn("_last", hour(F.col("range_start"), F.col("_size") - 1))
+    whole = spans.join(summaries.select(F.col("hour_start").alias("_last")), "_last", "left_semi")
+    members = whole.select("range_start", "_size", F.explode(F.sequence(F.lit(0), F.col("_size") - 1)).alias("_at"))
+    held = members.withColumn("hour_start", hour(F.col("range_start"), F.col("_at"))).join(summaries, "hour_start")
+    merged = held.groupBy("range_start", "_size").agg(
+        F.sum("n_records").alias("n_records"), F.hll_union_agg("titles").alias("titles"), F.kll_merge_agg_double("scores").alias("scores"))
+    return merged.select(
+        "range_start", hour(F.col("range_start"), F.col("_size")).alias("range_end"), "n_records", F.hll_sketch_estimate("titles").alias("n_titles"),
+        *(F.kll_sketch_get_quantile_double("scores", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9))))
+
+
+def range_summary(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """How many topics were discussed and how scores were spread in any range of hours.
+
+    The hourly summaries are stored at ``path``; ranges are answered from them, without the records.
+    """
+    path = path or run_dir(spark, "hourly-summaries")
+    hourly_summaries(decoded(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return summarise_ranges(spark.read.parquet(path))
+
+
 # ---- audits -----------------------------------------------------------------------------------
 
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:

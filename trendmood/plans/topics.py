@@ -57,18 +57,23 @@ def retrain_impact(spark: SparkSession, base_dir: str, model_path: str | None =
         F.count_if((F.col("old") > 0.5) != (F.col("new") > 0.5)).alias("n_flipped"))
 
 
-def trending_spells(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Unbroken runs of hot lists that rank a topic, with the mood of its posts at both ends."""
+def ranked_lists(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Ranked entries as ``list`` (its time and page), ``title`` and ``rank``, and the lists' numbers in order."""
     ranked = materialize(
         hot_list(spark, base_dir).select(F.struct("fetched_at", "page_id").alias("list"), "title", "rank"), "ranked")
-    numbers = sorted_index(ranked.select("list").distinct(), "list", "list_no")
+    return ranked, sorted_index(ranked.select("list").distinct(), "list", "list_no")
+
+
+def trending_spells(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Unbroken runs of hot lists that rank a topic, with the mood of its posts at both ends."""
+    ranked, numbers = ranked_lists(spark, base_dir)
     moods = scored_topic_posts(spark, base_dir, model_path).groupBy(F.col("hot_page_id").alias("page_id"), "title").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment_score").alias("score"))
     entries = (
         ranked.groupBy("list", "title").agg(F.min("rank").alias("rank")).join(numbers, "list")
         .select("list_no", "list.*", "title", "rank").join(moods, ["page_id", "title"], "left")
     )
-    return spells(entries)
+    return spells(entries).drop("last_no")
 
 
 def spells(entries: DataFrame, block: int = 1 << 16) -> DataFrame:
@@ -97,7 +102,7 @@ def spells(entries: DataFrame, block: int = 1 << 16) -> DataFrame:
     return _joined(linked, "_inside", "_spell").select(
         "title", F.col("first.page_id").alias("first_page_id"), F.col("first.fetched_at").alias("first_seen"),
         F.col("last.fetched_at").alias("last_seen"), "n_lists", "best_rank", "n_posts",
-        F.col("first_mood.score").alias("first_score"), F.col("last_mood.score").alias("last_score"))
+        F.col("first_mood.score").alias("first_score"), F.col("last_mood.score").alias("last_score"), F.col("last.list_no").alias("last_no"))
 
 
 def _joined(parts: DataFrame, *keys: str) -> DataFrame:

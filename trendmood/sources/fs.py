@@ -41,3 +41,15 @@ def complete_versions(spark: SparkSession, path: str, marker: str) -> list[str]:
     """Sub-folders of ``path`` that hold ``marker`` (a file written last), newest name first."""
     names = [n for n in child_dirs(spark, path) if not n.startswith(("_", "."))]
     return [n for n in sorted(names, reverse=True) if exists(spark, f"{path}/{n}/{marker}")]
+
+
+def newest_version(spark: SparkSession, path: str, marker: str) -> str | None:
+    """The newest complete sub-folder of ``path``; older ones are not looked at."""
+    names = (n for n in reversed(child_dirs(spark, path)) if not n.startswith(("_", ".")))
+    return next((n for n in names if exists(spark, f"{path}/{n}/{marker}")), None)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -19,7 +19,7 @@ from trendmood.functions import messages as msg
 from trendmood.operators import windows as wn
 from trendmood.sources import messages as ms
 from trendmood.sources import snapshots as sn
-from trendmood.sources.fs import complete_versions
+from trendmood.sources.fs import delete, newest_version
 from trendmood.sources.tables import SCHEMAS
 
 LIVE_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_records long"
@@ -54,7 +54,7 @@ def record_stream(spark: SparkSession, path: str | None, file_name: str | None =
     return spread_stream(stream) if spread else stream
 
 
-def _run(writer, available_now: bool, trigger: str | None):
+def run_stream(writer, available_now: bool, trigger: str | None):
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -96,7 +96,7 @@ def land_records(stream: DataFrame, out: str, available_now: bool = True, trigge
         rows.writeStream.format("parquet").partitionBy("table", "hour")
         .option("checkpointLocation", f"{out}/_checkpoints/records").option("path", f"{out}/records")
     )
-    return _run(writer, available_now, trigger)
+    return run_stream(writer, available_now, trigger)
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
@@ -115,10 +115,8 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def latest_live(spark: SparkSession, live_dir: str) -> DataFrame:
     """The newest complete version of the live table."""
-    versions = complete_versions(spark, live_dir, "_SUCCESS")
-    if not versions:
-        return spark.createDataFrame([], LIVE_SCHEMA)
-    return spark.read.schema(LIVE_SCHEMA).parquet(f"{live_dir}/{versions[0]}")
+    newest = newest_version(spark, live_dir, "_SUCCESS")
+    return spark.read.schema(LIVE_SCHEMA).parquet(f"{live_dir}/{newest}") if newest else spark.createDataFrame([], LIVE_SCHEMA)
 
 
 def snapshot_latest_window(spark: SparkSession, live_dir: str, snapshot_dir: str,
@@ -142,22 +140,24 @@ def consume_to_memory(stream: DataFrame, name: str, out: str, available_now: boo
         sentiment.writeStream.outputMode("complete").format("memory").queryName(name)
         .option("checkpointLocation", f"{out}/_checkpoints/memory")
     )
-    return _run(writer, available_now, trigger)
+    return run_stream(writer, available_now, trigger)
 
 
 def consume(stream: DataFrame, out: str, live_name: str | None = "topic_sentiment",
             available_now: bool = True, trigger: str | None = None,
             snapshot_as_of: str | dt.datetime | None = None,
-            length: int = wn.WINDOW_LENGTH, slide: int = wn.WINDOW_SLIDE):
+            length: int = wn.WINDOW_LENGTH, slide: int = wn.WINDOW_SLIDE, keep_versions: int = 10):
     """The consumer job: decode, keep the sliding mean per (window, title) in complete mode.
 
     Each micro-batch writes the complete result as a new version of ``out/live``, publishes it as
     the global temporary view ``global_temp.<live_name>`` and writes a CSV snapshot of the latest
-    ended window to ``out/snapshots``.
+    ended window to ``out/snapshots``. Of the versions written since the start, the ``keep_versions``
+    newest stay, so that readers can finish with an older one.
     """
     records = ms.decoded_messages(stream)
     sentiment = wn.topic_sentiment(records, length, slide)
     live_dir, snap_dir = f"{out}/live", f"{out}/snapshots"
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         target = f"{live_dir}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
@@ -166,13 +166,27 @@ def consume(stream: DataFrame, out: str, live_name: str | None = "topic_sentimen
         if live_name:
             session.read.schema(LIVE_SCHEMA).parquet(target).createOrReplaceGlobalTempView(live_name)
         snapshot_latest_window(session, live_dir, snap_dir, snapshot_as_of)
+        written.append(target)
+        while len(written) > keep_versions:
+            delete(session, written.pop(0))
 
     writer = (
         sentiment.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out}/_checkpoints/live")
         .foreachBatch(publish)
     )
-    return _run(writer, available_now, trigger)
+    return run_stream(writer, available_now, trigger)
+
+
+def keep_bursts(stream: DataFrame, out: str, available_now: bool = True, trigger: str | None = None):
+    """Keep the bursts of messages on each topic in complete mode: every micro-batch writes all of them as a
+    new version of ``out/bursts``. Sessions stay open for late records, which may join two bursts."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{out}/bursts/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    found = wn.message_bursts(ms.decoded_messages(stream))
+    writer = found.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/_checkpoints/bursts").foreachBatch(publish)
+    return run_stream(writer, available_now, trigger)
 
 
 def watermarked(stream: DataFrame, out: str, delay: str = "2 minutes", available_now: bool = True,
@@ -186,20 +200,20 @@ def watermarked(stream: DataFrame, out: str, delay: str = "2 minutes", available
         sentiment.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{out}/_checkpoints/windows").option("path", f"{out}/windows")
     )
-    return _run(writer, available_now, trigger)
+    return run_stream(writer, available_now, trigger)
 
 
 def snapshot_clock(spark: SparkSession, live_dir: str, snapshot_dir: str, out: str,
-                   every: str = "10 seconds"):
+                   every: str = "10 seconds", as_of: str | dt.datetime | None = None):
     """Publish a snapshot every ``every`` of processing time, whether or not records arrive.
 
     A one-row-per-second ``rate`` stream is the clock: each micro-batch it triggers writes one
-    snapshot of the latest ended window as of that moment.
+    snapshot of the latest ended window as of that moment, or as of ``as_of``.
     """
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def tick(batch: DataFrame, batch_id: int) -> None:
-        snapshot_latest_window(batch.sparkSession, live_dir, snapshot_dir)
+        snapshot_latest_window(batch.sparkSession, live_dir, snapshot_dir, as_of)
 
     return (
         clock.writeStream.option("checkpointLocation", f"{out}/_checkpoints/clock")

@@ -19,22 +19,34 @@ from trendmood.operators.windows import topic_sentiment
 from trendmood.plans.messages import AS_OF
 from trendmood.plans.model import train_model
 from trendmood.plans.pages import _topics_with_url, saved_model
-from trendmood.session import run_dir
+from trendmood.session import materialize, run_dir
 from trendmood.sources import snapshots as sn
 from trendmood.sources import messages as ms
-from trendmood.sources.fs import complete_versions, exists
+from trendmood.sources.fs import complete_versions, newest_version
 from trendmood.streaming import consumer as cs
 from trendmood.streaming import scoring as sc
+from trendmood.streaming import topics as tp
 
 
 def topic_sentiment_stream(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """The consumer job: live 30 s / 10 s sliding mean per topic in complete mode, served as a
-    named table and snapshotted; returns the final live table."""
+    named table; returns the final live table. A clock writes a snapshot every ten seconds meanwhile."""
     out = out or run_dir(spark, "consumer")
-    cs.consume(cs.record_stream(spark, base_dir), out, snapshot_as_of=as_of)
+    clock = cs.snapshot_clock(spark, f"{out}/live", f"{out}/snapshots", out, as_of=as_of)
+    try:
+        cs.consume(cs.record_stream(spark, base_dir), out, snapshot_as_of=as_of)
+    finally:
+        clock.stop()
     return cs.latest_live(spark, f"{out}/live")
 
 
+def serve_topic_sentiment(spark: SparkSession, records: DataFrame, out: str, trigger: str = "10 seconds") -> list:
+    """The consumer as a service: keeps the live table up to date and writes a snapshot every ten seconds, also
+    while no records arrive. Returns the two running queries."""
+    clock = cs.snapshot_clock(spark, f"{out}/live", f"{out}/snapshots", out)
+    return [cs.consume(records, out, available_now=False, trigger=trigger), clock]
+
+
 def stream_watermark(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Sliding mean in append mode with a 2-minute watermark: each window is emitted once."""
     out = out or run_dir(spark, "watermarked")
@@ -62,12 +74,9 @@ def stream_score(spark: SparkSession, base_dir: str, out: str | None = None, mod
     """Score posts as search pages arrive, against the static hot list, with the saved model."""
     model = SentimentModel.load(spark, model_path or saved_model(spark, base_dir))
     out = out or run_dir(spark, "stream-score")
-    topics_path = f"{out}/topics"
-    if not exists(spark, f"{topics_path}/_SUCCESS"):
-        _topics_with_url(spark, base_dir).select(
-            F.col("page_id").alias("hot_page_id"), "row_pos", "sweep_id", "rank", "title", "url"
-        ).write.mode("overwrite").parquet(topics_path)
-    topics = spark.read.parquet(topics_path)
+    # read anew at each start, so that a restarted job knows the hot lists that came since
+    topics = materialize(_topics_with_url(spark, base_dir).select(
+        F.col("page_id").alias("hot_page_id"), "row_pos", "sweep_id", "rank", "title", "url"), "ranked-topics")
     sc.score_stream(sc.page_stream(spark, base_dir), topics, model, out)
     return sc.read_scored(spark, out)
 
@@ -85,3 +94,39 @@ def live_topic_sentiment(spark: SparkSession, base_dir: str, out: str | None = N
     hot, search = (sc.page_stream(spark, base_dir, f"{name}.parquet") for name in ("hot_pages", "search_pages"))
     sc.publish_stream(sc.topic_post_stream(hot, search), model, out)
     return topic_sentiment(ms.decoded_messages(sc.read_published(spark, out)))
+
+
+def message_bursts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Bursts of messages on each topic: when each began and ended, its messages and their mean score."""
+    out = out or run_dir(spark, "bursts")
+    cs.keep_bursts(cs.record_stream(spark, base_dir), out)
+    return spark.read.parquet(f"{out}/bursts/{newest_version(spark, f'{out}/bursts', '_SUCCESS')}")
+
+
+def mood_alerts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Alerts for topics whose mood turned or that fell silent, each sent once.
+
+    Arriving messages are added up first; blocks are judged when the stream is read to its end.
+    """
+    out = out or run_dir(spark, "mood-alerts")
+    tp.store_moods(cs.record_stream(spark, base_dir), out)
+    moods = tp.stored(spark, out, "moods", tp.BLOCK_SCHEMA)
+    return tp.report_once(tp.judge_moods(moods), out, "alerts", ["title", "block_start"])
+
+
+def missed_searches(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Ranked topics that got no search page within ten minutes of their hot list, each reported once."""
+    out = out or run_dir(spark, "missed-searches")
+    hot, search = (sc.page_stream(spark, base_dir, f"{name}.parquet") for name in ("hot_pages", "search_pages"))
+    tp.store_batches(tp.ranked_stream(hot), out, "ranked")
+    tp.store_batches(search.select("sweep_id", "url", "fetched_at"), out, "searches")
+    topics = tp.stored(spark, out, "ranked", tp.TOPIC_SCHEMA).drop("_batch")
+    found = tp.missed(topics, tp.stored(spark, out, "searches", tp.SEEN_SCHEMA).drop("_batch"))
+    return tp.report_once(found, out, "missed", ["hot_page_id", "row_pos"])
+
+
+def retry_free_sentiment(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The sliding mean per topic with retried messages counted once, kept in a stored table."""
+    out = out or run_dir(spark, "retry-free")
+    tp.keep_retry_free(cs.record_stream(spark, base_dir), out)
+    return tp.read_retry_free(spark, out)
