@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendmood.llm import centroids, minhash, resampling
+from trendmood.llm import centroids, metric_search, minhash, resampling, toxicity
 
 SCHEMA = "doc_id long, text string, n_words string, root int"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -148,3 +148,33 @@ def test_clusters_of_no_vectors_and_of_few(spark):
     two = spark.createDataFrame([(1, [0, 0]), (2, [9, 9])], "vec_id long, vector array<long>")
     found, held = centroids.cluster(two, 3, 2, F.col("vec_id"))
     assert sorted(map(tuple, found.collect())) == [(1, 0, 0), (2, 1, 0)] and held == [[0, 0], [9, 9]]
+
+
+def test_search_is_exact_for_large_components(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.randrange(-64_000_000, 64_000_000) for _ in range(8)]) for i in range(120)] + [(500, [64_000_000] * 8), (501, [64_000_000] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = metric_search.top_k(table, table.where("vec_id % 20 = 0"), 5).collect()
+    want = set()
+    for query, asked in rows:
+        if query % 20 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(asked, v)), i) for i, v in rows if i != query)[:5]
+            want |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)}
+    assert {tuple(r) for r in got} == want
+
+
+def test_hits_inside_harmless_phrases_do_not_count():
+    rng = random.Random(6)
+    lexicon = toxicity.Lexicon({" bad ": 1.0, " ba": 0.5, " ugly ": 2.0}, [" not bad ", " bad luck ", " ugly duck "])
+    hits = lexicon.matcher()
+    for _ in range(200):
+        text = toxicity.fold(" ".join(rng.choices(["bad", "not", "luck", "ugly", "duck", "bat"], k=12)))
+        phrases = [(at, at + len(p) - 1) for p in lexicon.harmless for at in range(len(text)) if text.startswith(p, at)]
+        want = {(at, at + len(w) - 1, w) for w in lexicon.weights for at in range(len(text)) if text.startswith(w, at)}
+        assert set(hits(text)) == {h for h in want if not any(a <= h[0] and h[1] <= b for a, b in phrases)}
+
+
+def test_equal_texts_with_both_labels_count_as_toxic(spark):
+    docs = spark.createDataFrame([(i, "same text", None, None) for i in range(30)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(30)], "doc_id long, quality int, toxic int")
+    assert [tuple(r) for r in toxicity.sample(docs, labels).collect()] == [("same text", 1)]

@@ -10,7 +10,7 @@ is left out as soon as the triangle inequality shows that it holds nothing bette
 from __future__ import annotations
 
 import sys
-from heapq import heappop, heappush
+from heapq import heappop, heappush, nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ TREE_ROWS = 16_384
 PAGE_ROWS = 256  # a page of more vectors is divided
 QUERY_ROWS = 2_048  # queries of one block
 _ROW_BITS = 20
+EXACT = 2.0**42  # scores up to this size fit into one number with a vector's place
 PAGE = np.dtype([("centre", "<i4"), ("start", "<i4"), ("stop", "<i4"), ("parent", "<i4"), ("radius", "<f8"), ("to_parent", "<f8")])
 
 
@@ -121,6 +122,15 @@ def search(ids: np.ndarray, vectors: np.ndarray, pages: np.ndarray, query_ids: n
     return query_ids[row], by_rank[len(ids) - 1 - (found & (1 << _ROW_BITS) - 1)], found >> _ROW_BITS
 
 
+def compare_all(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    """The same result for numbers too large for ``search``, from exact products with every vector."""
+    whole = lambda matrix: np.array([[int(x) for x in row] for row in matrix.tolist()], object).reshape(matrix.shape)
+    products, found = whole(queries) @ whole(vectors).T, []
+    for query, scores in zip(query_ids.tolist(), products.tolist()):
+        found += [(query, i, score) for score, i in nsmallest(k, ((-score, i) for score, i in zip(scores, ids.tolist()) if i != query))]
+    return [q for q, _, _ in found], [i for _, i, _ in found], [-score for _, _, score in found]
+
+
 def _matrix(rows: list[list[int]]) -> np.ndarray:
     """Rows of numbers as a matrix; shorter ones end with zeros."""
     made = np.zeros((len(rows), max(map(len, rows), default=0)))
@@ -132,8 +142,8 @@ def _matrix(rows: list[list[int]]) -> np.ndarray:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
-    Both tables have ``vec_id`` (long) and ``vector`` (array of whole numbers, whose products stay
-    within 42 bits). A vector never matches a query of its own id; equal rows count once; shorter
+    Both tables have ``vec_id`` (long) and ``vector`` (array of whole numbers, whose products fit into a
+    long). Vectors with products of over 42 bits are compared one by one. A vector never matches a query of its own id; equal rows count once; shorter
     vectors are taken to end with zeros. Rows that are null in either column take no part.
     """
     spark = vectors.sparkSession
@@ -168,8 +178,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 held = flat.reshape(len(ids), -1)
                 width = max(held.shape[1], asked.shape[1])
                 held, asked = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (held, asked))
-                found = search(ids, held, pages, rows.field("vec_id").to_numpy(), asked, k)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
+                asking = rows.field("vec_id").to_numpy()
+                longest = np.sqrt((held * held).sum(1).max(initial=0) * (asked * asked).sum(1).max(initial=0))
+                if longest < EXACT:
+                    found = search(ids, held, pages, asking, asked, k)
+                else:
+                    found = compare_all(ids, held, asking, asked, k)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["query_id", "vec_id", "score"])
 
     # Each block of the stated queries is sent to each tree.
     visits = trees.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks, 1) - 1))).alias("block")).join(blocks, "block")

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,6 @@ ship_with_functions(sys.modules[__name__])
 
 #: At most so many labelled texts are learnt from, the same ones on every run.
 SAMPLE_ROWS = 20_000
-#: At most so many entries, those with most evidence, make up the lexicon.
-LEXICON_ENTRIES = 5_000
 SHORTEST, LONGEST = 3, 12  # letters of a word beginning
 
 # Characters read as another: digits and signs used as letters, and letters of other alphabets
@@ -63,10 +63,12 @@ class Lexicon:
 
         def hits(folded: str) -> list[tuple[int, int, str]]:
             found = [(end - len(entry) + 1, end, entry) for end, entry in automaton.iter(folded)]
-            spared = [(start, end) for start, end, entry in found if entry not in weights]
+            spared = sorted((start, end) for start, end, entry in found if entry not in weights)
             found = [hit for hit in found if hit[2] in weights]
             if spared:
-                found = [hit for hit in found if not any(a <= hit[0] and hit[1] <= b for a, b in spared)]
+                starts, furthest = [start for start, _ in spared], list(accumulate((end for _, end in spared), max))
+                inside = lambda hit: (before := bisect_right(starts, hit[0])) and hit[1] <= furthest[before - 1]
+                found = [hit for hit in found if not inside(hit)]
             return found
 
         return hits
@@ -146,7 +148,7 @@ def learn(texts: DataFrame) -> Lexicon:
     def chosen(counts: DataFrame, for_toxic: bool) -> list:
         least = math.log(max(counts.count(), 1)) + 1
         scored = counts.withColumn("evidence", _evidence(F.col("toxic"), F.col("clean"), n_toxic, n_clean, for_toxic))
-        return scored.where(F.col("evidence") > least).orderBy(F.desc("evidence"), "term").limit(LEXICON_ENTRIES).collect()
+        return scored.where(F.col("evidence") > least).orderBy(F.desc("evidence"), "term").collect()
 
     counts = keep(_term_counts(for_terms, lambda: _beginnings).where(F.col("toxic") + F.col("clean") >= 3), "toxic_terms")
     odds = lambda r: math.log((r.toxic + 0.5) / (n_toxic + 1)) - math.log((r.clean + 0.5) / (n_clean + 1))
@@ -208,10 +210,10 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", out: str = "sco
 
 def sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``text`` and ``toxic`` of up to ``rows`` labelled documents outside the held-out fifth; equal
-    texts count once."""
+    texts count once, as toxic if one of them is marked so."""
     named = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     picked = named.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return keep(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["text"]), "toxic_sample")
+    return keep(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("text").agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "toxic_sample")
 
 
 def held_out(key: Column) -> Column:
