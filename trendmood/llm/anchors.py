@@ -99,7 +99,8 @@ def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataF
         from xxhash import xxh3_128_digest
 
         for batch in batches:
-            for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for at in range(len(batch)):  # one text at a time is held as a string
+                doc_id, text, shared = batch.column(0)[at].as_py(), batch.column(1)[at].as_py(), batch.column(2)[at]
                 mine, content = cutter(text)
                 first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
                 pieces = -(np.diff(first, append=len(mine)) // -longest)

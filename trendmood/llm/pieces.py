@@ -42,7 +42,7 @@ class PieceCache:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], split=split, join=b"".join,
-                 limit: int = 600_000, longest: int = 100):
+                 limit: int = 300_000, longest: int = 100):
         self.encode, self.split, self.join, self.limit, self.longest = encode, split, join, limit, longest
         self.known: dict = {}
 
