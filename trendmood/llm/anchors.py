@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmood.llm import pieces
 from trendmood.llm.store import free, keep
 from trendmood.session import ship_with_functions
 
 ship_with_functions(sys.modules[__name__])
+ship_with_functions(pieces)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,6 +74,7 @@ def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
     """
 
     def run(batches):
+        pieces.forget_worker_memory()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -103,9 +106,9 @@ def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataF
                 doc_id, text, shared = batch.column(0)[at].as_py(), batch.column(1)[at].as_py(), batch.column(2)[at]
                 mine, content = cutter(text)
                 first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
-                pieces = -(np.diff(first, append=len(mine)) // -longest)
-                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                first = np.repeat(first, pieces) + piece * longest
+                parts = -(np.diff(first, append=len(mine)) // -longest)
+                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                first = np.repeat(first, parts) + part * longest
                 last = np.append(first[1:], len(mine))
                 wanted = np.isin(mine[first], shared.values.to_numpy().view(np.uint64))
                 first, last = first[wanted], last[wanted]

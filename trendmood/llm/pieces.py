@@ -33,6 +33,11 @@ def worker_memory(name: str, make: Callable[[], object]):
     return getattr(kept, name)
 
 
+def forget_worker_memory() -> None:
+    """Drop what ``worker_memory`` keeps in this process, to make room for a job that needs much itself."""
+    sys.modules.pop("trendmood_worker_memory", None)
+
+
 class PieceCache:
     """Maps texts to the joined values of their pieces.
 
