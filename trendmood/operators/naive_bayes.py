@@ -171,7 +171,11 @@ def extend(model: SentimentModel, occurrences: DataFrame) -> SentimentModel:
 
 def fit_counts(counts: DataFrame, alpha: float = 1.0, profile: str = "service",
                lexicon: DataFrame | None = None) -> SentimentModel:
-    """Fit the model from the counts of ``class_counts``."""
+    """Fit the model from the counts of ``class_counts``.
+
+    Counts may be fractions, from documents that belong to a class by a share only. The model's tables
+    show such counts rounded; its probabilities are exact.
+    """
     spark = counts.sparkSession
     counts = materialize(counts, "model-counts")
     known = F.col("term").isNotNull()
@@ -191,8 +195,8 @@ def fit_counts(counts: DataFrame, alpha: float = 1.0, profile: str = "service",
     v, s0, s1 = totals.v, totals.s0 or 0, totals.s1 or 0
     n = n_docs0 + n_docs1
     priors = [
-        (0, n_docs0, s0, math.log(n_docs0 / n)),
-        (1, n_docs1, s1, math.log(n_docs1 / n)),
+        (0, round(n_docs0), round(s0), math.log(n_docs0 / n)),
+        (1, round(n_docs1), round(s1), math.log(n_docs1 / n)),
     ]
     denom0 = float(s0 + alpha * v)
     denom1 = float(s1 + alpha * v)
@@ -204,17 +208,49 @@ def fit_counts(counts: DataFrame, alpha: float = 1.0, profile: str = "service",
     terms = vocab_counts.select(
         "term",
         F.inline(F.array(
-            F.struct(F.lit(0).alias("label"), F.col("n0").alias("n"), log_prob("n0", denom0).alias("log_prob")),
-            F.struct(F.lit(1).alias("label"), F.col("n1").alias("n"), log_prob("n1", denom1).alias("log_prob")),
+            F.struct(F.lit(0).alias("label"), F.round("n0").cast("long").alias("n"), log_prob("n0", denom0).alias("log_prob")),
+            F.struct(F.lit(1).alias("label"), F.round("n1").cast("long").alias("n"), log_prob("n1", denom1).alias("log_prob")),
         )),
     )
     weights = vocab_counts.select(
         "term", (log_prob("n1", denom1) - log_prob("n0", denom0)).alias("weight")
     )
-    settings = {"profile": profile, "alpha": alpha, "vocabulary_size": v, "n_docs": n}
+    settings = {"profile": profile, "alpha": alpha, "vocabulary_size": v, "n_docs": round(n)}
     return SentimentModel(spark, priors, terms, weights, settings, lexicon)
 
 
+def cross_weights(occurrences: DataFrame, groups: int, alpha: float = 1.0) -> tuple[DataFrame, list[float], int]:
+    """For each of ``groups`` groups of documents, the model of all documents outside it.
+
+    ``occurrences`` has ``group, n0, n1, term``: a term's or marker's occurrence in a text that stands for ``n0``
+    documents of class 0 and ``n1`` of class 1. Returns a table of ``term`` with ``weight0``, ``weight1``, ... (null
+    where a model lacks the term), the models' biases, and the size of the whole vocabulary.
+    """
+    each = range(groups)
+    outside = lambda g, n: F.sum(F.when(F.col("group") != g, F.col(n)).otherwise(0)).alias(f"{n}_{g}")
+    counts = materialize(
+        occurrences.groupBy("term").agg(*(outside(g, n) for g in each for n in ("n0", "n1"))), "cross-counts")
+    known = F.col("term").isNotNull()
+    seen = lambda g: F.col(f"n0_{g}") + F.col(f"n1_{g}") > 0
+    totals = counts.groupBy(known.alias("known")).agg(
+        F.count(F.lit(1)).alias("v"), *(F.count_if(seen(g)).alias(f"v_{g}") for g in each),
+        *(F.sum(f"{n}_{g}").alias(f"{n}_{g}") for g in each for n in ("n0", "n1"))).collect()
+    docs = next((row for row in totals if not row.known), None)
+    terms = next((row for row in totals if row.known), None)
+    if docs is None or not all(docs[f"{n}_{g}"] for g in each for n in ("n0", "n1")):
+        raise ValueError("both classes need at least one training document outside every group")
+    biases = [math.log(docs[f"n1_{g}"] / docs[f"n0_{g}"]) for g in each]
+
+    def weight(g: int) -> Column:
+        if terms is None:
+            return F.lit(None).cast("double")
+        log_prob = lambda n: F.log((F.col(f"{n}_{g}") + alpha) / (terms[f"{n}_{g}"] + alpha * terms[f"v_{g}"]))
+        return F.when(seen(g), log_prob("n1") - log_prob("n0"))
+
+    weights = counts.where(known).select("term", *(weight(g).alias(f"weight{g}") for g in each))
+    return weights, biases, terms.v if terms else 0
+
+
 def score_terms(df: DataFrame, terms_col: str, weights: DataFrame, bias: float,
                 keep: list[str]) -> DataFrame:
     """Log-odds, score and predicted label for every row of ``df``."""
