@@ -7,6 +7,8 @@ tokens of its pieces in order. Words repeat, so most pieces cost one dictionary
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 import sys
 import types
@@ -35,7 +37,11 @@ def worker_memory(name: str, make: Callable[[], object]):
 
 def forget_worker_memory() -> None:
     """Drop what ``worker_memory`` keeps in this process, to make room for a job that needs much itself."""
-    sys.modules.pop("trendmood_worker_memory", None)
+    if sys.modules.pop("trendmood_worker_memory", None):
+        gc.collect()  # a coder and its pieces refer to each other
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+        if trim:
+            trim(0)
 
 
 class PieceCache:
