@@ -1,7 +1,9 @@
 """Corpus operators against brute-force versions on small tables with odd rows."""
 
+import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -277,23 +279,31 @@ def test_search_agrees_with_all_products(spark, monkeypatch):
     assert metric_search.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
-def test_token_counts_take_the_best_path(docs, empty):
+def test_token_counts_equal_those_of_a_unigram_tokenizer(docs, empty):
+    from tokenizers import Tokenizer
+    from tokenizers.models import Unigram
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    scores = unigram_counts.fit_scores(docs, path)
+    least = min(scores.values())
+    others = [("<unk>", least), *((f"<0x{byte:02X}>", least) for byte in range(256))]
+    library = Tokenizer(Unigram([*others, *scores.items()], unk_id=0, byte_fallback=True))
+    count = lambda text: len(library.encode((" " + text).replace(" ", "▁")).ids) if text else 0
+    got = unigram_counts.count_tokens(docs, scores).collect()
+    assert len(got) == len(sample_rows()) and [r.n_tokens for r in got] == [count(r.text) for r in got]
+    assert rows_of(unigram_counts.count_tokens(empty, scores)) == []
+
+
+def test_piece_scores_follow_their_share_of_all_tokens(docs, empty):
+    import sentencepiece
+
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
-    scores = unigram_counts.load_scores(path)
-    unknown = min(scores.values()) - 10
-
-    def best(text):
-        text = (" " + text).replace(" ", "▁") if text else ""
-        path = [(0.0, 0)]
-        for end in range(1, len(text) + 1):
-            options = [(path[-1][0] + unknown, path[-1][1] - len(text[end - 1].encode()))]
-            options += [(path[a][0] + scores[text[a:end]], path[a][1] - 1) for a in range(max(0, end - 20), end) if text[a:end] in scores]
-            path.append(max(options))
-        return -path[-1][1]
-
-    got = unigram_counts.count_tokens(docs, path).collect()
-    assert len(got) == len(sample_rows()) and all(r.n_tokens == best(r.text or "") for r in got)
-    assert rows_of(unigram_counts.count_tokens(empty, path)) == []
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=path)
+    counts = collections.Counter(p for _, t, *_ in sample_rows() for p in tokenizer.encode(t or "", out_type=str))
+    scores = unigram_counts.fit_scores(docs, path)
+    total = sum(counts[piece] + 1 for piece in scores)
+    assert scores == pytest.approx({piece: math.log((counts[piece] + 1) / total) for piece in scores})
+    assert set(unigram_counts.fit_scores(empty, path).values()) == {-math.log(len(scores))}
 
 
 def test_toxic_words_are_learnt_and_folded(spark, empty):

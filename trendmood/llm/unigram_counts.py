@@ -1,17 +1,23 @@
 """Token counts under a unigram model, without writing tokens out.
 
-The best way to cut a pre-token into vocabulary pieces is found by dynamic programming from its
+The model gives every piece of a vocabulary the logarithm of its share among all tokens of the corpus.
+The most probable way to cut a pre-token into pieces is found by dynamic programming from its
 start. Distinct pre-tokens are taken in sorted order, which walks their trie: scores of a prefix
 that many share are computed once, and each pre-token's count is kept at its end.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import sys
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmood.llm import pieces
 from trendmood.llm.store import mapped, read
@@ -24,13 +30,44 @@ SPACE = "▁"  # how vocabularies write a blank
 _PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
-def load_scores(path: str) -> dict[str, float]:
-    """Piece to score, from a sentencepiece model file; control and byte pieces are left out."""
-    import sentencepiece
+def fit_scores(docs: DataFrame, model_path: str, text: str = "text") -> dict[str, float]:
+    """Piece to log-probability, measured on every text of ``docs``.
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = (i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)))
-    return {model.id_to_piece(i): model.get_score(i) for i in plain}
+    ``model_path`` is a sentencepiece model file. Its own tokeniser cuts the texts, and each piece's
+    occurrences are counted, plus one, so that pieces the texts lack stay possible. Control and byte
+    pieces are left out. Without texts all pieces are equally likely.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    with open(model_path, "rb") as file:
+        stored = file.read()
+    model = docs.sparkSession.sparkContext.broadcast(stored)
+
+    def run(batches):
+        pieces.forget_worker_memory()
+        tokeniser = SentencePieceProcessor(model_proto=model.value)
+        blank = [tokeniser.piece_to_id(SPACE)]
+
+        def encode(pre_tokens: list[str]) -> list[bytes]:
+            # the tokeniser puts the first blank back itself, but not before an empty text
+            plain = [token[1:].replace(SPACE, " ") for token in pre_tokens]
+            return [array("I", ids or blank).tobytes() for ids in tokeniser.encode(plain, num_threads=1)]
+
+        ids_of = pieces.PieceCache(encode, split)
+        counts = np.zeros(tokeniser.vocab_size(), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                texts = [value or "" for value in batch.column(0).slice(at, 2000).to_pylist()]
+                counts += np.bincount(np.frombuffer(b"".join(ids_of(texts)), np.uintc), minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"id": found, "n": counts[found]})
+
+    counted = docs.select(text).mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    found = {row.id: row.n for row in counted.collect()}  # one row a piece at most
+    known = SentencePieceProcessor(model_proto=stored)
+    plain = [i for i in range(known.vocab_size()) if not (known.is_control(i) or known.is_byte(i) or known.is_unknown(i))]
+    total = sum(found.get(i, 0) + 1 for i in plain)
+    return {known.id_to_piece(i): math.log((found.get(i, 0) + 1) / total) for i in plain}
 
 
 class TrieCounter:
@@ -76,24 +113,23 @@ def split(text: str) -> list[str]:
     return _PRE_TOKEN.findall((" " + text).replace(" ", SPACE)) if text else []
 
 
-def count_tokens(docs: DataFrame, model_path: str, text: str = "text", out: str = "n_tokens") -> DataFrame:
-    """``docs`` with a long column ``out``: how many tokens ``text`` has. Null and empty texts have
-    none. An existing column of that name is replaced."""
-    scores = docs.sparkSession.sparkContext.broadcast(load_scores(model_path))
+def count_tokens(docs: DataFrame, scores: dict[str, float], text: str = "text", out: str = "n_tokens") -> DataFrame:
+    """``docs`` with a long column ``out``: how many tokens ``text`` has under the model ``scores``, as
+    ``fit_scores`` gives it. Null and empty texts have none. An existing column of that name is replaced."""
+    model, name = docs.sparkSession.sparkContext.broadcast(scores), f"unigram_counts {hash(frozenset(scores.items()))}"
 
     def make():
-        count = pieces.worker_memory(
-            f"unigram_counts {model_path}", lambda: pieces.PieceCache(TrieCounter(scores.value).counts, split, sum)
-        )
+        count = pieces.worker_memory(name, lambda: pieces.PieceCache(TrieCounter(model.value).counts, split, sum))
         return lambda texts: count([text or "" for text in texts])
 
     return mapped(docs, text, out, "long", make)
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """How many tokens each document has: ``doc_id`` and ``n_tokens``.
+    """How many tokens each document has, ``doc_id`` and ``n_tokens``, under a unigram model of all documents.
 
     ``tokenizers`` is the folder of vocabulary files, by default the one TOKENIZER_DIR names.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(read(spark, base_dir, "documents").select("doc_id", "text"), path).drop("text")
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, fit_scores(docs, path)).drop("text")
