@@ -188,6 +188,19 @@ def test_benchmark_passages_are_found(spark, docs, empty, monkeypatch, limit):
     assert {r[2] for r in rows_of(decontaminate.find(docs, table.limit(0)))} == {0}
 
 
+def test_only_the_rarest_shingles_meet_the_documents(spark, monkeypatch):
+    """Every word of the item is frequent but one, and the second item holds a word no document has."""
+    common = [f"w{i}" for i in range(9)]
+    item = " ".join([*common[:5], "rare", *common[5:]])
+    rows = [(i, " ".join(common * 3)) for i in range(20)] + [(20, f"so {item} it")]
+    joined = []
+    places = decontaminate._places
+    monkeypatch.setattr(decontaminate, "_places", lambda docs, shingles, *rest: joined.append(shingles.count()) or places(docs, shingles, *rest))
+    items = spark.createDataFrame([("a", item), ("b", " ".join([*common, "unseen"]))], "item_id string, text string")
+    got = decontaminate.find(spark.createDataFrame(rows, "doc_id long, text string"), items).where("n_hit > 0").collect()
+    assert joined == [1] and [tuple(r) for r in got] == [(20, 12, 10, ["a"])]
+
+
 def test_byte_bpe_agrees_with_tiktoken_and_round_trips(spark, docs, empty):
     import tiktoken
 

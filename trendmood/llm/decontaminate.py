@@ -3,7 +3,8 @@
 An item is cut into windows of consecutive words, and a document is contaminated where a whole
 window occurs in it. This is a set join with prefix filtering: each window is a set of word
 shingles, ordered by how rare they are in the documents, and a document that contains the window
-must contain its rarest shingle. Only places that hold such a shingle are compared word by word.
+must contain its rarest shingle. So shingles are counted first, only the rarest of each window are
+joined with the documents, and places that hold one are compared word by word.
 
 Everything is DataFrame work: no Python runs on the executors.
 """
@@ -58,6 +59,14 @@ def windows(items: DataFrame, item: str, text: str, length: int) -> DataFrame:
     ).distinct()
 
 
+def _rarity(docs: DataFrame, shingles: DataFrame, sizes: list[int]) -> DataFrame:
+    """``shingle`` and ``count``: how often each of ``shingles`` that occurs in ``docs`` does so."""
+    rows = _shingles(docs.select(words(F.col("text")).alias("words")), "words", sizes).select("shingle")
+    if shingles.count() <= BROADCAST_SHINGLES:
+        return rows.join(F.broadcast(shingles), "shingle").groupBy("shingle").count()
+    return rows.groupBy("shingle").count().join(shingles, "shingle", "left_semi")
+
+
 def _places(docs: DataFrame, shingles: DataFrame, sizes: list[int], length: int) -> DataFrame:
     """A row for each place in ``docs`` that holds one of ``shingles``, with the words around it,
     and one ``first`` row for each document, which may hold no shingle (null)."""
@@ -94,17 +103,18 @@ def find(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "te
             F.col("shingle").isNotNull() & (F.col("size") == F.least(F.size("window"), F.lit(SHINGLE)))
         ).select("window", "pos", "shingle"), "benchmark_shingles",
     )
-    places = keep(
-        _places(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), tokens.select("shingle").distinct(), sizes, length),
-        "benchmark_places",
-    )
-    found = places.where(F.col("shingle").isNotNull())
-    # The rarest shingle of each window is the prefix that a document must share.
-    counts = found.groupBy("shingle").count()
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    # The rarest shingle of each window is the prefix that a document must share. A window with a
+    # shingle that no document has occurs nowhere.
+    rarity = _rarity(texts, tokens.select("shingle").distinct(), sizes)
     order = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "pos")
-    prefix = tokens.join(counts, "shingle", "left").groupBy("window").agg(F.min(order).alias("rarest")).select(
-        "window", F.col("rarest.shingle").alias("shingle"), F.col("rarest.pos").alias("offset")
+    prefix = keep(
+        tokens.join(rarity, "shingle", "left").groupBy("window").agg(F.min(order).alias("rarest")).where("rarest.count > 0").select(
+            "window", F.col("rarest.shingle").alias("shingle"), F.col("rarest.pos").alias("offset")
+        ), "benchmark_prefixes",
     )
+    places = keep(_places(texts, prefix.select("shingle").distinct(), sizes, length), "benchmark_places")
+    found = places.where(F.col("shingle").isNotNull())
     start, size = F.col("pos") - F.col("offset"), F.size("window")
     hits = keep(
         found.join(prefix, "shingle")
