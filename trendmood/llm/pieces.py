@@ -14,6 +14,8 @@ import sys
 import types
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+
 _PIECE = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
 # White space beyond the four characters above, by any definition. Next to it a piece border may
 # fall inside a match of the split pattern, so a text that holds such a character stays whole.
@@ -35,13 +37,19 @@ def worker_memory(name: str, make: Callable[[], object]):
     return getattr(kept, name)
 
 
+def return_memory() -> None:
+    """Give the memory this process has freed back to the system; its allocators keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def forget_worker_memory() -> None:
     """Drop what ``worker_memory`` keeps in this process, to make room for a job that needs much itself."""
     if sys.modules.pop("trendmood_worker_memory", None):
         gc.collect()  # a coder and its pieces refer to each other
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
-        if trim:
-            trim(0)
+    return_memory()
 
 
 class PieceCache:

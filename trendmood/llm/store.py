@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from trendmood.session import materialize
+from trendmood.llm import pieces
+from trendmood.session import materialize, ship_with_functions
+
+ship_with_functions(pieces)
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -73,6 +76,8 @@ def mapped(df: DataFrame, source: str, target: str, kind: str, make: Callable[[]
                 batch = whole.slice(at, 2000)
                 made = pa.array(apply(batch.column(place).to_pylist()), arrow)
                 yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, target])
+                del batch, made
+                pieces.return_memory()
 
     return rest.mapInArrow(run, schema)
 
