@@ -144,6 +144,16 @@ def test_vectorize_keeps_documents_without_known_terms(spark, sf001):
     assert all((r.term is None) == (r.tf == 0) for r in rows)
 
 
+def test_term_counts_of_hand_made_files(spark, tmp_path):
+    lines = {"train_lines": ["1,1,good good day", "2,0,bad day the", "2,0,bad"], "test_lines": ["3,1,good new day day", "4,0,new"],
+             "stopword_lines": ["the"]}
+    for name, rows in lines.items():
+        spark.createDataFrame([(row,) for row in rows], "line string").write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = lambda df: {(int(r.doc_id), r.term, r.tf) for r in df.collect()}
+    assert counts(model.term_counts(spark, str(tmp_path))) == {(1, "good", 2), (1, "day", 1), (2, "bad", 2), (2, "day", 1)}
+    assert counts(model.vectorize(spark, str(tmp_path))) == {(3, "good", 1), (3, "day", 2), (4, None, 0)}
+
+
 def test_auc_agrees_with_mllib(spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 

@@ -23,6 +23,11 @@ def test_hot_list_rows():
     assert hp.numbered_rows(HOT) == [(1, "天气", "900"), (2, "advert", "5"), (3, "film & tv", "tv 750")]
 
 
+def test_rank_may_follow_another_ranked_element():
+    page = HOT.replace('<td class="td-01 ranktop">1</td>', '<td class="td-01 ranktop">new</td><td><i class="ranktop">1</i></td>')
+    assert hp.hot_rows(page) == hp.hot_rows(HOT)
+
+
 def test_pages_without_list_give_nothing():
     for page in [None, "", "<html><body>sign in</body></html>", "<div><table><tr><td>x", "<<<>>>&&&"]:
         assert hp.hot_rows(page) == [] and hp.lead_row(page) == [] and hp.numbered_rows(page) == []
@@ -68,6 +73,18 @@ def test_topic_posts_join_on_sweep_and_url(spark, sf01):
     assert kinds <= {"topic_without_page", "page_without_topic"}
 
 
+def test_topics_and_pages_without_each_other(spark, tmp_path):
+    url = lambda title: pages.SEARCH_PREFIX + urllib.parse.quote_plus(title, safe="") + pages.SEARCH_SUFFIX
+    at = dt.datetime(2025, 9, 1)
+    rows = {"hot_pages": [(1, 7, "/", 200, at, HOT)],
+            "search_pages": [(11, 7, url("天气"), 200, at, ""), (12, 7, url("stray"), 200, at, ""), (13, 8, url("no heat"), 200, at, "")]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, "page_id long, sweep_id long, url string, status int, fetched_at timestamp, html string").write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {(r.kind, r.sweep_id, r.page_id, r["rank"], r.title) for r in pages.unmatched_topics(spark, str(tmp_path)).collect()}
+    assert got == {("topic_without_page", 7, 1, 2, "film & tv"), ("topic_without_page", 7, 1, 3, "no heat"),
+                   ("page_without_topic", 7, 12, None, None), ("page_without_topic", 8, 13, None, None)}
+
+
 def _topic_rows(spark, rows):
     base = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
     return spark.createDataFrame(

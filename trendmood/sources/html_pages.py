@@ -162,7 +162,8 @@ def hot_rows(html: str | None) -> list[tuple]:
     """Ranked entries of a hot-list page: ``row_pos, rank, title, heat_text, href``.
 
     Candidates are the ``tr`` elements inside a ``tbody``, numbered in document order. A row is
-    kept when its first ``ranktop`` element holds an integer and a ``td-02`` element holds a link.
+    kept when a ``ranktop`` element holds an integer, the first of which is its rank, and a ``td-02``
+    element holds a link.
     """
     root = parse(html)
     if root is None:
@@ -173,10 +174,8 @@ def hot_rows(html: str | None) -> list[tuple]:
         if tr.tag != "tr" or not _has_ancestor(tr, "tbody"):
             continue
         pos += 1
-        rank_node = next((n for n in tr.descendants() if n.has_class("ranktop")), None)
-        if rank_node is None:
-            continue
-        rank = _int_text(rank_node.text())
+        ranks = (_int_text(n.text()) for n in tr.descendants() if n.has_class("ranktop"))
+        rank = next((rank for rank in ranks if rank is not None), None)
         if rank is None:
             continue
         link = _first_in_class(tr, "td-02", "a")
