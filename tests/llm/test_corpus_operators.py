@@ -16,6 +16,7 @@ from trendmood.llm import (
     byte_bpe, decontaminate, metric_search, repeated_bytes, repeated_passages, simhash, token_files, toxicity,
     unigram_counts, warc,
 )
+from trendmood.llm.anchors import shared_anchors
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 SCHEMA = "doc_id long, text string, start int, source string"
@@ -363,3 +364,18 @@ def test_pipeline_treats_rows_without_a_clear_id_as_documents(spark, tmp_path):
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, f"{a} {passage}"), (None, b), (6, f"{passage} {c}"), (6, c), (None, None)]
     assert made(corpus_pipeline.drop_contaminated, rows) == sorted([(None, b), (6, c), (None, None)], key=str)
+
+
+def test_shared_anchors_whatever_the_batches(spark):
+    rows = [(1, "a b c"), (2, "b c d"), (2, "b x"), (3, "d b"), (4, "e e"), (5, "f"), (5, "f"), (None, "e"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grams = lambda text: np.array([ord(word) for word in text.split()], np.uint64)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for size in (1, 2, 3, 100):
+            spark.conf.set(setting, size)
+            got = {row.doc_id: {chr(a) for a in row.anchors} for row in shared_anchors(docs, grams, 1).collect()}
+            assert got == {1: {"b", "c"}, 2: {"b", "c", "d"}, 3: {"b", "d"}}
+    finally:
+        spark.conf.set(setting, before)

@@ -82,12 +82,27 @@ def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), ids], names=["anchor", "doc_id"])
 
+    def shared(batches):
+        """Rows whose anchor has rows of several documents, from rows in the order of anchors."""
+        last, known = None, False  # a row of the last anchor, and whether several documents have it
+        for batch in batches:
+            if not len(batch):
+                continue
+            anchor, doc_id = (batch.column(i).to_numpy() for i in range(2))
+            if last:
+                anchor, doc_id = np.append(last[0], anchor), np.append(last[1], doc_id)
+            starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            several = np.minimum.reduceat(doc_id, starts) != np.maximum.reduceat(doc_id, starts)
+            several[0] |= known
+            told = np.repeat(several, np.diff(starts, append=len(anchor)))
+            told[0] &= not known  # that row was given with the batch before
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[told]), pa.array(doc_id[told])], names=["anchor", "doc_id"])
+            last, known = (anchor[-1], doc_id[-1]), bool(several[-1])
+
     ids = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    found = keep(ids.mapInArrow(run, "anchor long, doc_id long"), "anchors")
-    common = found.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).where("_a < _b").select("anchor")
-    by_doc = keep(found.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared_anchors")
-    free(found)
-    return by_doc
+    ordered = ids.mapInArrow(run, "anchor long, doc_id long").repartition("anchor").sortWithinPartitions("anchor")
+    common = ordered.mapInArrow(shared, "anchor long, doc_id long")
+    return keep(common.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared_anchors")
 
 
 def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataFrame:
