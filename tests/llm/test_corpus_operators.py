@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendmood.llm import (
-    byte_bpe, decontaminate, metric_search, repeated_bytes, repeated_passages, simhash, token_files, toxicity,
+    anchors, byte_bpe, decontaminate, metric_search, repeated_bytes, repeated_passages, simhash, token_files, toxicity,
     unigram_counts, warc,
 )
 from trendmood.llm.anchors import shared_anchors
+from trendmood.llm.store import keep
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 SCHEMA = "doc_id long, text string, start int, source string"
@@ -379,3 +380,15 @@ def test_shared_anchors_whatever_the_batches(spark):
             assert got == {1: {"b", "c"}, 2: {"b", "c", "d"}, 3: {"b", "d"}}
     finally:
         spark.conf.set(setting, before)
+
+
+def test_repeated_bytes_stores_no_copy_of_the_texts(spark, monkeypatch):
+    stored = []
+    for module in (anchors, repeated_bytes):
+        monkeypatch.setattr(module, "keep", lambda df, label: stored.append((label, df.columns)) or keep(df, label))
+    same, other = "0123456789" * 6, "abcdefghij" * 6
+    texts = [(1, same + "x" + other), (1, same + "x" + other), (2, same + "y" + other), (3, "z" + other)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {(row.doc_id, row.n_removed) for row in repeated_bytes.remove(docs, repeated_bytes.matches(docs)).collect()}
+    assert found == {(1, 0), (2, 120), (3, 60)}
+    assert not [label for label, columns in stored if "segment" in columns or columns == ["anchor", "doc_id"]]

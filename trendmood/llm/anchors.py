@@ -109,8 +109,8 @@ def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataF
     """``anchor``, ``key`` (digest of the content), ``doc_id``, ``start`` and ``windows`` (how many) of every
     stretch whose anchor is in ``common``, the result of ``shared_anchors``.
 
-    ``cutter`` turns a text into its windows' anchors and the function that gives the content from one
-    window to before another. A stretch has ``longest`` windows at most.
+    ``cutter`` turns a text into two functions: one gives its windows' anchors, the other the content from
+    one window to before another. A stretch has ``longest`` windows at most.
     """
 
     def run(batches):
@@ -119,7 +119,8 @@ def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataF
         for batch in batches:
             for at in range(len(batch)):  # one text at a time is held as a string
                 doc_id, text, shared = batch.column(0)[at].as_py(), batch.column(1)[at].as_py(), batch.column(2)[at]
-                mine, content = cutter(text)
+                anchors, content = cutter(text)
+                mine = anchors()
                 first = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
                 parts = -(np.diff(first, append=len(mine)) // -longest)
                 part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -148,7 +149,8 @@ def different(found: DataFrame) -> DataFrame:
 
 
 def contents(docs: DataFrame, chosen: DataFrame, cutter) -> DataFrame:
-    """The rows of ``different`` with ``segment``, the content read again at its source."""
+    """The rows of ``different`` with ``segment``, the content read again at its source. A row comes
+    several times if its source has several rows with the same text."""
 
     def run(batches):
         from xxhash import xxh3_128_digest
@@ -167,4 +169,4 @@ def contents(docs: DataFrame, chosen: DataFrame, cutter) -> DataFrame:
     names = [*chosen.columns, "segment"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields) + ", segment binary"
     by_doc = chosen.withColumn("doc_id", F.col("first")).groupBy("doc_id").agg(F.collect_list(F.struct(*chosen.columns)).alias("_rows"))
-    return docs.join(by_doc, "doc_id").select("text", "_rows").mapInArrow(run, schema).dropDuplicates(["anchor", "key"])
+    return docs.join(by_doc, "doc_id").select("text", "_rows").mapInArrow(run, schema)

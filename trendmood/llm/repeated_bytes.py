@@ -114,7 +114,7 @@ def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: in
 def _cutter(window: int):
     def cutter(text: str):
         raw = text.encode()
-        return least_of(grams(text), window - GRAM + 1), lambda start, stop: raw[start : stop + window - 1]
+        return lambda: least_of(grams(text), window - GRAM + 1), lambda start, stop: raw[start : stop + window - 1]
 
     return cutter
 
@@ -124,10 +124,21 @@ def _index_size(rows: pa.RecordBatch) -> int:
     return (pc.sum(pc.binary_length(rows.column("segment"))).as_py() or 0) + len(rows)
 
 
-def _indexed(distinct: DataFrame, window: int, index_bytes: int) -> DataFrame:
+def _once(batches):
+    """The rows, in the order of their keys, without those that have the key of the row before."""
+    before = None
+    for batch in batches:
+        if len(batch):
+            keys = batch.column("key")
+            new = [keys[0].as_py() != before, *pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_pylist()]
+            before = keys[-1].as_py()
+            yield batch if all(new) else batch.filter(pa.array(new))
+
+
+def _indexed(segments: DataFrame, window: int, index_bytes: int) -> DataFrame:
     """``key`` and ``earliest``: for each window of a segment the smallest document that has it, or
     one value if they are all the same. Segments that no later document has are left out. No anchor
-    may have more than ``index_bytes``."""
+    may have more than ``index_bytes``; segments that come several times count once."""
 
     def results(rows: pa.Table) -> pa.RecordBatch:
         anchor, first, last = (rows.column(name).to_numpy() for name in ("anchor", "first", "last"))
@@ -154,7 +165,7 @@ def _indexed(distinct: DataFrame, window: int, index_bytes: int) -> DataFrame:
 
     def run(batches):
         held, size = [], 0
-        for whole in batches:
+        for whole in _once(batches):
             for at in range(0, len(whole), 5000):
                 held.append(whole.slice(at, 5000))
                 size += _index_size(held[-1])
@@ -172,8 +183,8 @@ def _indexed(distinct: DataFrame, window: int, index_bytes: int) -> DataFrame:
         if held:
             yield results(pa.Table.from_batches(held))
 
-    ordered = distinct.select("anchor", "segment", "key", "first", "last").repartition(partitions(distinct.sparkSession), "anchor")
-    return ordered.sortWithinPartitions("anchor").mapInArrow(run, "key binary, earliest array<long>")
+    dealt = segments.select("anchor", "segment", "key", "first", "last").repartition(partitions(segments.sparkSession), "anchor")
+    return dealt.sortWithinPartitions("anchor", "key").mapInArrow(run, "key binary, earliest array<long>")
 
 
 def _grouped(distinct: DataFrame, window: int) -> DataFrame:
@@ -236,16 +247,19 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
     free(common)
     known = different(segments)
     alone = known.where("alone and first < last").select("key", F.array("first").alias("earliest"))
-    distinct = keep(contents(docs, known.where("not alone").drop("alone"), cutter).select("anchor", "segment", "key", "first", "last"), "byte_distinct")
-    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum(F.length("segment") + 1).alias("bytes"))
+    several = known.where("not alone").drop("alone")
+    sizes = several.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum(F.col("windows") + window).alias("bytes"))
     crowded = sizes.where((F.col("segments") > anchor_segments) | (F.col("bytes") > index_bytes)).select("anchor")
     crowded = keep(crowded, "byte_crowded")
     if crowded.isEmpty():
-        found = _indexed(distinct, window, index_bytes)
+        found = _indexed(contents(docs, several, cutter), window, index_bytes)
     else:
-        found = _indexed(distinct.join(crowded, "anchor", "left_anti"), window, index_bytes).unionByName(_grouped(distinct.join(crowded, "anchor"), window))
+        found = _indexed(contents(docs, several.join(crowded, "anchor", "left_anti"), cutter), window, index_bytes)
+        much = keep(contents(docs, several.join(crowded, "anchor"), cutter).dropDuplicates(["key"]), "byte_crowded_segments")
+        found = found.unionByName(_grouped(much, window))
+        crowded._kept_in += much._kept_in  # both are freed together
     found = keep(found.unionByName(alone), "byte_earliest")
-    free(distinct, known)
+    free(known, crowded)
     made = keep(_cuts(segments.select("key", "doc_id", "start", "windows").join(found, "key"), window), "byte_matches")
     free(segments, found)
     return made

@@ -38,7 +38,8 @@ def _cutter(window: int):
 
     def cutter(text: str):
         words = text.encode().split()
-        return least_of(run_hashes(word_hashes(text), gram), window - gram + 1), lambda start, stop: b" ".join(words[start : stop + window - 1])
+        anchors = lambda: least_of(run_hashes(word_hashes(text), gram), window - gram + 1)
+        return anchors, lambda start, stop: b" ".join(words[start : stop + window - 1])
 
     return cutter
 
@@ -77,7 +78,8 @@ def spans(docs: DataFrame, window: int = 13) -> DataFrame:
     known = different(walked)
     whole = known.where("alone and first < last").select(
         "key", F.lit(0).cast("long").alias("offset"), F.col("windows").alias("edges"), F.col("first").alias("source_id"), F.col("start").alias("source_start"))
-    edges = keep(_edges(contents(docs, known.where("not alone").drop("alone"), cutter), window), "passage_edges")
+    paths = contents(docs, known.where("not alone").drop("alone"), cutter).dropDuplicates(["anchor", "key"])
+    edges = keep(_edges(paths, window), "passage_edges")
     first = edges.groupBy("edge").agg(F.min("source").alias("source"))
     met = edges.drop("source").join(first, "edge").select("key", "offset", "source.*", (F.col("source.start") - F.col("offset")).alias("shift"))
     # Edges that follow one another both here and at one source make a path.
