@@ -145,3 +145,16 @@ def test_memory_sink_and_snapshot_clock(spark, sf001):
     assert len(complete_versions(spark, snaps, "_SUCCESS")) >= 2
     # the stored stream ended long ago, so the latest ended window as of now is empty
     assert sn.read_snapshot(spark, snaps).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    base = run_dir(spark, "tables")
+    for name in ("score_records", "hot_pages", "search_pages"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    cols = ["topic", "partition", "offset", "title", "sentiment_score"]
+    landed = _rows(jobs.land_score_records(spark, base), *cols)
+    assert landed and landed == _rows(messages.message_decode(spark, sf001), *cols)
+    cols = ["title", "burst_start", "burst_end", "n_records", "avg_score"]
+    assert _rows(jobs.message_bursts(spark, base), *cols) == _rows(jobs.message_bursts(spark, sf001), *cols)
+    cols = ["hot_page_id", "row_pos"]
+    assert _rows(jobs.missed_searches(spark, base), *cols) == _rows(jobs.missed_searches(spark, sf001), *cols)

@@ -20,7 +20,7 @@ from trendmood.operators import windows as wn
 from trendmood.sources import messages as ms
 from trendmood.sources import snapshots as sn
 from trendmood.sources.fs import delete, newest_version
-from trendmood.sources.tables import SCHEMAS
+from trendmood.sources.tables import SCHEMAS, stream_table
 
 LIVE_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_records long"
 
@@ -39,18 +39,16 @@ def record_stream(spark: SparkSession, path: str | None, file_name: str | None =
                   **options) -> DataFrame:
     """Score records as a stream: a Kafka topic (``fmt='kafka'``) or a folder of record files.
 
-    With ``file_name`` only files of that name in ``path`` are read, so a folder holding other
-    tables can serve as the source.
+    With ``file_name`` only the table of that name in ``path`` is read, be it one file or a folder of
+    files, so a folder holding other tables can serve as the source.
     """
     if fmt == "kafka":
         stream = ms.read_messages(spark, "kafka", stream=True, **options)
     else:
         reader = spark.readStream.schema(SCHEMAS["score_records"]).format(fmt)
-        if file_name:
-            reader = reader.option("pathGlobFilter", file_name)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.options(**options).load(path)
+        stream = stream_table(spark, reader.options(**options), path, file_name)
     return spread_stream(stream) if spread else stream
 
 

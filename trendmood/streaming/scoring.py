@@ -19,7 +19,7 @@ from trendmood.operators.naive_bayes import SentimentModel
 from trendmood.plans.pages import PUBLISHED_COLUMNS, extract, score_posts, search_url
 from trendmood.sources import messages as ms
 from trendmood.sources.fs import one_per_batch
-from trendmood.sources.tables import SCHEMAS
+from trendmood.sources.tables import SCHEMAS, stream_table
 
 PUBLISHED_SCHEMA = (
     "hot_page_id long, row_pos int, page_id long, post_pos int, sweep_id long, title string, "
@@ -33,11 +33,9 @@ def page_stream(spark: SparkSession, path: str, file_name: str | None = "search_
     cores for HTML extraction. With ``spread=False`` the micro-batch keeps the source's file
     splits, which saves the exchange when each batch already spans many files."""
     reader = spark.readStream.schema(SCHEMAS["search_pages"]).format("parquet")
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(path)
+    stream = stream_table(spark, reader, path, file_name)
     return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
