@@ -1,6 +1,9 @@
 import datetime as dt
+import gc
 import urllib.parse
+import weakref
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +141,21 @@ def test_published_scores_match_batch_scoring(spark, sf001):
     b = {(r.page_id, r.post_pos, r.hot_page_id, r.row_pos, round(r.sentiment_score, 9)) for r in again.collect()}
     assert a == b
     assert published.count() == pages.topic_posts(spark, sf001).count()
+
+
+def test_pages_are_read_in_blocks_and_freed():
+    tree = hp.parse("<table><tbody><tr><td>a</td></tr></tbody></table>")
+    gone = weakref.ref(tree)
+    gc.disable()
+    try:
+        del tree
+        assert gone() is None  # without waiting for the collector
+    finally:
+        gc.enable()
+    # a page made up for the test
+    page = '<table id="pl_top_realtimehot"><tbody><tr><td></td><td><a href="/x">t</a></td></tr></tbody></table>'
+    n = 2 * hp.BLOCK + 1
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [page] * (n - 1) + [None]})
+    audits = list(hp.mapper("audit", ("page_id",))(iter([pages])))
+    assert [len(batch) for batch in audits] == [hp.BLOCK, hp.BLOCK, 1]
+    assert [i for batch in audits for i in batch.column("page_id").to_pylist()] == list(range(n))

@@ -1,7 +1,7 @@
 """Jobs over stored crawl pages: hot-list entries, posts, crawl audits, topic history, and the
 producer job that scores every post of every ranked topic and publishes one message per post.
 
-HTML is read on the executors (``mapInPandas`` over the page table, only the needed columns
+HTML is read on the executors (``mapInArrow`` over the page table, only the needed columns
 selected first); everything after extraction -- joins, grouping, scoring -- is DataFrame work.
 """
 
@@ -28,9 +28,9 @@ SEARCH_SUFFIX = "%23&Refer=top"
 def extract(pages: DataFrame, kind: str, keys: tuple[str, ...]) -> DataFrame:
     """Run one HTML extractor over a page table on the executors."""
     ship_with_functions(hp)
-    _, _, fields_schema = hp.EXTRACTORS[kind]
+    _, fields_schema = hp.EXTRACTORS[kind]
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.select(*keys).schema.fields)
-    return pages.select(*keys, "html").mapInPandas(hp.mapper(kind, keys), f"{key_schema}, {fields_schema}")
+    return pages.select(*keys, "html").mapInArrow(hp.mapper(kind, keys), f"{key_schema}, {fields_schema}")
 
 
 def form_encode(text: Column) -> Column:
