@@ -179,3 +179,14 @@ def test_training_job_runs_twice_into_one_folder(spark, sf001):
     assert first == second
     reports = spark.read.parquet(f"{out}/runs/*/report/accuracy").collect()
     assert len(reports) == 2 and reports[0].accuracy == reports[1].accuracy
+
+
+def test_term_counts_move_texts_and_not_terms(spark, sf001, monkeypatch):
+    whole = sorted(model.term_counts(spark, sf001).collect())
+    monkeypatch.setattr(model, "COUNTED_BYTES", 1000)
+    counts = model.term_counts(spark, sf001)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(doc_id" in line]
+    assert len(dealt) == 1 and "term" not in dealt[0]
+    assert counts.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism  # more tasks for a larger table
+    assert sorted(counts.collect()) == whole

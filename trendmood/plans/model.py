@@ -18,11 +18,14 @@ from trendmood.operators import metrics as mt
 from trendmood.functions import text as tx
 from trendmood.operators.naive_bayes import SentimentModel, fit_occurrences
 from trendmood.operators.ordering import sorted_index
-from trendmood.plans.corpus import corpus_lines, documents, training_occurrences
+from trendmood.plans.corpus import corpus_lines, documents, stop_words, term_occurrences, training_occurrences
 from trendmood.session import materialize, run_dir
 from trendmood.sources import corpus as cp
-from trendmood.sources.tables import read_table
+from trendmood.sources.fs import stored_bytes
+from trendmood.sources.tables import read_table, table_path
 
+#: Stored training lines whose terms one task counts per document (some 35,000 lines).
+COUNTED_BYTES = 2 << 20
 PREDICT_COLUMNS = ["doc_id", "label", "log_odds", "score", "prediction"]
 
 
@@ -56,8 +59,15 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of each term in each training document (rows sharing an id add up)."""
-    occ = training_occurrences(spark, base_dir, keep=("doc_id",))
+    """Occurrences of each term in each training document (rows sharing an id add up).
+
+    Documents are dealt to tasks before they are split into terms, so that only their texts are moved. The
+    number of tasks follows the size of the table, and the counts that one task holds do not grow with it.
+    """
+    size = stored_bytes(spark, table_path(base_dir, "train_lines"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // COUNTED_BYTES))
+    docs = documents(spark, base_dir, "train").select("doc_id", "text").repartition(tasks, "doc_id")
+    occ = term_occurrences(docs, stop_words(spark, base_dir), keep=("doc_id",))
     return occ.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
