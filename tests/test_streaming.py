@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from trendmood.plans import messages, pages
 from trendmood.session import run_dir
 from trendmood.sources import snapshots as sn
+from trendmood.sources.tables import SCHEMAS
 from trendmood.streaming import consumer as cs
 from trendmood.streaming import jobs
 from trendmood.streaming import scoring as sc
@@ -158,3 +159,12 @@ def test_streams_read_tables_stored_as_folders(spark, sf001):
     assert _rows(jobs.message_bursts(spark, base), *cols) == _rows(jobs.message_bursts(spark, sf001), *cols)
     cols = ["hot_page_id", "row_pos"]
     assert _rows(jobs.missed_searches(spark, base), *cols) == _rows(jobs.missed_searches(spark, sf001), *cols)
+
+
+def test_tables_without_records_give_no_rows(spark, tmp_path):
+    (tmp_path / "no files" / "score_records.parquet").mkdir(parents=True)
+    spark.createDataFrame([], SCHEMAS["score_records"]).write.parquet(f"{tmp_path}/no rows/score_records.parquet")
+    for base in (f"{tmp_path}/no files", f"{tmp_path}/no rows"):
+        assert jobs.message_bursts(spark, base).columns == ["title", "burst_start", "burst_end", "n_records", "avg_score"]
+        assert jobs.message_bursts(spark, base).count() == 0
+        assert jobs.land_score_records(spark, base).count() == 0

@@ -23,6 +23,7 @@ from trendmood.sources.fs import delete, newest_version
 from trendmood.sources.tables import SCHEMAS, stream_table
 
 LIVE_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_records long"
+BURST_SCHEMA = "title string, burst_start timestamp, burst_end timestamp, n_records long, avg_score double"
 
 
 def spread_stream(stream: DataFrame) -> DataFrame:
@@ -63,6 +64,10 @@ def run_stream(writer, available_now: bool, trigger: str | None):
 # ---- landing ----------------------------------------------------------------------------------
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "timestamp", "title", "sentiment_score", "payload_time"]
+STORED_SCHEMA = (
+    "topic string, partition int, offset long, timestamp timestamp, title string, sentiment_score double, "
+    "payload_time string, status string, key binary, value binary, table string, hour string"
+)
 
 
 def hour_label(ts) -> F.Column:
@@ -99,12 +104,12 @@ def land_records(stream: DataFrame, out: str, available_now: bool = True, trigge
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     """The landed table: decoded records (partition ``hour`` kept for pruning by time)."""
-    return spark.read.parquet(f"{out}/records").where(F.col("table") == "landed")
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{out}/records").where(F.col("table") == "landed")
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The quarantine table: undecodable records with their status and raw bytes."""
-    return spark.read.parquet(f"{out}/records").where(F.col("table") == "quarantine").select(
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{out}/records").where(F.col("table") == "quarantine").select(
         "topic", "partition", "offset", "timestamp", "status", "key", "value", "hour"
     )
 
@@ -187,6 +192,12 @@ def keep_bursts(stream: DataFrame, out: str, available_now: bool = True, trigger
     return run_stream(writer, available_now, trigger)
 
 
+def read_bursts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete version of the bursts; no rows if no record has arrived yet."""
+    newest = newest_version(spark, f"{out}/bursts", "_SUCCESS")
+    return spark.read.schema(BURST_SCHEMA).parquet(f"{out}/bursts/{newest}") if newest else spark.createDataFrame([], BURST_SCHEMA)
+
+
 def watermarked(stream: DataFrame, out: str, delay: str = "2 minutes", available_now: bool = True,
                 trigger: str | None = None, length: int = wn.WINDOW_LENGTH, slide: int = wn.WINDOW_SLIDE):
     """Sliding mean in append mode: a window is written once, when the watermark (latest record

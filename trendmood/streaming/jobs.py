@@ -22,7 +22,7 @@ from trendmood.plans.pages import _topics_with_url, saved_model
 from trendmood.session import materialize, run_dir
 from trendmood.sources import snapshots as sn
 from trendmood.sources import messages as ms
-from trendmood.sources.fs import complete_versions, newest_version
+from trendmood.sources.fs import complete_versions
 from trendmood.streaming import consumer as cs
 from trendmood.streaming import scoring as sc
 from trendmood.streaming import topics as tp
@@ -100,7 +100,7 @@ def message_bursts(spark: SparkSession, base_dir: str, out: str | None = None) -
     """Bursts of messages on each topic: when each began and ended, its messages and their mean score."""
     out = out or run_dir(spark, "bursts")
     cs.keep_bursts(cs.record_stream(spark, base_dir), out)
-    return spark.read.parquet(f"{out}/bursts/{newest_version(spark, f'{out}/bursts', '_SUCCESS')}")
+    return cs.read_bursts(spark, out)
 
 
 def mood_alerts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
