@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import close
 from trendmood.operators import new_words as nw
-from trendmood.operators.naive_bayes import SentimentModel, cross_weights
+from trendmood.operators.naive_bayes import SentimentModel, cross_weights, fit_counts
 from trendmood.plans import corpus, learning, model, pages
 from trendmood.session import run_dir
 from trendmood.sources.tables import read_table
@@ -83,6 +83,25 @@ def test_adaptation_equals_plain_rounds(spark, sf001):
     assert close(right, max(r.accuracy for r in got))
 
 
+def test_adaptation_moves_terms_once(spark, sf001, monkeypatch):
+    """Learning from scored texts moves the scores to the terms, never the terms themselves."""
+    plans = []
+
+    def noted(counts):
+        plans.append(counts._jdf.queryExecution().executedPlan().toString())
+        return fit_counts(counts)
+
+    monkeypatch.setattr(learning, "fit_counts", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        learning.adapt_model(spark, sf001, rounds=1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"Exchange hashpartitioning\(text_no[^)]*\), ENSURE_REQUIREMENTS", plans[1])
+    assert len(plans) == 2 and len(moved) == 1
+
+
 def plain_steps(points):
     """The closest never falling function, by joining neighbours that fall."""
     labels = defaultdict(list)

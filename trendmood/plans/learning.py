@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +55,27 @@ def adapt_model(spark: SparkSession, base_dir: str, out: str | None = None, roun
     texts = posts.unionByName(documents(spark, base_dir, "test").select("label", "text"))
     texts = with_terms(texts, stop_words(spark, base_dir)).select(
         F.monotonically_increasing_id().alias("text_no"), "label", "terms")
-    texts = materialize(texts, "adaptation-texts")
+    # dealt by number once, so that no round moves the terms again; only scores and sums per term travel
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = materialize(texts, "adaptation-texts").repartition(parts, "text_no").persist(StorageLevel.DISK_ONLY)
     unlabelled = texts.where("label is null").select(
         "text_no", F.concat("terms", F.array(F.lit(None).cast("string"))).alias("terms"))
 
     shares = unlabelled.select("text_no", F.lit(0.0).alias("in0"), F.lit(0.0).alias("in1"))
     models, figures = [], []
-    for number in range(rounds + 1):
-        learnt = unlabelled.join(shares, "text_no").select("in0", "in1", F.explode("terms").alias("term")).groupBy("term").agg(
-            F.sum("in0").alias("n0"), F.sum("in1").alias("n1"), F.lit(0).cast("long").alias("n_other"))
-        counts = labelled.unionByName(learnt).groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n0", "n1", "n_other")))
-        model = fit_counts(counts)
-        scored = materialize(model.score(texts, "terms", ["text_no", "label"]), "adaptation-scores")
-        right = (F.col("prediction") == F.col("label")).cast("double")
-        figures.append((number, *scored.agg(F.avg(right), F.avg(F.when(F.col("label").isNull(), F.col("score")))).first()))
-        models.append(model)
-        shares = scored.where("label is null").select("text_no", (1 - F.col("score")).alias("in0"), F.col("score").alias("in1"))
+    try:
+        for number in range(rounds + 1):
+            learnt = unlabelled.join(shares, "text_no").select("in0", "in1", F.explode("terms").alias("term")).groupBy("term").agg(
+                F.sum("in0").alias("n0"), F.sum("in1").alias("n1"), F.lit(0).cast("long").alias("n_other"))
+            counts = labelled.unionByName(learnt).groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n0", "n1", "n_other")))
+            model = fit_counts(counts)
+            scored = materialize(model.score(texts, "terms", ["text_no", "label"]), "adaptation-scores")
+            right = (F.col("prediction") == F.col("label")).cast("double")
+            figures.append((number, *scored.agg(F.avg(right), F.avg(F.when(F.col("label").isNull(), F.col("score")))).first()))
+            models.append(model)
+            shares = scored.where("label is null").select("text_no", (1 - F.col("score")).alias("in0"), F.col("score").alias("in1"))
+    finally:
+        texts.unpersist()
     best = min(figures, key=lambda row: (-(row[1] or 0.0), row[0]))
     models[best[0]].save(out or run_dir(spark, "models-adapted"))
     return spark.createDataFrame(figures, "round int, accuracy double, mean_score double")
