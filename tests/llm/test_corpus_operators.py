@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,27 @@ def test_span_sources_hold_the_same_words(docs):
         assert texts[s.doc_id][s.start : s.stop] == texts[s.source_id][s.source_start : s.source_start + size]
 
 
+def test_edges_of_many_paths_are_sent_together(spark):
+    runs = []
+
+    class Paths:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            runs.append(run)
+            return self
+
+    repeated_passages._edges(Paths(), 3)
+    texts = ["a b c d", "b c d", "é x yy zzz w"] * 100
+    paths = {"key": [b"%d" % i for i in range(300)], "segment": [t.encode() for t in texts], "first": list(range(300)), "start": [7] * 300}
+    batches = list(runs[0](iter([pa.RecordBatch.from_pydict(paths)])))
+    digest = pytest.importorskip("xxhash").xxh3_128_digest
+    want = [(digest(" ".join(words[at : at + 3]).encode()), b"%d" % i, at, i, 7)
+            for i, words in enumerate(map(str.split, texts)) for at in range(len(words) - 2)]
+    assert len(batches) == 1 and [tuple(row.values()) for row in batches[0].to_pylist()] == want
+
+
 @pytest.mark.parametrize("anchor_segments", [8000, 1])
 def test_bytes_of_earlier_documents_are_removed(docs, empty, anchor_segments):
     found = repeated_bytes.matches(docs, anchor_segments=anchor_segments)

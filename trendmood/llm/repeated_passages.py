@@ -10,6 +10,7 @@ stretch along a path is one repeated span.
 from __future__ import annotations
 
 import sys
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +51,18 @@ def _edges(paths: DataFrame, window: int) -> DataFrame:
     def run(batches):
         from xxhash import xxh3_128_digest
 
-        for batch in batches:
-            for at in range(len(batch)):
-                words = batch.column(1)[at].as_py().split(b" ")
-                edges = [xxh3_128_digest(b" ".join(words[i : i + window])) for i in range(len(words) - window + 1)]
-                row = pa.array(np.full(len(edges), at))
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                edges, sizes = [], []
+                for segment in batch.column(1).to_pylist():
+                    starts = [0, *accumulate(len(word) + 1 for word in segment.split(b" "))]
+                    edges += [xxh3_128_digest(segment[a : b - 1]) for a, b in zip(starts, starts[window:])]
+                    sizes.append(len(starts) - window)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                offset = np.arange(len(edges)) - (np.cumsum(sizes) - sizes)[row]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(edges, pa.binary()), batch.column(0).take(row), pa.array(np.arange(len(edges))), *(batch.column(i).take(row) for i in (2, 3)),
+                    pa.array(edges, pa.binary()), batch.column(0).take(pa.array(row)), pa.array(offset), *(batch.column(i).take(pa.array(row)) for i in (2, 3)),
                 ], names=["edge", "key", "offset", "first", "start"])
 
     made = paths.select("key", "segment", "first", "start").mapInArrow(run, "edge binary, key binary, offset long, first long, start long")
