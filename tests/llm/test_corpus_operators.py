@@ -148,6 +148,22 @@ def test_one_anchor_may_have_more_text_than_an_index_holds(spark):
     assert got[0][2] == 0 and 3000 <= got[1][2] < 3030
 
 
+def test_anchors_share_small_indexes(spark, monkeypatch):
+    index = repeated_bytes.earliest
+
+    def checked(text, *others):
+        assert len(text) <= 1 << 16
+        return index(text, *others)
+
+    monkeypatch.setattr(repeated_bytes, "earliest", checked)
+    line = F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).substr(1, 90)
+    each = spark.range(12_000).select(F.col("id").alias("anchor"), line.alias("line"), F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long"))).alias("first"))
+    segments = each.withColumn("segment", F.concat("line", F.col("first").cast("string")).cast("binary")).select(
+        "anchor", "segment", F.unhex(F.md5("segment")).alias("key"), "first", F.col("first").alias("last"))
+    found = repeated_bytes._indexed(segments, 50, repeated_bytes.INDEX_BYTES)
+    assert rows_of(found.groupBy("earliest").count()) == [([0] * 41 + [1], 12_000)]
+
+
 def test_match_lengths_agree_with_direct_comparison():
     rng = random.Random(1)
     for _ in range(50):

@@ -26,7 +26,8 @@ from trendmood.session import ship_with_functions
 ship_with_functions(sys.modules[__name__])
 
 GRAM = 16  # bytes of an anchor
-INDEX_BYTES = 1 << 20  # text of one index; the windows of an anchor with more are grouped by Spark
+INDEX_BYTES = 1 << 20  # text of an anchor's index; the windows of an anchor with more are grouped by Spark
+SHARED_BYTES = 1 << 16  # text up to which anchors share an index: a small one fits in a processor's cache
 #: Segments of an anchor up to which they share an index; the windows of more are grouped by Spark.
 ANCHOR_SEGMENTS = 8_000
 #: Windows of the longest segment. Most short periods divide it, so pieces of one periodic run are equal.
@@ -163,20 +164,23 @@ def _indexed(segments: DataFrame, window: int, index_bytes: int) -> DataFrame:
         useful = pa.array(least < np.append(last[~many], last[many]))
         return pa.RecordBatch.from_arrays([pa.concat_arrays(keys).filter(useful), lists.filter(useful)], names=["key", "earliest"])
 
+    shared_bytes = min(index_bytes, SHARED_BYTES)
+
     def run(batches):
         held, size = [], 0
         for whole in _once(batches):
             for at in range(0, len(whole), 5000):
                 held.append(whole.slice(at, 5000))
                 size += _index_size(held[-1])
-                if size > index_bytes:  # index all but the last anchor, which may go on
+                if size > shared_bytes:  # index all but the last anchor, which may go on
                     rows = pa.Table.from_batches(held)
                     anchor = rows.column("anchor").to_numpy()
                     ends = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
                     total = np.append(0, np.cumsum(pc.binary_length(rows.column("segment")).to_numpy().astype(np.int64) + 1))
                     done = 0
-                    while len(ends) and done < ends[-1]:  # as many anchors as fit
-                        end = int(ends[np.searchsorted(total[ends], total[done] + index_bytes, "right") - 1])
+                    while len(ends) and done < ends[-1]:  # as many anchors as fit, but one at least
+                        fit = np.searchsorted(total[ends], total[done] + shared_bytes, "right") - 1
+                        end = int(ends[max(fit, np.searchsorted(ends, done, "right"))])
                         yield results(rows.slice(done, end - done))
                         done = end
                     held, size = rows.slice(done).to_batches(), int(total[-1] - total[done])
