@@ -164,6 +164,27 @@ def test_anchors_share_small_indexes(spark, monkeypatch):
     assert rows_of(found.groupBy("earliest").count()) == [([0] * 41 + [1], 12_000)]
 
 
+def test_short_common_strings_are_no_reason_to_compare(spark):
+    # Lines of made-up digits around a string of 16 bytes that all documents have; two have a whole line in common.
+    rng = random.Random(5)
+    line = lambda: "".join(rng.choices("0123456789abcdef", k=60))
+    same = line()
+    texts = ["".join(line() + "0123456789ABCDEF" for _ in range(30)) + (same if i in (3, 8) else "") for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = shared_anchors(docs, repeated_bytes.long_grams, 50 - repeated_bytes.GRAM + 1).collect()
+    assert {row.doc_id for row in common} == {3, 8}
+    got = rows_of(repeated_bytes.remove(docs, repeated_bytes.matches(docs)).where("n_removed > 0").select("doc_id", "n_removed"))
+    assert [i for i, _ in got] == [8] and 60 <= got[0][1] <= 80
+
+
+@pytest.mark.parametrize("size, batches", [(4 << 20, 1), (1, 300)])
+def test_rows_of_many_documents_are_sent_together(size, batches):
+    rows = [pa.RecordBatch.from_pydict({"key": [b"%d" % i, b"x"], "start": [i, 0]}) for i in range(300)]
+    got = list(anchors.together(iter(rows), size))
+    assert len(got) == batches and pa.Table.from_batches(got).equals(pa.Table.from_batches(rows))
+    assert list(anchors.together(iter([]))) == []
+
+
 def test_match_lengths_agree_with_direct_comparison():
     rng = random.Random(1)
     for _ in range(50):

@@ -66,6 +66,19 @@ def changes(values: np.ndarray) -> np.ndarray:
     return values[np.append(values[:1] == values[:1], values[1:] != values[:-1])]
 
 
+def together(batches, size: int = 4 << 20):
+    """The same rows in batches of about ``size`` bytes: a batch costs the same to send whatever it holds."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def shared_anchors(docs: DataFrame, grams, width: int) -> DataFrame:
     """``doc_id`` and ``anchors``: the anchors of each document that another document also has.
 
@@ -126,7 +139,8 @@ def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataF
                 part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
                 first = np.repeat(first, parts) + part * longest
                 last = np.append(first[1:], len(mine))
-                wanted = np.isin(mine[first], shared.values.to_numpy().view(np.uint64))
+                known = np.sort(shared.values.to_numpy().view(np.uint64))
+                wanted = known[np.minimum(np.searchsorted(known, mine[first]), len(known) - 1)] == mine[first]
                 first, last = first[wanted], last[wanted]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(mine[first].view(np.int64)), pa.array([xxh3_128_digest(content(a, b)) for a, b in zip(first.tolist(), last.tolist())], pa.binary()),
@@ -134,7 +148,7 @@ def stretches(docs: DataFrame, common: DataFrame, cutter, longest: int) -> DataF
                 ], names=["anchor", "key", "doc_id", "start", "windows"])
 
     held = docs.join(common, "doc_id").select("doc_id", "text", "anchors")
-    return held.mapInArrow(run, "anchor long, key binary, doc_id long, start long, windows long")
+    return held.mapInArrow(lambda batches: together(run(batches)), "anchor long, key binary, doc_id long, start long, windows long")
 
 
 def different(found: DataFrame) -> DataFrame:
@@ -169,4 +183,4 @@ def contents(docs: DataFrame, chosen: DataFrame, cutter) -> DataFrame:
     names = [*chosen.columns, "segment"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields) + ", segment binary"
     by_doc = chosen.withColumn("doc_id", F.col("first")).groupBy("doc_id").agg(F.collect_list(F.struct(*chosen.columns)).alias("_rows"))
-    return docs.join(by_doc, "doc_id").select("text", "_rows").mapInArrow(run, schema)
+    return docs.join(by_doc, "doc_id").select("text", "_rows").mapInArrow(lambda batches: together(run(batches)), schema)

@@ -25,7 +25,7 @@ from trendmood.session import ship_with_functions
 
 ship_with_functions(sys.modules[__name__])
 
-GRAM = 16  # bytes of an anchor
+GRAM = 24  # bytes of an anchor; shorter strings are often shared by documents that have no window in common
 INDEX_BYTES = 1 << 20  # text of an anchor's index; the windows of an anchor with more are grouped by Spark
 SHARED_BYTES = 1 << 16  # text up to which anchors share an index: a small one fits in a processor's cache
 #: Segments of an anchor up to which they share an index; the windows of more are grouped by Spark.
@@ -38,12 +38,18 @@ _BITS = 21  # positions of an index fit in so many bits, so three numbers fit in
 def grams(text: str) -> np.ndarray:
     """A hash of every run of 16 bytes, read as two 64-bit numbers."""
     raw = text.encode()
-    if len(raw) < GRAM:
+    if len(raw) < 16:
         return np.zeros(0, np.uint64)
     eight = np.ascontiguousarray(np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)))
     return mix(mix(eight[:-8]) + eight[8:])
 
 
+def long_grams(text: str) -> np.ndarray:
+    """A hash of every run of ``GRAM`` bytes, from those of the two runs of 16 bytes at its ends."""
+    parts, apart = grams(text), GRAM - 16
+    return mix(mix(parts[:-apart]) + parts[apart:])
+
+
 def suffix_ranks(text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
     """The suffixes of ``text`` (values from 0 to 256) in order, and for 4, 8, 16 ... characters the
     rank of each position among all strings of that length."""
@@ -115,7 +121,7 @@ def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: in
 def _cutter(window: int):
     def cutter(text: str):
         raw = text.encode()
-        return lambda: least_of(grams(text), window - GRAM + 1), lambda start, stop: raw[start : stop + window - 1]
+        return lambda: least_of(long_grams(text), window - GRAM + 1), lambda start, stop: raw[start : stop + window - 1]
 
     return cutter
 
@@ -246,7 +252,7 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
     start in a document with a smaller id; rows of one document may overlap. ``docs`` has a long
     ``doc_id`` and ``text``; rows without an id neither have matches nor are sources."""
     cutter = _cutter(window)
-    common = shared_anchors(docs, grams, window - GRAM + 1)
+    common = shared_anchors(docs, long_grams, window - GRAM + 1)
     segments = keep(stretches(docs, common, cutter, SEGMENT_WINDOWS), "byte_segments")
     free(common)
     known = different(segments)
