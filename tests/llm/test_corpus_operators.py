@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendmood.llm import (
-    anchors, byte_bpe, decontaminate, metric_search, repeated_bytes, repeated_passages, simhash, token_files, toxicity,
-    unigram_counts, warc,
+    anchors, byte_bpe, decontaminate, metric_search, pieces, repeated_bytes, repeated_passages, simhash, token_files,
+    toxicity, unigram_counts, warc,
 )
 from trendmood.llm.anchors import shared_anchors
 from trendmood.llm.store import keep
@@ -177,6 +177,12 @@ def test_short_common_strings_are_no_reason_to_compare(spark):
     assert [i for i, _ in got] == [8] and 60 <= got[0][1] <= 80
 
 
+@pytest.mark.parametrize("window", [16, 20])
+def test_windows_may_be_shorter_than_an_anchor(docs, window):
+    got = rows_of(repeated_bytes.remove(docs, repeated_bytes.matches(docs, window)).select("doc_id", "n_removed"))
+    assert got == sorted([(i, int(gone.sum())) for i, _, gone in repeated(sample_rows(), str.encode, window)], key=str)
+
+
 @pytest.mark.parametrize("size, batches", [(4 << 20, 1), (1, 300)])
 def test_rows_of_many_documents_are_sent_together(size, batches):
     rows = [pa.RecordBatch.from_pydict({"key": [b"%d" % i, b"x"], "start": [i, 0]}) for i in range(300)]
@@ -304,6 +310,44 @@ def test_token_files_round_trip(docs, empty):
     assert rows_of(token_files.read(token_files.write(empty, path))) == []
 
 
+@pytest.mark.parametrize("name, most", [("byte_bpe_50k.json", 10), ("word_bpe_49k.json", 10_000)])
+def test_new_pieces_are_encoded_in_few_texts(monkeypatch, name, most):
+    import tokenizers
+
+    with open(os.path.join(TOKENIZERS, name), encoding="utf-8") as file:
+        content = file.read()
+    plain = tokenizers.Tokenizer.from_str(content)
+    plain.encode_special_tokens = True
+    sent = []
+
+    class Counted:
+        def from_str(content):
+            return Counted()
+
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcé好'.,1<|>", k=rng.randrange(1, 9))) for _ in range(300)) + end for end in ("", " ", "\n\n", "<|endoftext|>", "\xa0")]
+    encode, size = token_files._tokenizer(content)
+    split = [texts[:1], ["", " ", "a", " \n a"], texts[1:]]
+    assert [np.frombuffer(ids, "<u4").tolist() for part in split for ids in encode(part)] == [
+        [i for piece in pieces.split(text) for i in plain.encode(piece, add_special_tokens=False).ids] for part in split for text in part]
+    assert size == plain.get_vocab_size() and len(sent) <= most + 2 * len(texts)
+
+
+def test_a_full_memory_of_pieces_keeps_those_in_use():
+    asked = []
+    cache = pieces.PieceCache(lambda new: [asked.append(piece) or piece.encode() for piece in new], limit=5)
+    assert cache(["a b c d"]) + cache(["a b e f"]) + cache(["e f g"]) == [b"a b c d", b"a b e f", b"e f g"]
+    assert sorted(asked) == sorted(["a", " b", " c", " d", " e", " f", "e", " g"]) and len(cache.known) <= 5
+
+
 def test_any_range_of_a_shard_decodes():
     rng = np.random.default_rng(1)
     ids = np.concatenate([np.tile(rng.integers(0, 50, 300), 20), np.zeros(99, int), rng.integers(0, 50_000, 500)])

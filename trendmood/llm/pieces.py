@@ -72,8 +72,9 @@ class PieceCache:
             used = set().union(*parts)
             new = list(used.difference(known))
             if len(known) + len(new) > self.limit:
+                still = {piece: known[piece] for piece in used.intersection(known)}
                 known.clear()
-                new = list(used)
+                known.update(still)
             known.update(zip(new, self.encode(new)))
             made += [self.join(map(known.__getitem__, part)) for part in parts]
             for piece in new:

@@ -44,10 +44,10 @@ def grams(text: str) -> np.ndarray:
     return mix(mix(eight[:-8]) + eight[8:])
 
 
-def long_grams(text: str) -> np.ndarray:
-    """A hash of every run of ``GRAM`` bytes, from those of the two runs of 16 bytes at its ends."""
-    parts, apart = grams(text), GRAM - 16
-    return mix(mix(parts[:-apart]) + parts[apart:])
+def long_grams(text: str, size: int = GRAM) -> np.ndarray:
+    """A hash of every run of ``size`` bytes (16 to 32), from those of the two runs of 16 bytes at its ends."""
+    parts, apart = grams(text), size - 16
+    return mix(mix(parts[: max(len(parts) - apart, 0)]) + parts[apart:])
 
 
 def suffix_ranks(text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
@@ -119,9 +119,11 @@ def earliest(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: in
 
 
 def _cutter(window: int):
+    gram = min(GRAM, window)
+
     def cutter(text: str):
         raw = text.encode()
-        return lambda: least_of(long_grams(text), window - GRAM + 1), lambda start, stop: raw[start : stop + window - 1]
+        return lambda: least_of(long_grams(text, gram), window - gram + 1), lambda start, stop: raw[start : stop + window - 1]
 
     return cutter
 
@@ -251,8 +253,8 @@ def matches(docs: DataFrame, window: int = 50, anchor_segments: int = ANCHOR_SEG
     """``doc_id``, ``start`` and ``stop`` (not included) of bytes in strings of ``window`` bytes that also
     start in a document with a smaller id; rows of one document may overlap. ``docs`` has a long
     ``doc_id`` and ``text``; rows without an id neither have matches nor are sources."""
-    cutter = _cutter(window)
-    common = shared_anchors(docs, long_grams, window - GRAM + 1)
+    gram, cutter = min(GRAM, window), _cutter(window)
+    common = shared_anchors(docs, lambda text: long_grams(text, gram), window - gram + 1)
     segments = keep(stretches(docs, common, cutter, SEGMENT_WINDOWS), "byte_segments")
     free(common)
     known = different(segments)

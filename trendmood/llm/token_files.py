@@ -43,6 +43,7 @@ MAGIC = b"TMRP"
 SHARD_IDS = 4_000_000  # ids after which a shard ends
 LEAST_COUNT = 8  # a pair seen less often gets no symbol
 END = np.array([0], "<u4").tobytes()  # the id that closes every text
+_SPACE = frozenset(" \n\r\t")  # what a piece begins with
 
 
 # ---------------------------------------------------------------- grammar
@@ -54,24 +55,39 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = LEAST_COUNT) -> tupl
     the most frequent one, from left to right, until no pair occurs ``least`` times.
     """
     sequence, rules, following = ids.astype(np.uint32), [], vocabulary
+    recent = 0  # pairs of symbols that are all below this one are rare
     while len(sequence) > 1:
         bits, pair = (16, np.uint32) if following <= 1 << 16 else (32, np.uint64)  # short keys sort faster
-        keys = sequence[:-1].astype(pair) << pair(bits) | sequence[1:]
+        keys, where = sequence[:-1], None
+        if recent:
+            new = sequence >= recent
+            where = np.flatnonzero(new[:-1] | new[1:])
+            keys = sequence[where]
+        keys = keys.astype(pair) << pair(bits) | sequence[1:][slice(None) if where is None else where]
         ordered = np.sort(keys)
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
         counts = np.diff(starts, append=len(ordered))
-        enough = counts >= max(least, counts.max() // 8)
+        most = counts.max(initial=0)
+        enough = counts >= max(least, most // 8)
         if not enough.any():
             break
+        if most // 8 <= least:
+            recent = following
         chosen = ordered[starts[enough]]
-        # A table over a few bits of the pair leaves few places for the exact search.
-        slot = lambda k: (k.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        table = np.zeros(1 << 20, bool)
-        table[slot(chosen)] = True
-        places = np.flatnonzero(table[slot(keys)])
-        found = np.minimum(np.searchsorted(chosen, keys[places]), len(chosen) - 1)
-        exact = chosen[found] == keys[places]
+        # A table over a few bits of the pair tells the places, and which pair is there unless two share an entry.
+        odd, shift = (0x9E3779B1, 12) if bits == 16 else (0x9E3779B97F4A7C15, 44)
+        slots = keys * pair(odd) >> pair(shift)
+        entries, table, number = chosen * pair(odd) >> pair(shift), np.zeros(1 << 20, bool), np.zeros(1 << 20, np.int32)
+        table[entries], number[entries] = True, np.arange(len(chosen))
+        places = np.flatnonzero(table[slots])
+        here, found = keys[places], number[slots[places]]
+        other = np.flatnonzero(chosen[found] != here)
+        found[other] = np.minimum(np.searchsorted(chosen, here[other]), len(chosen) - 1)
+        exact = np.ones(len(places), bool)
+        exact[other] = chosen[found[other]] == here[other]
         places, found = places[exact], found[exact]
+        if where is not None:
+            places = where[places]
         # In a chain of overlapping pairs every second one is replaced.
         order = np.arange(len(places))
         chained = np.append(False, places[1:] == places[:-1] + 1)
@@ -125,22 +141,25 @@ class Shard:
         self.rules = widen(self.rules, getattr(self, "rules_high", none)).reshape(-1, 2)
         self._sizes = np.concatenate([np.ones(self.vocabulary, np.int64), self.lengths.astype(np.int64)])
         self._until = np.cumsum(self._sizes[self.symbols])
+        # What each symbol stands for, one after another. Every new symbol replaced several pairs, so this is
+        # not much longer than the shard.
+        whole = np.arange(self.vocabulary, dtype="<u4").tobytes()
+        made: list[bytes] = []
+        for pair in self.rules.tolist():
+            made.append(b"".join([whole[4 * s : 4 * s + 4] if s < self.vocabulary else made[s - self.vocabulary] for s in pair]))
+        self._expanded = np.frombuffer(b"".join([whole, *made]), "<u4")
+        self._places = np.cumsum(self._sizes) - self._sizes
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` to before ``stop``; only the symbols there expand."""
         if stop <= start:
             return np.zeros(0, "<u4")
         first, last = np.searchsorted(self._until, [start, stop - 1], "right")
-        part = self.symbols[first : last + 1].astype(np.int64)
-        begins = int(self._until[first] - self._sizes[part[0]])
-        while (open_ := part >= self.vocabulary).any():
-            at = np.cumsum(1 + open_) - (1 + open_)
-            grown = np.empty(len(part) + int(open_.sum()), np.int64)
-            grown[at] = part
-            pairs = self.rules[part[open_] - self.vocabulary]
-            grown[at[open_]], grown[at[open_] + 1] = pairs[:, 0], pairs[:, 1]
-            part = grown
-        return part[start - begins : stop - begins].astype("<u4")
+        part = self.symbols[first : last + 1]
+        sizes, until = self._sizes[part], self._until[first : last + 1]
+        begins = int(until[0] - sizes[0])
+        places = np.repeat(self._places[part] - (until - sizes), sizes) + np.arange(begins, until[-1])
+        return self._expanded[places[start - begins : stop - begins]]
 
 
 def pack(keys: list[int | None], ends: list[int], ids: np.ndarray, vocabulary: int) -> bytes:
@@ -171,8 +190,29 @@ def _tokenizer(content: str):
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    encode = lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-    return pieces.PieceCache(encode), tokenizer.get_vocab_size()
+    size = tokenizer.get_vocab_size()
+    bytes_of = np.array([len(tokenizer.id_to_token(i) or "") for i in range(size)])  # byte-level tokens have a character for each byte
+    ids_of = lambda texts: [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(new: list[str]):
+        """The ids of each piece. Pieces that begin with white space are encoded as one text, which is then cut at their ends."""
+        for at in range(0, len(new), 1000):
+            group = new[at : at + 1000]
+            joins = [piece[:1] in _SPACE and not piece[-1:].isspace() for piece in group]
+            parts = [piece for piece, join in zip(group, joins) if join]
+            (ids,) = ids_of(["".join(parts)])
+            raw, until = ids.tobytes(), np.append(0, np.cumsum(bytes_of[ids]))
+            ends = np.append(0, np.cumsum([len(piece.encode()) for piece in parts], dtype=np.int64))
+            cuts = np.searchsorted(until, ends)
+            if until[-1] != ends[-1] or (until[cuts] != ends).any():  # a tokenizer of another kind
+                yield from (one.tobytes() for one in ids_of(group))
+                continue
+            cuts = (4 * cuts).tolist()
+            joined = map(raw.__getitem__, map(slice, cuts, cuts[1:]))
+            others = iter(ids_of([piece for piece, join in zip(group, joins) if not join]))
+            yield from (next(joined) if join else next(others).tobytes() for join in joins)
+
+    return pieces.PieceCache(encode), size
 
 
 def write(texts: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
