@@ -148,6 +148,18 @@ def test_one_anchor_may_have_more_text_than_an_index_holds(spark):
     assert got[0][2] == 0 and 3000 <= got[1][2] < 3030
 
 
+def test_text_around_one_long_anchor_is_grouped(spark, monkeypatch):
+    rng, grouped, calls = random.Random(3), repeated_bytes._grouped, []
+    monkeypatch.setattr(repeated_bytes, "_grouped", lambda *given: calls.append(given) or grouped(*given))
+    line = lambda: "".join(rng.choices("0123456789abcdef", k=14))
+    unit = min(("%024d" % i for i in range(100_000)), key=lambda u: repeated_bytes.long_grams(u)[0])
+    shared = "".join(unit + line() for _ in range(100))
+    rows = [(i, "".join(unit + line() for _ in range(29_000)) + shared, 0, "s") for i in (1, 2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = rows_of(repeated_bytes.remove(docs, repeated_bytes.matches(docs)).select("doc_id", "n_removed"))
+    assert calls and got[0] == (1, 0) and got[1][0] == 2 and 3800 <= got[1][1] < 3830
+
+
 def test_anchors_share_small_indexes(spark, monkeypatch):
     index = repeated_bytes.earliest
 
